@@ -413,3 +413,72 @@ def external_score_auc(spark, folder):
         F.struct(F.lit(c).alias("score_column"), F.col(c).alias("score"))
         for c in A.EXT_SOURCES])).alias("s")).select("s.score_column", "s.score", "TARGET")
     return _out("external_score_auc", auc_by_group(long, ["score_column"], "score", "TARGET"))
+
+
+# --- folds and models -------------------------------------------------------------------
+
+def fold_assignment(spark, folder):
+    from ledgerline.modeling.workflow import training_folds
+    return _out("fold_assignment", training_folds(_tables(spark, folder)))
+
+
+def stratified_fold_assignment(spark, folder):
+    from ledgerline.modeling.workflow import training_folds
+    return _out("stratified_fold_assignment",
+                training_folds(_tables(spark, folder), stratified=True))
+
+
+def predictor_matrix_assembly(spark, folder):
+    """Learner input: id, label, whether labelled, and the predictor vector."""
+    from ledgerline.modeling.workflow import prepare
+    return prepare(spark, folder).assembled
+
+
+def kfold_out_of_fold_predictions(spark, folder):
+    from ledgerline.modeling.workflow import train
+    return _out("kfold_out_of_fold_predictions", train(spark, folder).out_of_fold)
+
+
+def test_application_scores(spark, folder):
+    from ledgerline.modeling.workflow import train
+    return _out("test_application_scores", train(spark, folder).test_scores)
+
+
+def fold_feature_importance(spark, folder):
+    from ledgerline.modeling.workflow import train
+    return _out("fold_feature_importance",
+                train(spark, folder).importance.orderBy(F.col("gain").desc(), "feature"))
+
+
+def fold_auc_report(spark, folder):
+    from ledgerline.modeling.workflow import train
+    return _out("fold_auc_report", train(spark, folder).auc_report)
+
+
+def learning_curve_by_round(spark, folder):
+    from ledgerline.modeling.workflow import train
+    return _out("learning_curve_by_round", train(spark, folder).curve)
+
+
+def fold_mean_auc_objective(spark, folder):
+    from ledgerline.modeling.workflow import fold_mean_curve, train
+    run = train(spark, folder)
+    return _out("fold_mean_auc_objective", fold_mean_curve(run.curve))
+
+
+def hyperparameter_trial_log(spark, folder, trials: int = 50):
+    from ledgerline.modeling.workflow import search
+    log, _ = search(spark, folder, trials=trials)
+    return _out("hyperparameter_trial_log", log)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def pos_latest_status_stream(spark, folder):
+    from ledgerline.streaming.summaries import latest_loan_snapshot
+    return _out("pos_latest_status_stream", latest_loan_snapshot(spark, folder))
+
+
+def payment_totals_stream(spark, folder):
+    from ledgerline.streaming.summaries import payment_totals
+    return _out("payment_totals_stream", payment_totals(spark, folder))

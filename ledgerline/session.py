@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,15 +37,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stage tables, streaming checkpoints, saved models and trial logs live
-    under it, so every executor can read what another one wrote.
+    under it, so every executor can read what another one wrote.  When the
+    setting is unset and Spark runs in local mode (tests, a laptop), a new
+    scratch folder is used and recorded in the setting; on a cluster an
+    unset setting is an error, since a machine-local folder would not be
+    shared.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every node can reach")
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        return ensure_shared_dir(spark, tempfile.mkdtemp(prefix="ledgerline-"))
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder every node can reach")
 
 
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
