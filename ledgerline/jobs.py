@@ -482,3 +482,43 @@ def pos_latest_status_stream(spark, folder):
 def payment_totals_stream(spark, folder):
     from ledgerline.streaming.summaries import payment_totals
     return _out("payment_totals_stream", payment_totals(spark, folder))
+
+
+# --- stage blocks and the matrix (saved stages, as the staged run does) ------------------
+
+def _saved_block(spark, folder, name: str) -> DataFrame:
+    block = M.feature_block(_tables(spark, folder), name)
+    path = write_stage(block, run_folder(spark, "stages", name, folder))
+    return read_stage(spark, path)
+
+
+def application_feature_stage(spark, folder):
+    """Application block (cleaning, profile, ratios, cohorts, codes), saved as a stage."""
+    return _saved_block(spark, folder, "application")
+
+
+def bureau_feature_stage(spark, folder):
+    """Bureau block (all segments, latest overdue, debt ratios), saved as a stage."""
+    return _saved_block(spark, folder, "bureau")
+
+
+def previous_feature_stage(spark, folder):
+    """Prior-application block (recipe, shares, open loans, segments), saved as a stage."""
+    return _saved_block(spark, folder, "previous")
+
+
+def instalment_feature_stage(spark, folder):
+    """Instalment block (recipes, recent loans, trends, last loan), saved as a stage."""
+    return _saved_block(spark, folder, "installments")
+
+
+def applicant_feature_matrix(spark, folder):
+    """The whole matrix: every block joined to the applications plus cross features."""
+    return M.build_matrix(_tables(spark, folder))
+
+
+def resumed_feature_matrix(spark, folder):
+    """The matrix assembled from saved stage folders instead of the raw tables."""
+    tables = _tables(spark, folder)
+    blocks = M.load_blocks(spark, M.save_blocks(spark, tables))
+    return M.assemble(blocks)

@@ -20,19 +20,26 @@ from ledgerline.sources.tables import Tables, read_stage, write_stage
 KEY = "SK_ID_CURR"
 
 
+BLOCK_BUILDERS = {
+    "application": lambda t, c: application.application_features(
+        t.application_train, t.application_test, c),
+    "bureau": lambda t, c: bureau.bureau_features(t.bureau, t.bureau_balance, c),
+    "previous": lambda t, c: previous.previous_features(
+        t.previous_application, t.installments_payments, corrected=c),
+    "pos_cash": lambda t, c: pos_cash.pos_cash_features(t.pos_cash_balance, c),
+    "installments": lambda t, c: installments.installments_features(t.installments_payments, c),
+    "credit_card": lambda t, c: credit_card.credit_card_features(t.credit_card_balance),
+}
+
+
+def feature_block(tables: Tables, name: str, corrected: bool = False) -> DataFrame:
+    """One per-applicant block by stage name."""
+    return BLOCK_BUILDERS[name](tables, corrected)
+
+
 def feature_blocks(tables: Tables, corrected: bool = False) -> dict[str, DataFrame]:
     """The six per-applicant blocks, by stage name."""
-    return {
-        "application": application.application_features(
-            tables.application_train, tables.application_test, corrected),
-        "bureau": bureau.bureau_features(tables.bureau, tables.bureau_balance, corrected),
-        "previous": previous.previous_features(
-            tables.previous_application, tables.installments_payments, corrected=corrected),
-        "pos_cash": pos_cash.pos_cash_features(tables.pos_cash_balance, corrected),
-        "installments": installments.installments_features(
-            tables.installments_payments, corrected),
-        "credit_card": credit_card.credit_card_features(tables.credit_card_balance),
-    }
+    return {name: feature_block(tables, name, corrected) for name in BLOCK_BUILDERS}
 
 
 def assemble(blocks: dict[str, DataFrame]) -> DataFrame:
