@@ -54,7 +54,7 @@ def make_classifier(p: BoostingParams, weight_col: str | None = None) -> GBTClas
         maxDepth=p.max_depth, minInstancesPerNode=p.min_instances_per_node,
         minInfoGain=p.min_info_gain, subsamplingRate=p.subsampling_rate,
         featureSubsetStrategy=p.feature_subset, maxBins=p.max_bins, seed=p.seed,
-        lossType="logistic", cacheNodeIds=True)
+        lossType="logistic")
     if weight_col:
         clf = clf.setWeightCol(weight_col)
     return clf

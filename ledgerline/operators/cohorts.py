@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _stat(stat: str, c: Column, accuracy: int) -> Column:
     if stat == "mean":
         return F.avg(c)
-    if stat == "median":
+    if stat == "buffered_median":
         return F.median(c)
     if stat == "approx_median":
         return F.percentile_approx(c, 0.5, accuracy).cast("double")
@@ -32,24 +32,74 @@ def _stat(stat: str, c: Column, accuracy: int) -> Column:
     raise ValueError(f"unsupported cohort statistic {stat!r}")
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str | Column],
+                  accuracy: int = 10000) -> DataFrame:
+    """Exact median (mean of the middle two) of each measure per group.
+
+    No group is ever held whole by one task: ``percentile_approx`` (rank
+    error at most n/accuracy, merged map-side) brackets the middle ranks;
+    rows below the bracket are counted; only the rows inside the bracket --
+    about 6n/accuracy of a group -- are ranked with a window to find the
+    exact middle values.  Output: ``keys..., <measure names>``.
+    """
+    keys = list(keys)
+    names = list(measures)
+    long = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(n).alias("_m"), (F.col(c) if isinstance(c, str) else c)
+                 .cast("double").alias("_v")) for n, c in measures.items()])).alias("_kv")
+    ).select(*keys, "_kv._m", "_kv._v")
+    not_null = F.col("_v").isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    long = long.where(not_null)
+    group = keys + ["_m"]
+    d = 3.0 / accuracy
+    bracket = F.percentile_approx("_v", F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d))),
+                                  accuracy)
+    stats = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), bracket.alias("_br"))
+    rows = long.join(stats, on=group)
+    lo, hi = F.col("_br")[0], F.col("_br")[1]
+    below = rows.groupBy(*group).agg(
+        F.first("_n").alias("_n"), F.count(F.when(F.col("_v") < lo, 1)).alias("_below"))
+    inside = rows.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).select(*group, "_v")
+    ranked = inside.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*group).orderBy("_v"))).join(below, on=group)
+    rank = F.col("_r") + F.col("_below")
+    first_mid = F.floor((F.col("_n") + 1) / 2)
+    second_mid = F.floor(F.col("_n") / 2) + 1
+    middle = ranked.where((rank == first_mid) | (rank == second_mid))
+    per_measure = middle.groupBy(*group).agg(F.avg("_v").alias("_median"))
+    return per_measure.groupBy(*keys).pivot("_m", names).agg(F.first("_median"))
+
+
 def cohort_stats(df: DataFrame, keys: Sequence[str],
                  spec: Mapping[str, tuple[str | Column, str]],
                  accuracy: int = 10000) -> DataFrame:
     """Statistics per group: ``{output_name: (value column, stat)}``.
 
-    ``stat`` is ``mean``, ``median`` (exact, mean of the middle two),
-    ``approx_median`` (``percentile_approx`` with the given accuracy), ``std``
-    (sample), ``sum`` or ``count``.  Groups with a NULL key are dropped.
+    ``stat`` is ``mean``, ``median`` (exact, mean of the middle two, see
+    :func:`exact_medians`), ``buffered_median`` (Spark's ``median``, which
+    buffers a group's distinct values), ``approx_median``
+    (``percentile_approx`` with the given accuracy), ``std`` (sample),
+    ``sum`` or ``count``.  Groups with a NULL key are dropped.
     """
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
     exprs = []
+    medians = {}
     for name, (value, stat) in spec.items():
         c = F.col(value) if isinstance(value, str) else value
-        exprs.append(_stat(stat, c, accuracy).alias(name))
-    return df.where(not_null).groupBy(*keys).agg(*exprs)
+        if stat == "median":
+            medians[name] = c
+        else:
+            exprs.append(_stat(stat, c, accuracy).alias(name))
+    rows = df.where(not_null)
+    out = rows.groupBy(*keys).agg(*exprs) if exprs else rows.select(*keys).distinct()
+    if medians:
+        out = out.join(exact_medians(rows, keys, medians, accuracy), on=list(keys), how="left")
+    return out.select(*keys, *spec.keys())
 
 
 def attach_cohort_stats(df: DataFrame, keys: Sequence[str],
