@@ -110,11 +110,13 @@ def orphan_rows(tables) -> DataFrame:
 
     parts = []
     for child, parent, column in LINKS:
-        joined = tables.get(child).select(column).join(parent_keys(parent, column), on=column,
-                                                        how="left")
+        # Rows per id first: a hot id collapses map-side before the join.
+        per_id = tables.get(child).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+        joined = per_id.join(parent_keys(parent, column), on=column, how="left")
         parts.append(joined.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("_found").isNull(), 1)).alias("orphan_rows"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0))
+            .alias("orphan_rows"),
         ).select(F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"),
                  "rows", "orphan_rows"))
     out = parts[0]

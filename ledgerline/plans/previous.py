@@ -182,12 +182,12 @@ def open_loan_repayment(prev: DataFrame, payments: DataFrame) -> DataFrame:
     """Approved, still-open loans with what was due and paid so far.
 
     Payment sums come from the loan's instalment rows (all rows, repeats
-    included); both are NULL when the loan has no payment rows.
+    included); both are NULL when the loan has no payment rows.  Payments
+    are summed per loan (combined map-side) before the join, so a loan with
+    very many payments never meets the join as raw rows.
     """
     loans = with_terms(prev).where(is_open())
-    open_ids = loans.select(LOAN)
-    paid = (payments.join(open_ids, on=LOAN, how="left_semi")
-            .groupBy(LOAN).agg(F.coalesce(F.sum("AMT_INSTALMENT"), F.lit(0.0)).alias("AMT_INSTALMENT"),
+    paid = (payments.groupBy(LOAN).agg(F.coalesce(F.sum("AMT_INSTALMENT"), F.lit(0.0)).alias("AMT_INSTALMENT"),
                                F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("AMT_PAYMENT")))
     out = loans.join(paid, on=LOAN, how="left")
     return out.withColumns({
@@ -218,7 +218,7 @@ def open_loan_totals(prev: DataFrame, payments: DataFrame, corrected: bool = Fal
 def late_paid_loans(payments: DataFrame) -> DataFrame:
     """Ids of loans with any payment made after its due day."""
     return (payments.where(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT"))
-            .select(LOAN))
+            .select(LOAN).distinct())
 
 
 def late_paid_aggregates(prev: DataFrame, payments: DataFrame) -> DataFrame:
