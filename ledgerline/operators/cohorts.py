@@ -72,30 +72,50 @@ def exact_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str
     return per_measure.groupBy(*keys).pivot("_m", names).agg(F.first("_median"))
 
 
+# Largest group for which an exact median may buffer the group's values in
+# one task (Spark's ``median`` keeps a map of the group's distinct values).
+BUFFERED_MEDIAN_LIMIT = 1_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest group (one small aggregation job)."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
+    return int(row[0] or 0)
+
+
 def cohort_stats(df: DataFrame, keys: Sequence[str],
                  spec: Mapping[str, tuple[str | Column, str]],
-                 accuracy: int = 10000) -> DataFrame:
+                 accuracy: int = 10000,
+                 buffered_limit: int = BUFFERED_MEDIAN_LIMIT) -> DataFrame:
     """Statistics per group: ``{output_name: (value column, stat)}``.
 
-    ``stat`` is ``mean``, ``median`` (exact, mean of the middle two, see
-    :func:`exact_medians`), ``buffered_median`` (Spark's ``median``, which
-    buffers a group's distinct values), ``approx_median``
+    ``stat`` is ``mean``, ``median`` (exact, mean of the middle two),
+    ``buffered_median`` (Spark's ``median``), ``approx_median``
     (``percentile_approx`` with the given accuracy), ``std`` (sample),
     ``sum`` or ``count``.  Groups with a NULL key are dropped.
+
+    For ``median`` the largest group is measured first: when no group has
+    more than ``buffered_limit`` rows, Spark's ``median`` runs inside the
+    same aggregation (its per-group buffer is bounded by that size);
+    otherwise :func:`exact_medians` computes it without holding any group
+    whole.
     """
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
+    rows = df.where(not_null)
+    buffered = (any(stat == "median" for _, stat in spec.values())
+                and largest_group(rows, keys) <= buffered_limit)
     exprs = []
     medians = {}
     for name, (value, stat) in spec.items():
         c = F.col(value) if isinstance(value, str) else value
-        if stat == "median":
+        if stat == "median" and not buffered:
             medians[name] = c
         else:
-            exprs.append(_stat(stat, c, accuracy).alias(name))
-    rows = df.where(not_null)
+            kind = "buffered_median" if stat == "median" else stat
+            exprs.append(_stat(kind, c, accuracy).alias(name))
     out = rows.groupBy(*keys).agg(*exprs) if exprs else rows.select(*keys).distinct()
     if medians:
         out = out.join(exact_medians(rows, keys, medians, accuracy), on=list(keys), how="left")
@@ -104,7 +124,8 @@ def cohort_stats(df: DataFrame, keys: Sequence[str],
 
 def attach_cohort_stats(df: DataFrame, keys: Sequence[str],
                         spec: Mapping[str, tuple[str | Column, str]],
-                        accuracy: int = 10000) -> DataFrame:
+                        accuracy: int = 10000,
+                        buffered_limit: int = BUFFERED_MEDIAN_LIMIT) -> DataFrame:
     """``df`` with its group's statistics added as columns (left join)."""
-    stats = cohort_stats(df, keys, spec, accuracy)
+    stats = cohort_stats(df, keys, spec, accuracy, buffered_limit)
     return df.join(stats, on=list(keys), how="left")
