@@ -73,8 +73,8 @@ def _stat(stat: str, value: Column, rows: Column | None, column_is_unique: bool)
     if stat == "size":
         return F.count(rows) if rows is not None else F.count(F.lit(1))
     if stat == "nunique":
-        # A column that is the row key of its table (by the table's
-        # contract) needs no distinct aggregation.
+        # A column that is the row key of its table (as the table
+        # guarantees) needs no distinct aggregation.
         return F.count(value) if column_is_unique else F.countDistinct(value)
     raise ValueError(f"unsupported statistic {stat!r}; use one of {SUPPORTED}")
 

@@ -1,9 +1,9 @@
 """Current applications: cleaning, applicant profile, ratios, peer cohorts, codes.
 
 Train and test applications are stacked (test rows get a NULL ``TARGET``)
-and share every step, so cohort statistics and category codes see both, as
-the original model does.  ``corrected=True`` in the few places noted gives
-the evident intent where the original behaviour differs from its name.
+and share every step, so cohort statistics and category codes see both.
+``corrected=True`` in the few places noted gives the evident intent where
+the established definition of a feature differs from its name.
 """
 
 from __future__ import annotations
@@ -102,8 +102,7 @@ def age_band(days_birth: str = "DAYS_BIRTH"):
 def credit_term_band(ratio: str = "CREDIT_TO_ANNUITY_RATIO", corrected: bool = False):
     """Band 1..6 of the credit/annuity ratio; above 36 is 7.
 
-    A NULL ratio also gets 7, as the original comparison with NaN never
-    matches; ``corrected=True`` gives it 0.
+    A NULL ratio also gets 7 by default (the established definition); ``corrected=True`` gives it 0.
     """
     return X.upper_inclusive_band(ratio, TERM_EDGES, otherwise=7,
                                   when_null=0 if corrected else 7)

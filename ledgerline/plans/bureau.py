@@ -118,7 +118,7 @@ BUREAU_TIME_RECIPE = {
     "STATUS_12345": ["mean"],
 }
 
-# Unique per row of the bureau table (its key, by the table's contract), so
+# Unique per row of the bureau table (its key, as the table guarantees), so
 # its distinct count is a plain count.
 UNIQUE_COLUMNS = frozenset({LOAN})
 
@@ -229,8 +229,8 @@ def bureau_features(bureau: DataFrame, bureau_balance: DataFrame,
 
     Every segment, the latest overdue amount and the sums behind the two
     debt-over-credit ratios come out of a single aggregation.  The latest
-    overdue column keeps the name ``AMT_CREDIT_MAX_OVERDUE`` as in the
-    original matrix; ``corrected=True`` names it
+    overdue column keeps the name ``AMT_CREDIT_MAX_OVERDUE`` by default
+    (the established feature name); ``corrected=True`` names it
     ``BUREAU_LAST_LOAN_MAX_OVERDUE``.
     """
     loans = prepared_loans(bureau, bureau_balance)

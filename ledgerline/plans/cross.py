@@ -19,7 +19,7 @@ from ledgerline.operators.cohorts import attach_cohort_stats
 KEY = "SK_ID_CURR"
 
 # Output -> (numerator, denominator).  The CURRENT_TO_* names put the history
-# over the current value, as in the original.
+# over the current value; the established names are kept.
 HISTORY_RATIOS = {
     "BUREAU_INCOME_CREDIT_RATIO": ("BUREAU_AMT_CREDIT_SUM_MEAN", "AMT_INCOME_TOTAL"),
     "BUREAU_ACTIVE_CREDIT_TO_INCOME_RATIO": ("BUREAU_ACTIVE_AMT_CREDIT_SUM_SUM",

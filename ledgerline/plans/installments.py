@@ -77,8 +77,8 @@ def grouped_payments(payments: DataFrame) -> DataFrame:
 def payment_behaviour(payments: DataFrame, corrected: bool = False) -> DataFrame:
     """Row measures of every payment row (repeats kept).
 
-    ``LATE_PAYMENT`` flags payments made *before* the due day, as the
-    original does under that name; ``corrected=True`` flags days past due.
+    ``LATE_PAYMENT`` flags payments made *before* the due day by default
+    (the established definition under that name); ``corrected=True`` flags days past due.
     The per-instalment total comes from an aggregate joined on (loan,
     instalment number); AQE broadcasts it when it is small.
     """

@@ -1,8 +1,8 @@
 """Monthly snapshots of earlier cash and consumer loans.
 
 Per applicant: the snapshot recipe with lateness and contract-status shares;
-per loan completion and remaining instalments, summed per applicant (as the
-original does, despite the ``_MEAN`` names); and the mean number of late
+per loan completion and remaining instalments, summed per applicant (the
+established definition, despite the ``_MEAN`` names); and the mean number of late
 months of the applicant's three most recent loans.
 """
 
@@ -89,8 +89,8 @@ def loan_completion(pos: DataFrame) -> DataFrame:
 def recent_loan_lateness(pos: DataFrame, corrected: bool = False) -> DataFrame:
     """``LATE_PAYMENT_SUM``: mean late-month count over the three most recent loans.
 
-    Recent means the highest loan ids (how the original behaves on id-sorted
-    files); ``corrected=True`` ranks loans by their newest month, ties by id.
+    Recent means the highest loan ids by default (the established
+    definition, which matches newest loans on id-ordered data); ``corrected=True`` ranks loans by their newest month, ties by id.
     """
     per_loan = pos.groupBy(LOAN).agg(
         F.min(KEY).alias(KEY),

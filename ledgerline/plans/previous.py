@@ -6,9 +6,9 @@ the general recipe with category shares, still-open approved loans with
 their repayment so far, approved and refused applications, consumer and
 cash loans, the last 6/12/24 months of decisions, and loans paid late.
 
-The original copies approved and open loans *before* the 365243 "no date"
-sentinel is cleared, so their day statistics keep it (as a value); the
-other segments see NULL there.  This module reproduces that by giving those
+By default approved and open loans keep the 365243 "no date" sentinel as
+a value in their day statistics (the established definition of those
+features); the other segments see NULL there.  This module reproduces that by giving those
 segments the raw day columns; ``corrected=True`` clears them everywhere.
 """
 
@@ -137,8 +137,8 @@ PREVIOUS_TIME_RECIPE = {
     "NAME_CONTRACT_TYPE_Revolving_loans": ["mean"],
 }
 
-# The prior-application id is the key of its table (by the table's
-# contract), so its distinct count is a plain count.
+# The prior-application id is the key of its table (as the table
+# guarantees), so its distinct count is a plain count.
 UNIQUE_COLUMNS = frozenset({LOAN})
 
 RAW = "_RAW"  # suffix of the uncleared copies of the sentinel day columns
@@ -316,8 +316,8 @@ def previous_features(prev: DataFrame, payments: DataFrame,
 
     General recipe with category shares, approved, refused, contract-type and
     look-back segments in one aggregation; the open-loan block is joined to
-    it.  ``PREV_LATE_*`` is joined only when ``corrected=True`` (the original
-    computes it and leaves it out).
+    it.  ``PREV_LATE_*`` is joined only when ``corrected=True`` (by default it
+    is computed on request but left out of the matrix).
     """
     if vocabulary is None:
         vocabulary = fitted_share_vocabulary(prev)

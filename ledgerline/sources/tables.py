@@ -16,7 +16,7 @@ from ledgerline.sources.schemas import TABLE_DDL, schema_of
 
 TABLE_NAMES = tuple(TABLE_DDL)
 
-# File stems of the original CSV export, where they differ from the logical
+# File stems of the CSV export, where they differ from the logical
 # table names.
 CSV_FILE_NAMES = {
     "pos_cash_balance": "POS_CASH_balance",
