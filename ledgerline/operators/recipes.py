@@ -17,6 +17,12 @@ Missing-value rules, per statistic:
 * ``sum`` skips NULLs and is 0 when the segment has rows that are all NULL;
 * ``size`` counts rows, ``count`` counts non-null values, ``nunique``
   counts distinct non-null values;
+* ``median`` (exact, mean of the middle two) skips NULLs; ``skew`` and
+  ``kurt`` (population skewness and excess kurtosis) and ``iqr`` (75th minus
+  25th percentile, interpolated) are NULL when any value of the group is
+  NULL, and skew/kurt are NULL when all values are equal.  ``median`` and
+  ``iqr`` keep a map of the group's distinct values, so use them on
+  measures with a bounded number of distinct values (days, counts);
 * every statistic of a segment with no rows for the key is NULL, counts
   included.
 """
@@ -31,7 +37,8 @@ from pyspark.sql import functions as F
 
 Recipe = Mapping[str, Sequence[str]]
 
-SUPPORTED = ("min", "max", "mean", "sum", "var", "std", "size", "count", "nunique")
+SUPPORTED = ("min", "max", "mean", "sum", "var", "std", "size", "count", "nunique",
+             "median", "skew", "kurt", "iqr")
 
 
 @dataclass(frozen=True)
@@ -76,6 +83,18 @@ def _stat(stat: str, value: Column, rows: Column | None, column_is_unique: bool)
         # A column that is the row key of its table (as the table
         # guarantees) needs no distinct aggregation.
         return F.count(value) if column_is_unique else F.countDistinct(value)
+    if stat == "median":
+        return F.median(value)
+    if stat in ("skew", "kurt", "iqr"):
+        complete = F.count(value) == (F.count(rows) if rows is not None else F.count(F.lit(1)))
+        if stat == "skew":
+            inner = F.skewness(value)
+        elif stat == "kurt":
+            inner = F.kurtosis(value)
+        else:
+            q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))
+            inner = q[1] - q[0]
+        return F.when(complete, inner)
     raise ValueError(f"unsupported statistic {stat!r}; use one of {SUPPORTED}")
 
 

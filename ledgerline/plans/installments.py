@@ -196,37 +196,21 @@ def last_loan_profile(behaviour: DataFrame) -> DataFrame:
     return last_loan.join(per_loan, on=[KEY, LOAN], how="inner").drop(LOAN)
 
 
+DPD_DISTRIBUTION = {"DPD": ["sum", "mean", "max", "min", "std", "count", "skew", "kurt", "iqr",
+                            "median"]}
+
+
 def dpd_distribution(payments: DataFrame) -> DataFrame:
-    """Full distribution of days past due per applicant.
+    """Full distribution of days past due per applicant (``DPD_<stat>``).
 
     Skewness and kurtosis are population moments; they, and the
     interquartile range, are NULL when any of the applicant's values is
-    NULL.  ``median`` and ``percentile`` are exact; their buffers hold the
-    distinct day counts of a group, which are bounded by the day range.
+    NULL.  Median and quartiles are exact; their buffers hold the distinct
+    day counts of a group, which are bounded by the day range.
     """
     dpd = X.positive_part(F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT"))
     df = payments.select(KEY, dpd.alias("DPD"))
-    quartiles = F.percentile(F.col("DPD"), F.array(F.lit(0.25), F.lit(0.75)))
-    agg = df.groupBy(KEY).agg(
-        F.coalesce(F.sum("DPD"), F.lit(0.0)).alias("DPD_sum"),
-        F.avg("DPD").alias("DPD_mean"),
-        F.max("DPD").alias("DPD_max"),
-        F.min("DPD").alias("DPD_min"),
-        F.stddev_samp("DPD").alias("DPD_std"),
-        F.count("DPD").alias("DPD_count"),
-        F.skewness("DPD").alias("_skew"),
-        F.kurtosis("DPD").alias("_kurt"),
-        quartiles.alias("_q"),
-        F.median("DPD").alias("DPD_median"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    complete = F.col("DPD_count") == F.col("_rows")
-    return agg.select(
-        KEY, "DPD_sum", "DPD_mean", "DPD_max", "DPD_min", "DPD_std", "DPD_count",
-        F.when(complete, F.col("_skew")).alias("DPD_skew"),
-        F.when(complete, F.col("_kurt")).alias("DPD_kurt"),
-        F.when(complete, F.col("_q")[1] - F.col("_q")[0]).alias("DPD_iqr"),
-        "DPD_median")
+    return segmented(df, KEY, [Segment("", DPD_DISTRIBUTION, suffix_case="lower")])
 
 
 def installments_features(payments: DataFrame, corrected: bool = False) -> DataFrame:
