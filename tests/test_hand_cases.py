@@ -169,3 +169,18 @@ def test_division_by_zero_is_null(spark):
     assert [r[0] for r in df.select(X.safe_div("a", "b")).collect()] == [None, None, None]
     assert not any(isinstance(v, float) and math.isinf(v)
                    for v in [r[0] for r in df.select(X.safe_div("a", "b")).collect()])
+
+
+def test_corrected_options(spark, bureau_rows):
+    b, bb = bureau_rows
+    cols = B.bureau_features(b, bb, corrected=True).columns
+    assert "BUREAU_LAST_LOAN_MAX_OVERDUE" in cols and "AMT_CREDIT_MAX_OVERDUE" not in cols
+    from ledgerline.plans import pos_cash as POS
+    # Loan 9 is the newest by month but has the lowest id.
+    pos = table(spark, "pos_cash_balance", [
+        dict(SK_ID_PREV=p, SK_ID_CURR=1, MONTHS_BALANCE=m, SK_DPD=d)
+        for p, m, d in [(9, -1, 5), (9, -2, 5), (10, -20, 0), (11, -21, 0), (12, -22, 1)]])
+    by_id = POS.recent_loan_lateness(pos).first()["LATE_PAYMENT_SUM"]
+    by_month = POS.recent_loan_lateness(pos, corrected=True).first()["LATE_PAYMENT_SUM"]
+    assert by_id == pytest.approx(1 / 3)      # loans 12, 11, 10
+    assert by_month == pytest.approx(2 / 3)   # loans 9, 10, 11
