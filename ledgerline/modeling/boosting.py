@@ -119,11 +119,16 @@ def _rounds_table(runs_margins: DataFrame) -> DataFrame:
 
 
 def learning_curve(labelled: DataFrame, runs: dict[int, GBTClassificationModel],
-                   score_decimals: int | None = None) -> DataFrame:
-    """``fold, round, train_auc, valid_auc`` for every fitted round."""
+                   score_decimals: int | None = None, with_train: bool = True) -> DataFrame:
+    """``fold, round, train_auc, valid_auc`` for every fitted round.
+
+    ``with_train=False`` scores only the held-out rows (``train_auc`` NULL),
+    which is all that choosing the best round needs.
+    """
     parts = []
     for f, model in runs.items():
-        scored = with_round_margins(model, labelled.withColumn(
+        rows = labelled if with_train else labelled.where(F.col("fold") == f)
+        scored = with_round_margins(model, rows.withColumn(
             "split", F.when(F.col("fold") == f, F.lit("valid")).otherwise(F.lit("train"))))
         parts.append(scored.select(F.lit(f).alias("fold"), "split", LABEL, "_margins"))
     union = parts[0]
@@ -164,7 +169,7 @@ class CrossValidation:
     out_of_fold: DataFrame      # SK_ID_CURR, PREDICTIONS, TARGET, fold
     test_scores: DataFrame      # SK_ID_CURR, TARGET (mean probability)
     curve: DataFrame            # fold, round, train_auc, valid_auc (up to the last round)
-    importance: DataFrame       # feature, gain, split
+    importance: DataFrame | None  # feature, gain, split (None when models are not saved)
     best_rounds: dict[int, int]
     model_paths: dict[int, str]
 
@@ -199,12 +204,15 @@ def importance_table(spark: SparkSession, model_paths: dict[int, str],
 
 def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame,
                    predictors: list[str], params: BoostingParams, model_root: str,
-                   parallelism: int = 5, score_decimals: int | None = None) -> CrossValidation:
+                   parallelism: int = 5, score_decimals: int | None = None,
+                   save_models: bool = True, with_train_curve: bool = True) -> CrossValidation:
     """Fit one model per fold and score out-of-fold and unlabelled rows.
 
     ``assembled`` has ``SK_ID_CURR, TARGET, is_labelled, features``;
     ``folds`` has ``SK_ID_CURR, fold`` for the labelled rows.  Fold fits run
     concurrently (``parallelism`` threads), each a distributed MLlib job.
+    Models are saved under ``model_root`` (needed for importances) unless
+    ``save_models`` is false.
     """
     labelled = assembled.where("is_labelled").join(folds.select(KEY, "fold"), on=KEY).persist()
     unlabelled = assembled.where(~F.col("is_labelled")).persist()
@@ -213,7 +221,8 @@ def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame,
     def run(f: int):
         model = fit(labelled.where(F.col("fold") != f), params)
         path = f"{model_root}/fold={f}"
-        model.write().save(path)
+        if save_models:
+            model.write().save(path)
         return f, model, path
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -221,7 +230,7 @@ def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame,
     models = {f: m for f, m, _ in fitted}
     paths = {f: p for f, _, p in fitted}
 
-    curve = learning_curve(labelled, models, score_decimals).persist()
+    curve = learning_curve(labelled, models, score_decimals, with_train_curve).persist()
     limits = best_and_last(curve.collect(), params.patience)
     best = {f: b for f, (b, _) in limits.items()}
     curve = curve.join(
@@ -245,7 +254,7 @@ def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame,
     for p in test_parts[1:]:
         tests = tests.unionByName(p)
     test_scores = tests.groupBy(KEY).agg((F.sum("p") / float(len(models))).alias(LABEL))
-    importance = importance_table(spark, paths, best, predictors)
+    importance = importance_table(spark, paths, best, predictors) if save_models else None
     return CrossValidation(oof, test_scores, curve, importance, best, paths)
 
 
