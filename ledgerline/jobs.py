@@ -86,18 +86,18 @@ def affordability_ratios(spark, folder):
 
 def education_occupation_age_cohort_stats(spark, folder):
     df = attach_cohort_stats(_cleaned_profile(spark, folder), A.EDUCATION_OCCUPATION_AGE,
-                             A._cohort_spec("GROUP1_"))
+                             A.cohort_spec("GROUP1_"))
     return _out("education_occupation_age_cohort_stats", df)
 
 
 def term_income_education_cohort_stats(spark, folder):
     df = attach_cohort_stats(_cleaned_profile(spark, folder), A.TERM_INCOME_EDUCATION,
-                             A._cohort_spec("GROUP2_"))
+                             A.cohort_spec("GROUP2_"))
     return _out("term_income_education_cohort_stats", df)
 
 
 def approximate_cohort_medians(spark, folder):
-    spec = A._cohort_spec("GROUP1_", (("MEDIAN", "approx_median"),))
+    spec = A.cohort_spec("GROUP1_", (("MEDIAN", "approx_median"),))
     df = attach_cohort_stats(_cleaned_profile(spark, folder), A.EDUCATION_OCCUPATION_AGE, spec)
     return _out("approximate_cohort_medians", df)
 

@@ -103,14 +103,6 @@ def probability(margin) -> F.Column:
     return 1.0 / (1.0 + F.exp(-2.0 * margin))
 
 
-@dataclass
-class FoldRun:
-    fold: int
-    model: GBTClassificationModel
-    best_round: int
-    last_round: int
-
-
 def _rounds_table(runs_margins: DataFrame) -> DataFrame:
     """Long table ``fold, split, round, margin, TARGET`` from per-fold margins."""
     return runs_margins.select(

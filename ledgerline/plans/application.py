@@ -139,7 +139,8 @@ def affordability_ratios() -> dict:
     return X.ratios(AFFORDABILITY)
 
 
-def _cohort_spec(prefix: str, stat_suffixes=(("MEDIAN", "median"), ("STD", "std"))) -> dict:
+def cohort_spec(prefix: str, stat_suffixes=(("MEDIAN", "median"), ("STD", "std"))) -> dict:
+    """Cohort statistics ``{prefix}{measure}_{SUFFIX}`` of the five peer measures."""
     measures = {
         "EXT_SOURCES": "EXT_SOURCES_MEAN",
         "INCOME": "AMT_INCOME_TOTAL",
@@ -167,8 +168,8 @@ def with_cohort_stats(df: DataFrame, approximate: bool = False) -> DataFrame:
     income type, education) medians and standard deviations."""
     median = "approx_median" if approximate else "median"
     spec = (("MEDIAN", median), ("STD", "std"))
-    out = attach_cohort_stats(df, EDUCATION_OCCUPATION_AGE, _cohort_spec("GROUP1_", spec))
-    return attach_cohort_stats(out, TERM_INCOME_EDUCATION, _cohort_spec("GROUP2_", spec))
+    out = attach_cohort_stats(df, EDUCATION_OCCUPATION_AGE, cohort_spec("GROUP1_", spec))
+    return attach_cohort_stats(out, TERM_INCOME_EDUCATION, cohort_spec("GROUP2_", spec))
 
 
 def encoding_order():
