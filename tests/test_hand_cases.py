@@ -184,3 +184,21 @@ def test_corrected_options(spark, bureau_rows):
     by_month = POS.recent_loan_lateness(pos, corrected=True).first()["LATE_PAYMENT_SUM"]
     assert by_id == pytest.approx(1 / 3)      # loans 12, 11, 10
     assert by_month == pytest.approx(2 / 3)   # loans 9, 10, 11
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 64])
+def test_bucketed_auc_matches_rank_formula(spark, buckets):
+    import numpy as np
+    import pandas as pd
+    rng = np.random.default_rng(5)
+    n = 3000
+    pdf = pd.DataFrame({"g": rng.integers(0, 3, n), "y": rng.integers(0, 2, n),
+                        "s": np.round(rng.normal(size=n), 1)})  # rounding makes many ties
+    got = {r["g"]: r["auc"] for r in auc_by_group(spark.createDataFrame(pdf), ["g"], "s", "y",
+                                                   buckets=buckets).collect()}
+    for g, part in pdf.groupby("g"):
+        ranks = part["s"].rank(method="average")
+        p = int((part["y"] == 1).sum())
+        q = len(part) - p
+        want = (ranks[part["y"] == 1].sum() - p * (p + 1) / 2) / (p * q)
+        assert got[g] == pytest.approx(want, abs=1e-12)
