@@ -4,8 +4,9 @@ Rows are put in a seeded pseudo-random sequence -- ordered by hash bucket,
 then by a seeded hash of the id, then by the id -- and the fold is the
 position in that sequence modulo k.  Positions are computed without a
 single-partition window: each hash bucket numbers its own rows, and a small
-table of bucket sizes (at most ``strata x buckets`` rows, a fixed bound, so
-it is broadcast) gives each bucket's offset.
+table of bucket sizes (``strata x buckets`` rows: at least 1024 buckets,
+at most about 2M rows per bucket, so a few thousand rows even for billions
+of ids; it is broadcast) gives each bucket's offset.
 
 Stratified folds put each class in its own contiguous run of the sequence,
 so every fold holds floor or ceil of 1/k of each class and of all rows.
@@ -19,16 +20,26 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 737851
 DEFAULT_FOLDS = 5
 DEFAULT_BUCKETS = 1024
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(rows: int) -> int:
+    """Hash buckets for ``rows`` rows: at least 1024, at most ~2M rows each."""
+    return max(DEFAULT_BUCKETS, -(-rows // ROWS_PER_BUCKET))
 
 
 def assign_folds(df: DataFrame, key: str, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED,
-                 stratify_by: str | None = None, buckets: int = DEFAULT_BUCKETS,
+                 stratify_by: str | None = None, buckets: int | None = None,
                  fold_col: str = "fold") -> DataFrame:
     """``key, fold`` (plus ``stratify_by`` when given) for every row of ``df``.
 
-    The assignment depends only on the ids, the seed and (when stratified)
-    the labels -- not on file order or partitioning.
+    The assignment depends only on the ids, the seed, the bucket count and
+    (when stratified) the labels -- not on file order or partitioning.
+    Without ``buckets``, the count follows the number of rows (one count
+    job), so every bucket's numbering window stays bounded.
     """
+    if buckets is None:
+        buckets = bucket_count(df.count())
     strata = [stratify_by] if stratify_by else []
     h = F.xxhash64(F.lit(seed), F.col(key))
     base = df.select(key, *strata).withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
