@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from ledgerline.session import stable_folder
 from ledgerline.sources.schemas import schema_of
 
+# Layout version of the streaming state and update folders; bump it when an
+# aggregation changes, so a restart never resumes from incompatible state.
+STATE_VERSION = "v1"
+
 
 def stream_table(spark: SparkSession, folder: str, table: str,
                  files_per_batch: int = 1) -> DataFrame:
@@ -47,7 +51,7 @@ def run_to_date(spark: SparkSession, aggregated: DataFrame, name: str, source: s
     The checkpoint and update folders depend only on ``name`` and the source
     folder, so a later run continues where an earlier one stopped.
     """
-    root = stable_folder(spark, "streams", name, source)
+    root = stable_folder(spark, f"streams/{STATE_VERSION}", name, source)
     updates = f"{root}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
