@@ -120,3 +120,20 @@ def test_stream_restart_counts_each_row_once(spark, sf001):
     got = second.select("SK_ID_CURR", "payment_rows").toPandas()
     want = batch.toPandas()
     assert_same_rows(got, want, ["SK_ID_CURR", "payment_rows"])
+
+
+def test_latest_snapshot_ignores_arrival_order(spark, sf001):
+    import duckdb
+    tbl = pq.read_table(f"{sf001}/pos_cash_balance.parquet").sort_by([("MONTHS_BALANCE", "descending")])
+    work = tempfile.mkdtemp(prefix="stream-order-")
+    folder = os.path.join(work, "pos_cash_balance.parquet")
+    os.makedirs(folder)
+    step = -(-tbl.num_rows // 4)
+    for i in range(4):   # newest months arrive first, older ones later
+        pq.write_table(tbl.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    got = jobs.pos_latest_status_stream(spark, work).toPandas()
+    from ledgerline.sql import load_queries
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pos_cash_balance AS SELECT * FROM read_parquet('{sf001}/pos_cash_balance.parquet')")
+    want = con.execute(load_queries()["pos_latest_status_stream"]).df()
+    assert_same_rows(got, want, list(got.columns))

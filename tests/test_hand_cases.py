@@ -202,3 +202,13 @@ def test_bucketed_auc_matches_rank_formula(spark, buckets):
         q = len(part) - p
         want = (ranks[part["y"] == 1].sum() - p * (p + 1) / 2) / (p * q)
         assert got[g] == pytest.approx(want, abs=1e-12)
+
+
+def test_one_hot_names_stay_distinct_for_case_and_space_variants(spark):
+    from ledgerline.operators.encoders import fit_vocabularies, one_hot_columns
+    df = spark.createDataFrame([("Family",), ("family",), (" Family",), (None,)], "s string")
+    vocab = fit_vocabularies(df, ["s"])
+    cols = one_hot_columns(vocab)
+    assert len(cols) == 3 and len({c.lower() for c in cols}) == 3
+    out = df.withColumns(cols).collect()
+    assert [sum(r[c] for c in cols) for r in out] == [1, 1, 1, 0]
