@@ -44,6 +44,7 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 # --- applications -----------------------------------------------------------------------
 
 def application_cleaning(spark, folder):
+    """Train and test applications stacked, with the row-cleaning and sentinel rules applied."""
     t = _tables(spark, folder)
     return _out("application_cleaning",
                 A.cleaned_applications(t.application_train, t.application_test))
@@ -55,21 +56,25 @@ def _all_applications(spark, folder) -> DataFrame:
 
 
 def document_flag_profile(spark, folder):
+    """Per application: number of documents supplied and the kurtosis of the document flags."""
     return _out("document_flag_profile",
                 _all_applications(spark, folder).withColumns(A.document_profile()))
 
 
 def external_score_profile(spark, folder):
+    """Per application: product, weighted sum and row statistics of the three external scores."""
     return _out("external_score_profile",
                 _all_applications(spark, folder).withColumns(A.external_score_profile()))
 
 
 def applicant_age_band(spark, folder):
+    """Per application: age band (1-5, else 0) from the birth-day offset."""
     return _out("applicant_age_band",
                 _all_applications(spark, folder).withColumn("AGE_RANGE", A.age_band()))
 
 
 def credit_term_band(spark, folder):
+    """Per application: credit over annuity (about the term in months) and its band."""
     df = _all_applications(spark, folder).withColumn(
         "CREDIT_TO_ANNUITY_RATIO", A.affordability_ratios()["CREDIT_TO_ANNUITY_RATIO"])
     return _out("credit_term_band", df.withColumn("CREDIT_TO_ANNUITY_GROUP", A.credit_term_band()))
@@ -81,28 +86,37 @@ def _cleaned_profile(spark, folder) -> DataFrame:
 
 
 def affordability_ratios(spark, folder):
+    """Per cleaned application: credit, annuity, income, age and employment ratios."""
     return _out("affordability_ratios", _cleaned_profile(spark, folder))
 
 
 def education_occupation_age_cohort_stats(spark, folder):
+    """Peer medians and deviations of score, income, credit and annuity by education,
+    occupation and age band.
+    """
     df = attach_cohort_stats(_cleaned_profile(spark, folder), A.EDUCATION_OCCUPATION_AGE,
                              A.cohort_spec("GROUP1_"))
     return _out("education_occupation_age_cohort_stats", df)
 
 
 def term_income_education_cohort_stats(spark, folder):
+    """Peer medians and deviations of score, income, credit and annuity by term band, income
+    type and education.
+    """
     df = attach_cohort_stats(_cleaned_profile(spark, folder), A.TERM_INCOME_EDUCATION,
                              A.cohort_spec("GROUP2_"))
     return _out("term_income_education_cohort_stats", df)
 
 
 def approximate_cohort_medians(spark, folder):
+    """Approximate peer medians by education, occupation and age band, for very large cohorts."""
     spec = A.cohort_spec("GROUP1_", (("MEDIAN", "approx_median"),))
     df = attach_cohort_stats(_cleaned_profile(spark, folder), A.EDUCATION_OCCUPATION_AGE, spec)
     return _out("approximate_cohort_medians", df)
 
 
 def application_label_encoding(spark, folder):
+    """Integer codes of every string column, in order of first appearance (NULL is -1)."""
     t = _tables(spark, folder)
     df = A.cleaned_applications(t.application_train, t.application_test)
     return _out("application_label_encoding",
@@ -110,6 +124,7 @@ def application_label_encoding(spark, folder):
 
 
 def application_column_narrowing(spark, folder):
+    """Per numeric column of the labelled applications: range and narrowest holding type."""
     return _out("application_column_narrowing",
                 column_ranges(_tables(spark, folder).application_train))
 
@@ -117,17 +132,22 @@ def application_column_narrowing(spark, folder):
 # --- bureau -------------------------------------------------------------------------
 
 def bureau_balance_loan_summary(spark, folder):
+    """Per bureau loan: shares of each monthly status and the range and count of months."""
     t = _tables(spark, folder)
     return _out("bureau_balance_loan_summary", B.balance_summary(t.bureau_balance))
 
 
 def bureau_loan_measures(spark, folder):
+    """Per bureau loan: duration, end-date gap, credit over debt, credit minus debt, annuity
+    ratio, status summary.
+    """
     t = _tables(spark, folder)
     return _out("bureau_loan_measures",
                 B.loan_measures(t.bureau, B.balance_summary(t.bureau_balance)))
 
 
 def bureau_loan_length_peers(spark, folder):
+    """Mean exposure and arrears of bureau loans grouped by length of monthly history."""
     t = _tables(spark, folder)
     loans = B.loan_measures(t.bureau, B.balance_summary(t.bureau_balance))
     return _out("bureau_loan_length_peers", B.loan_length_peers(loans))
@@ -140,38 +160,47 @@ def _bureau_segments(spark, folder, segments, extra=()):
 
 
 def bureau_overall_aggregates(spark, folder):
+    """Per applicant: the general recipe over all bureau loans."""
     return _out("bureau_overall_aggregates",
                 _bureau_segments(spark, folder, [B.overall_segment()]))
 
 
 def bureau_active_loan_aggregates(spark, folder):
+    """Per applicant: the recipe over still-active bureau loans."""
     return _out("bureau_active_loan_aggregates",
                 _bureau_segments(spark, folder, [B.active_segment()]))
 
 
 def bureau_closed_loan_aggregates(spark, folder):
+    """Per applicant: the recipe over closed bureau loans."""
     return _out("bureau_closed_loan_aggregates",
                 _bureau_segments(spark, folder, [B.closed_segment()]))
 
 
 def bureau_credit_type_aggregates(spark, folder):
+    """Per applicant: the loan-type recipe for five bureau credit types."""
     t = _tables(spark, folder)
     loans = B.loan_measures(t.bureau, B.balance_summary(t.bureau_balance))
     return _out("bureau_credit_type_aggregates", segmented(loans, B.KEY, B.type_segments()))
 
 
 def bureau_recent_window_aggregates(spark, folder):
+    """Per applicant: the time recipe over bureau loans opened in the last 6/12/24/36 months."""
     return _out("bureau_recent_window_aggregates",
                 _bureau_segments(spark, folder, B.time_segments()))
 
 
 def bureau_last_loan_max_overdue(spark, folder):
+    """Per applicant: maximum overdue amount on the latest bureau loan that reports one."""
     t = _tables(spark, folder)
     return _out("bureau_last_loan_max_overdue",
                 t.bureau.groupBy(B.KEY).agg(B.last_loan_max_overdue()))
 
 
 def bureau_credit_exposure(spark, folder):
+    """Per application: outstanding external credit and debt (all, active, last 12 months) and
+    debt/credit.
+    """
     t = _tables(spark, folder)
     apps = A.stack_applications(t.application_train, t.application_test)
     return _out("bureau_credit_exposure", B.credit_exposure(apps, t.bureau))
@@ -180,11 +209,15 @@ def bureau_credit_exposure(spark, folder):
 # --- prior applications -----------------------------------------------------------------
 
 def previous_application_terms(spark, folder):
+    """Per prior application: requested vs granted credit, annuity ratio, down payment,
+    interest, date gap.
+    """
     t = _tables(spark, folder)
     return _out("previous_application_terms", P.application_terms(t.previous_application))
 
 
 def previous_overall_aggregates(spark, folder):
+    """Per applicant: the general recipe over all prior applications."""
     t = _tables(spark, folder)
     df = group(P.with_terms(t.previous_application), P.KEY, "PREV_", P.PREVIOUS_RECIPE,
                P.UNIQUE_COLUMNS)
@@ -192,28 +225,33 @@ def previous_overall_aggregates(spark, folder):
 
 
 def previous_category_shares(spark, folder):
+    """Per applicant, column and value: share of prior applications with that value."""
     t = _tables(spark, folder)
     return _out("previous_category_shares", P.category_shares(t.previous_application))
 
 
 def open_loan_repayment(spark, folder):
+    """Per approved, still-open loan: amounts due and paid so far and the remaining debt."""
     t = _tables(spark, folder)
     return _out("open_loan_repayment",
                 P.open_loan_repayment(t.previous_application, t.installments_payments))
 
 
 def open_loan_applicant_totals(spark, folder):
+    """Per applicant: the recipe over still-open approved loans and the share repaid."""
     t = _tables(spark, folder)
     return _out("open_loan_applicant_totals",
                 P.open_loan_totals(t.previous_application, t.installments_payments))
 
 
 def approved_application_aggregates(spark, folder):
+    """Per applicant: the recipe over approved prior applications."""
     t = _tables(spark, folder)
     return _out("approved_application_aggregates", P.approved_aggregates(t.previous_application))
 
 
 def refused_application_aggregates(spark, folder):
+    """Per applicant: the recipe over refused prior applications."""
     t = _tables(spark, folder)
     refused = P.with_terms(t.previous_application).where(
         F.col("NAME_CONTRACT_STATUS") == "Refused")
@@ -222,6 +260,7 @@ def refused_application_aggregates(spark, folder):
 
 
 def previous_contract_type_aggregates(spark, folder):
+    """Per applicant: the loan-type recipe over prior consumer and cash loans."""
     t = _tables(spark, folder)
     segs = [Segment(P.contract_type_prefix(ct), P.PREVIOUS_LOAN_TYPE_RECIPE,
                     F.col("NAME_CONTRACT_TYPE") == ct) for ct in P.SEGMENT_CONTRACT_TYPES]
@@ -230,6 +269,9 @@ def previous_contract_type_aggregates(spark, folder):
 
 
 def previous_recent_decision_windows(spark, folder):
+    """Per applicant: the time recipe over prior applications decided in the last 6/12/24
+    months.
+    """
     t = _tables(spark, folder)
     segs = trailing_segments("PREV_LAST{m}M_", "DAYS_DECISION", P.LOOKBACK_MONTHS,
                              P.DAYS_PER_MONTH, P.PREVIOUS_TIME_RECIPE)
@@ -238,6 +280,7 @@ def previous_recent_decision_windows(spark, folder):
 
 
 def late_paid_previous_aggregates(spark, folder):
+    """Per applicant: the recipe over prior loans with at least one late payment."""
     t = _tables(spark, folder)
     return _out("late_paid_previous_aggregates",
                 P.late_paid_aggregates(t.previous_application, t.installments_payments))
@@ -246,16 +289,19 @@ def late_paid_previous_aggregates(spark, folder):
 # --- monthly cash-loan snapshots ------------------------------------------------------------
 
 def pos_monthly_aggregates(spark, folder):
+    """Per applicant: the snapshot recipe over cash/consumer loan months with status shares."""
     return _out("pos_monthly_aggregates",
                 POS.monthly_aggregates(_tables(spark, folder).pos_cash_balance))
 
 
 def pos_loan_completion(spark, folder):
+    """Per applicant: completion and remaining-instalment measures of its loans, summed."""
     return _out("pos_loan_completion",
                 POS.loan_completion(_tables(spark, folder).pos_cash_balance))
 
 
 def pos_recent_loan_lateness(spark, folder):
+    """Per applicant: mean late-month count over its three most recent loans."""
     return _out("pos_recent_loan_lateness",
                 POS.recent_loan_lateness(_tables(spark, folder).pos_cash_balance))
 
@@ -271,11 +317,13 @@ def pos_cash_feature_stage(spark, folder):
 # --- card balances ---------------------------------------------------------------------
 
 def credit_card_utilisation(spark, folder):
+    """Per card month: limit use, payment over minimum, ATM drawing share, late flag."""
     return _out("credit_card_utilisation",
                 CC.utilisation(_tables(spark, folder).credit_card_balance))
 
 
 def credit_card_last_month_balance(spark, folder):
+    """Per applicant: mean and maximum balance in each card's newest month."""
     cards = _tables(spark, folder).credit_card_balance
     applicants = cards.select(KEY).distinct()
     return _out("credit_card_last_month_balance",
@@ -283,6 +331,7 @@ def credit_card_last_month_balance(spark, folder):
 
 
 def credit_card_recent_card_windows(spark, folder):
+    """Per applicant: the time recipe over cards active in the last 12/24/48 months."""
     return _out("credit_card_recent_card_windows",
                 CC.recent_card_windows(_tables(spark, folder).credit_card_balance))
 
@@ -298,32 +347,44 @@ def credit_card_feature_stage(spark, folder):
 # --- instalment payments ----------------------------------------------------------------
 
 def instalment_payment_behaviour(spark, folder):
+    """Per payment row: shortfall, overpayment, days late or early and threshold flags."""
     return _out("instalment_payment_behaviour",
                 INS.payment_behaviour(_tables(spark, folder).installments_payments))
 
 
 def instalment_overall_aggregates(spark, folder):
+    """Per applicant: the payment recipe over all its payment rows."""
     return _out("instalment_overall_aggregates",
                 INS.overall_aggregates(_tables(spark, folder).installments_payments))
 
 
 def instalment_recent_loan_windows(spark, folder):
+    """Per applicant: the payment recipe over loans with an instalment due in the last 18/36
+    months.
+    """
     pay = _tables(spark, folder).installments_payments
     rows = INS.with_recent_flags(INS.payment_behaviour(pay), pay)
     return _out("instalment_recent_loan_windows", segmented(rows, KEY, INS.recent_segments()))
 
 
 def payment_trends(spark, folder):
+    """Per applicant: trend of days late and overpayment over its newest 12/24/60/120 payments."""
     pay = _tables(spark, folder).installments_payments
     return _out("payment_trends", INS.payment_trends(INS.payment_behaviour(pay)))
 
 
 def last_loan_payment_profile(spark, folder):
+    """Per applicant: lateness and overpayment statistics of the loan with its newest
+    instalment.
+    """
     pay = _tables(spark, folder).installments_payments
     return _out("last_loan_payment_profile", INS.last_loan_profile(INS.payment_behaviour(pay)))
 
 
 def payment_dpd_distribution(spark, folder):
+    """Per applicant: distribution of days past due (sum, mean, spread, skew, kurtosis, IQR,
+    median).
+    """
     return _out("payment_dpd_distribution",
                 INS.dpd_distribution(_tables(spark, folder).installments_payments))
 
@@ -349,22 +410,28 @@ def _history_frame(spark, folder) -> DataFrame:
 
 
 def history_to_current_ratios(spark, folder):
+    """Per cleaned application: ratios between credit history and the current application."""
     return _out("history_to_current_ratios",
                 XF.with_history_ratios(_history_frame(spark, folder)))
 
 
 def credit_annuity_ratio_peer_stats(spark, folder):
+    """Per cleaned application: statistics of thirteen measures among applications with the
+    same ratio.
+    """
     return _out("credit_annuity_ratio_peer_stats",
                 XF.with_ratio_peer_stats(_history_frame(spark, folder)))
 
 
 def loan_counts_by_source(spark, folder):
+    """Per application: distinct loans in each history table (NULL when none)."""
     t = _tables(spark, folder)
     apps = A.stack_applications(t.application_train, t.application_test)
     return _out("loan_counts_by_source", XF.loan_counts(apps, t))
 
 
 def orphan_child_rows(spark, folder):
+    """Per table link: child rows and those whose parent id is missing."""
     return _out("orphan_child_rows", XF.orphan_rows(_tables(spark, folder)))
 
 
@@ -393,6 +460,7 @@ def _payment_summary_combine():
 
 
 def per_applicant_custom_function(spark, folder):
+    """Per applicant: payment summary computed by pandas code on row batches, then combined."""
     pay = _tables(spark, folder).installments_payments
     return apply_per_entity_combined(
         pay, KEY, _payment_summary_partial, PAYMENT_SUMMARY_PARTIAL,
@@ -408,6 +476,7 @@ def debug_row_subset(spark, folder):
 
 
 def external_score_auc(spark, folder):
+    """ROC AUC of each external score alone against default."""
     train = _tables(spark, folder).application_train
     long = train.select("TARGET", F.explode(F.array(*[
         F.struct(F.lit(c).alias("score_column"), F.col(c).alias("score"))
@@ -418,11 +487,13 @@ def external_score_auc(spark, folder):
 # --- folds and models -------------------------------------------------------------------
 
 def fold_assignment(spark, folder):
+    """Five shuffled, balanced cross-validation folds of the labelled cleaned applications."""
     from ledgerline.modeling.workflow import training_folds
     return _out("fold_assignment", training_folds(_tables(spark, folder)))
 
 
 def stratified_fold_assignment(spark, folder):
+    """Five shuffled folds that also balance each class."""
     from ledgerline.modeling.workflow import training_folds
     return _out("stratified_fold_assignment",
                 training_folds(_tables(spark, folder), stratified=True))
@@ -435,38 +506,47 @@ def predictor_matrix_assembly(spark, folder):
 
 
 def kfold_out_of_fold_predictions(spark, folder):
+    """Out-of-fold default probabilities from five boosted-tree models (writes the output
+    files).
+    """
     from ledgerline.modeling.workflow import train
     return _out("kfold_out_of_fold_predictions", train(spark, folder).out_of_fold)
 
 
 def test_application_scores(spark, folder):
+    """Mean probability of the five fold models for each unlabelled application."""
     from ledgerline.modeling.workflow import train
     return _out("test_application_scores", train(spark, folder).test_scores)
 
 
 def fold_feature_importance(spark, folder):
+    """Gain and split count per predictor, averaged over the fold models."""
     from ledgerline.modeling.workflow import train
     return _out("fold_feature_importance",
                 train(spark, folder).importance.orderBy(F.col("gain").desc(), "feature"))
 
 
 def fold_auc_report(spark, folder):
+    """ROC AUC of the out-of-fold predictions per fold and pooled."""
     from ledgerline.modeling.workflow import train
     return _out("fold_auc_report", train(spark, folder).auc_report)
 
 
 def learning_curve_by_round(spark, folder):
+    """Training and validation ROC AUC of each fold model after every round."""
     from ledgerline.modeling.workflow import train
     return _out("learning_curve_by_round", train(spark, folder).curve)
 
 
 def fold_mean_auc_objective(spark, folder):
+    """Mean and spread of validation AUC over folds per round for the project's setting."""
     from ledgerline.modeling.workflow import PROJECT_SETTING, fold_mean_curve, train
     run = train(spark, folder, PROJECT_SETTING)
     return _out("fold_mean_auc_objective", fold_mean_curve(run.curve, PROJECT_SETTING.patience))
 
 
 def hyperparameter_trial_log(spark, folder, trials: int = 50):
+    """Random search over boosted-tree settings; one logged row per trial."""
     from ledgerline.modeling.workflow import search
     log, _ = search(spark, folder, trials=trials)
     return _out("hyperparameter_trial_log", log)
@@ -475,11 +555,13 @@ def hyperparameter_trial_log(spark, folder, trials: int = 50):
 # --- streams ---------------------------------------------------------------------------
 
 def pos_latest_status_stream(spark, folder):
+    """Each loan's current snapshot, kept up to date from a stream of rows."""
     from ledgerline.streaming.summaries import latest_loan_snapshot
     return _out("pos_latest_status_stream", latest_loan_snapshot(spark, folder))
 
 
 def payment_totals_stream(spark, folder):
+    """Per-applicant payment totals, kept up to date from a stream of rows."""
     from ledgerline.streaming.summaries import payment_totals
     return _out("payment_totals_stream", payment_totals(spark, folder))
 
