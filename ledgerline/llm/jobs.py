@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language, toxicity
-from ledgerline.llm.tables import held_out, read
+from ledgerline.llm import decontamination, language, mixing, sharding, toxicity
+from ledgerline.llm.tables import held_out, read, save
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +36,40 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null")
     model = toxicity.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Shard and place of every document, with shards of nearly equal bytes.
+
+    ``text_crc32`` lets a reader check that a shard file holds the text it
+    should.  ``grown_shard``, where a document would go with one more shard,
+    is null: packing by bytes keeps no document in place.
+    """
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    placed = sharding.pack_documents(docs, shards).drop("text")
+    placed = save(placed, "shards")
+    return sharding.number_slots(placed, "doc_id", "text_crc32", "size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a weighted mix takes from every document, repeats counted."""
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "source", mixing.word_count().alias("size"), F.xxhash64("doc_id", "text").alias("key"))
+    docs = save(docs.withColumn("block", mixing.block_of("key", seed=7)), "mixture")
+    blocks = save(mixing.draw_blocks(docs, seed=7), "mixture-blocks")
+    same = F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block"))
+    return docs.alias("d").join(blocks.alias("b"), same).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items."""
+    docs = read(spark, folder, "documents")
+    marked = decontamination.mark_contaminated(docs, read(spark, folder, "benchmark"))
+    return marked.select(
+        "doc_id", F.size(decontamination.words()).cast("long").alias("n_words"), "n_hit",
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

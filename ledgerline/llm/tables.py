@@ -39,3 +39,12 @@ def text_tag(text: str = "text") -> Column:
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Ask for a broadcast of ``df`` only when it has at most ``most_rows`` rows.
+
+    A larger table is joined as Spark sees fit.  ``df`` is read twice, so it
+    should be a saved table.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
