@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, sharding, toxicity
+from ledgerline.llm import decontamination, language, mixing, sharding, simhash, toxicity
 from ledgerline.llm.tables import held_out, read, save
 
 
@@ -73,3 +73,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size(decontamination.words()).cast("long").alias("n_words"), "n_hit",
         F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near-duplicates."""
+    groups = save(simhash.near_duplicate_groups(read(spark, folder, "documents")), "near-duplicates")
+    smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(smallest, "root").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
