@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, sharding, simhash, toxicity
+from ledgerline.llm import decontamination, language, mixing, neighbours, secrets, sentences, sharding, simhash, toxicity
 from ledgerline.llm.tables import held_out, read, save
 
 
@@ -81,3 +81,33 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return groups.join(smallest, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every document without runs of sentences that stood in an earlier place."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return sentences.remove_repeated_runs(docs).select("doc_id", "n_sentences", "n_removed", "n_spans", "text")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others.
+
+    Components are scaled by 256 and rounded down, so scores are exact
+    integers.  Vectors with a missing or non-finite component take no part.
+    """
+    scaled = F.expr("""if(forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')),
+        transform(embedding, x -> cast(floor(256 * cast(x as double)) as long)), null)""")
+    vectors = read(spark, folder, "embeddings").select("vec_id", scaled.alias("vector"))
+    return neighbours.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, found by patterns and by learned formats."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.scan_secrets(docs, secrets.learn_formats(docs)).drop("text")
+    listed = lambda spans: f"array_join(transform({spans}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+    place = "struct(s.start as start, array_position(array('assign', 'access', 'hex'), s.kind) as number, s.kind as kind, s.end as end)"
+    return found.select(
+        "doc_id", *[F.expr(f"cast(size(filter(pattern_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in secrets.KINDS],
+        F.sha2(F.expr(listed("pattern_spans")), 256).alias("base_sha256"),
+        F.expr(listed(f"array_sort(transform(concat(pattern_spans, format_spans), s -> {place}))")).alias("spans"))
