@@ -21,16 +21,26 @@ from ledgerline.llm.tables import broadcast_if_small, save, text_tag
 
 WINDOW_WORDS = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Digits, letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words consist of digits, letters and everything beyond ASCII.  The other ASCII
+# characters are listed one by one, which Java matches much faster than ranges.
+SEPARATORS = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 
 def words(text: str = "text") -> Column:
     """The words of a text with A-Z in lower case; none for a null text."""
-    found = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
+    # lower() is the faster way, but changes letters beyond ASCII too.
+    ascii_only = F.octet_length(text) == F.length(text)
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    found = F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def word_count(text: str = "text") -> Column:
+    """``size(words(text))`` without building the words."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def item_windows(items: DataFrame, item_id: str, text: str, window: int) -> DataFrame:
     """Distinct windows of all items: ``passage`` (array of words) and ``item_ids``.
 

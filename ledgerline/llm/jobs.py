@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, neighbours, secrets, sentences, sharding, simhash, toxicity
+from ledgerline.llm import decontamination, language, mixing, neighbours, passages, secrets, sentences, sharding, simhash, toxicity
 from ledgerline.llm.tables import held_out, read, save
 
 
@@ -70,7 +70,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     marked = decontamination.mark_contaminated(docs, read(spark, folder, "benchmark"))
     return marked.select(
-        "doc_id", F.size(decontamination.words()).cast("long").alias("n_words"), "n_hit",
+        "doc_id", decontamination.word_count().alias("n_words"), "n_hit",
         F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
@@ -111,3 +111,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.expr(f"cast(size(filter(pattern_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in secrets.KINDS],
         F.sha2(F.expr(listed("pattern_spans")), 256).alias("base_sha256"),
         F.expr(listed(f"array_sort(transform(concat(pattern_spans, format_spans), s -> {place}))")).alias("spans"))
+
+
+def documents_without_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that every document keeps once passages of earlier documents are cut out."""
+    cut = passages.remove_repeated_passages(read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

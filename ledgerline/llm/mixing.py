@@ -28,7 +28,7 @@ BLOCKS = 1024
 
 def word_count(text: str = "text") -> Column:
     """Number of words between blanks; 0 for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, share: float, max_passes: int, weights: tuple[int, ...]) -> DataFrame:
