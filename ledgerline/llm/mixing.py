@@ -23,6 +23,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import numbered
+
 BLOCKS = 1024
 
 
@@ -140,11 +142,12 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", doc_id: str
     every run.  Null sources are one source, null texts have no words, and
     an empty table stays empty.  ``options`` are those of ``draw_blocks``.
     """
-    keyed = docs.select(F.struct("*").alias("d"), F.col(source).alias("source"), word_count(text).alias("size"),
-                        F.xxhash64(doc_id, text).alias("key"))
+    own, names = numbered(docs)
+    keyed = own.select("*", F.col(names[source]).alias("source"), word_count(names[text]).alias("size"),
+                       F.xxhash64(names[doc_id], names[text]).alias("key"))
     blocks = draw_blocks(keyed.select("source", "size", "key"), seed=seed, **options)
     blocks = blocks.select(F.col("source").alias("from"), F.col("block").alias("in"), "shards")
     joined = keyed.join(blocks, F.col("source").eqNullSafe(F.col("from")) & (block_of("key", seed) == F.col("in")))
-    copies = joined.select("d", "key", F.posexplode("shards").alias("copy", "mix_shard"))
+    copies = joined.select(*names.values(), "key", F.posexplode("shards").alias("copy", "mix_shard"))
     return (copies.sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "copy", "key"))
-            .select(*[F.col(f"d.`{c}`") for c in docs.columns if c != "mix_shard"], "mix_shard"))
+            .select(*[F.col(names[c]).alias(c) for c in docs.columns if c != "mix_shard"], "mix_shard"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import save, text_tag
+from ledgerline.llm.tables import numbered, save, text_tag
 
 RUN = 2
 # Shorter runs ("Yes. Of course.") repeat by chance and never count.
@@ -44,18 +44,19 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     and have no sentences.  Rows with equal id and text count as one
     document and are treated alike.
     """
-    keyed = docs.select(F.struct("*").alias("d"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_tag(text).alias("tag"))
+    own, names = numbered(docs)
+    keyed = own.select("*", F.col(names[doc_id]).alias("doc_id"), F.col(names[text]).alias("text"), text_tag(names[text]).alias("tag"))
     marks = save(repeated_runs(keyed.select("doc_id", "tag", "text"), run), "repeated-runs")
     joined = keyed.join(marks, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tag") == F.col("hash")), "left")
     sentences = F.when(F.trim("text") != "", F.split("text", SENTENCE_START)).otherwise(F.array().cast("array<string>"))
     covered = F.expr(f"""array_sort(array_distinct(flatten(transform(coalesce(starts, cast(array() as array<int>)),
         a -> sequence(a + 1, least(a + {run}, size(s)))))))""")
     # The one-element explodes keep each list from being rebuilt wherever it is used.
-    parts = (joined.select("d", "text", "starts", F.explode(F.array(F.coalesce(sentences, F.array().cast("array<string>")))).alias("s"))
-             .select("d", "text", "s", F.explode(F.array(covered)).alias("gone")))
+    parts = (joined.select(*names.values(), "text", "starts", F.explode(F.array(F.coalesce(sentences, F.array().cast("array<string>")))).alias("s"))
+             .select(*names.values(), "text", "s", F.explode(F.array(covered)).alias("gone")))
     kept = F.expr("array_join(transform(array_except(sequence(1, size(s)), gone), i -> s[i - 1]), '')")
     return parts.select(
-        *[F.when(F.size("gone") > 0, kept).otherwise(F.col("text")).alias(c) if c == text else F.col(f"d.`{c}`")
+        *[F.when(F.size("gone") > 0, kept).otherwise(F.col("text")).alias(c) if c == text else F.col(names[c]).alias(c)
           for c in docs.columns if c not in ("n_sentences", "n_removed", "n_spans")],
         F.size("s").cast("long").alias("n_sentences"), F.size("gone").cast("long").alias("n_removed"),
         F.expr("size(filter(gone, (g, i) -> i = 0 or g > gone[i - 1] + 1))").cast("long").alias("n_spans"))

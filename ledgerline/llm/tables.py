@@ -27,6 +27,15 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its columns named by position, and the new name of each.
+
+    Helper columns can then be added without meeting a column of the input.
+    """
+    names = {c: f"in_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def text_tag(text: str = "text") -> Column:
     """64-bit hash of a text; with the id it names a row.
 
