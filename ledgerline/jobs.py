@@ -132,9 +132,13 @@ def application_column_narrowing(spark, folder):
 # --- bureau -------------------------------------------------------------------------
 
 def bureau_balance_loan_summary(spark, folder):
-    """Per bureau loan: shares of each monthly status and the range and count of months."""
-    t = _tables(spark, folder)
-    return _out("bureau_balance_loan_summary", B.balance_summary(t.bureau_balance))
+    """Per bureau loan: shares of each monthly status and the range and count of months.
+
+    Saved as a stage that ``plans.bureau`` can take in place of the monthly table.
+    """
+    path = run_folder(spark, "stages", "bureau_balance", folder)
+    summary = read_stage(spark, write_stage(B.balance_summary(_tables(spark, folder).bureau_balance), path))
+    return _out("bureau_balance_loan_summary", summary)
 
 
 def bureau_loan_measures(spark, folder):
@@ -476,12 +480,17 @@ def debug_row_subset(spark, folder):
 
 
 def external_score_auc(spark, folder):
-    """ROC AUC of each external score alone against default."""
+    """ROC AUC of each external score alone against default.
+
+    A score that no application has gets a row with counts 0 and no AUC.
+    """
     train = _tables(spark, folder).application_train
     long = train.select("TARGET", F.explode(F.array(*[
         F.struct(F.lit(c).alias("score_column"), F.col(c).alias("score"))
         for c in A.EXT_SOURCES])).alias("s")).select("s.score_column", "s.score", "TARGET")
-    return _out("external_score_auc", auc_by_group(long, ["score_column"], "score", "TARGET"))
+    names = spark.createDataFrame([(c,) for c in A.EXT_SOURCES], "score_column string")
+    found = names.join(auc_by_group(long, ["score_column"], "score", "TARGET"), "score_column", "left")
+    return _out("external_score_auc", found.fillna(0, ["rows", "positives"]))
 
 
 # --- folds and models -------------------------------------------------------------------

@@ -210,8 +210,13 @@ def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame,
     unlabelled = assembled.where(~F.col("is_labelled")).persist()
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
 
+    sizes = {r["fold"]: r["count"] for r in labelled.groupBy("fold").count().collect()}
+
     def run(f: int):
-        model = fit(labelled.where(F.col("fold") != f), params)
+        # Too few rows for any split: every tree is the same constant, and the
+        # first round is as good as all of them.
+        no_split = sum(sizes.values()) - sizes.get(f, 0) < 2 * params.min_instances_per_node
+        model = fit(labelled.where(F.col("fold") != f), replace(params, max_rounds=1) if no_split else params)
         path = f"{model_root}/fold={f}"
         if save_models:
             model.write().save(path)

@@ -19,27 +19,19 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 737851
 DEFAULT_FOLDS = 5
-DEFAULT_BUCKETS = 1024
-ROWS_PER_BUCKET = 2_000_000
-
-
-def bucket_count(rows: int) -> int:
-    """Hash buckets for ``rows`` rows: at least 1024, at most ~2M rows each."""
-    return max(DEFAULT_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+# One count for every table size, so that more rows never move an id to
+# another fold; a bucket of 30 billion ids still holds only two million.
+DEFAULT_BUCKETS = 16_384
 
 
 def assign_folds(df: DataFrame, key: str, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED,
-                 stratify_by: str | None = None, buckets: int | None = None,
+                 stratify_by: str | None = None, buckets: int = DEFAULT_BUCKETS,
                  fold_col: str = "fold") -> DataFrame:
     """``key, fold`` (plus ``stratify_by`` when given) for every row of ``df``.
 
     The assignment depends only on the ids, the seed, the bucket count and
     (when stratified) the labels -- not on file order or partitioning.
-    Without ``buckets``, the count follows the number of rows (one count
-    job), so every bucket's numbering window stays bounded.
     """
-    if buckets is None:
-        buckets = bucket_count(df.count())
     strata = [stratify_by] if stratify_by else []
     h = F.xxhash64(F.lit(seed), F.col(key))
     base = df.select(key, *strata).withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})

@@ -126,10 +126,14 @@ UNIQUE_COLUMNS = frozenset({LOAN})
 def balance_summary(bureau_balance: DataFrame) -> DataFrame:
     """One row per loan of the monthly table: status shares and month range.
 
+    A saved summary is returned as it is, so callers can pass either table.
+
     ``STATUS_s`` is the share of the loan's rows whose status is exactly
     ``s``; NULL and unknown statuses count only in the denominator.  Repeated
     rows count as delivered.
     """
+    if "STATUS" not in bureau_balance.columns:
+        return bureau_balance
     status = F.col("STATUS")
     shares = [F.avg(F.when(status == s, 1.0).otherwise(0.0)).alias(f"STATUS_{s}")
               for s in STATUS_CODES]

@@ -64,8 +64,12 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def source_tag(source: str) -> str:
-    """Short stable tag for an input folder, used to keep outputs apart."""
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    """Short stable tag for an input folder, used to keep outputs apart.
+
+    A local path counts from the root; a URI is complete as it stands.
+    """
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def run_folder(spark: SparkSession, kind: str, name: str, source: str) -> str:
@@ -92,17 +96,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``ledgerline`` importable in Python workers (``addPyFile``).
 
     Needed before any pandas function of this package runs on executors.
-    The zip is written once per application to the shared folder.
+    The zip is written once per application on the machine that runs the
+    driver; Spark hands it to the executors.
     """
+    import tempfile
     import zipfile
 
     app_id = spark.sparkContext.applicationId
     if app_id in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/ledgerline/py/{app_id}-{uuid.uuid4().hex}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
+    local = os.path.join(tempfile.mkdtemp(prefix="ledgerline-"), "ledgerline.zip")
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
         root = os.path.dirname(package_dir)
         for folder, _, files in os.walk(package_dir):

@@ -9,7 +9,8 @@ the row of the newest batch that changed it.
 
 Restarts resume from the checkpoint (offsets and state), so no row is lost
 or applied twice.  A batch replayed after a failure is written to a new
-attempt folder with the same content; readers use one attempt per batch.
+attempt folder with the same content; readers use one complete attempt per
+batch and ignore what a failed write left behind.
 Nothing is ever deleted.
 """
 
@@ -29,9 +30,12 @@ from ledgerline.sources.schemas import schema_of
 # aggregation changes, so a restart never resumes from incompatible state.
 STATE_VERSION = "v1"
 
+# A backlog is taken in large batches; each one costs a round of jobs.
+FILES_PER_BATCH = 1000
+
 
 def stream_table(spark: SparkSession, folder: str, table: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table of ``folder`` as a stream of appended files.
 
     Works for ``<table>.parquet`` as a folder of part files or as one file.
@@ -66,12 +70,18 @@ def run_to_date(spark: SparkSession, aggregated: DataFrame, name: str, source: s
     return updates
 
 
+def complete_attempts(spark: SparkSession, updates: str) -> list[str]:
+    """One attempt folder for each batch, among those whose write ended well."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{updates}/batch=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    attempts = sorted(status.getPath().getParent().toString() for status in found)
+    return list({path.rsplit("/", 1)[0]: path for path in attempts}.values())
+
+
 def current_state(spark: SparkSession, updates: str, key: str, columns: Sequence[str]
                   ) -> DataFrame:
-    """Per key, the values written by the newest batch (one attempt per batch)."""
-    written = spark.read.parquet(updates)
-    first_attempt = written.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    committed = written.join(first_attempt, on=["batch", "attempt"])
+    """Per key, the values written by the newest batch (one complete attempt per batch)."""
+    committed = spark.read.option("basePath", updates).parquet(*complete_attempts(spark, updates))
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch")).alias("_v")
     return committed.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c)
                                                            for c in columns])
@@ -79,7 +89,7 @@ def current_state(spark: SparkSession, updates: str, key: str, columns: Sequence
 
 def incremental_summary(spark: SparkSession, folder: str, table: str, key: str,
                         aggregates: Sequence[Column], name: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep ``aggregates`` per ``key`` current over a streamed table."""
     stream = stream_table(spark, folder, table, files_per_batch)
     aggregated = stream.groupBy(key).agg(*aggregates)
