@@ -73,7 +73,8 @@ def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang
     # Twice the wanted share of the hash range: all other texts stay out of the shuffle.
     share = rows.groupBy("lang").agg(F.count("*").alias("n"))
     near = F.lit(2.0**65 * sample_per_language) / F.col("n") - 2.0**63
-    sample = (rows.join(share, "lang").where(F.col("draw") <= near)
+    # The counts are one row a language, and broadcast so that no text moves to be counted.
+    sample = (rows.join(F.broadcast(share), "lang").where(F.col("draw") <= near)
               .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_per_language))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
