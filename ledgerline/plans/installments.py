@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import expressions as X
-from ledgerline.operators.picks import By, rank_key, top_k
+from ledgerline.operators.picks import By, first_row, top_k
 from ledgerline.operators.recipes import Segment, segmented
+from ledgerline.sources.tables import staged
 
 KEY = "SK_ID_CURR"
 LOAN = "SK_ID_PREV"
@@ -181,19 +182,20 @@ LAST_LOAN_STATS = [
 def last_loan_profile(behaviour: DataFrame) -> DataFrame:
     """``LAST_LOAN_*`` statistics over the loan holding the newest instalment.
 
-    Both steps are aggregates: statistics per (applicant, loan), and per
-    applicant the loan of its newest row (greatest due day, NULL last, then
-    greatest loan id).  Joining the two small tables picks the loan.
+    One aggregate gives the statistics and the newest due day per (applicant,
+    loan); from it each applicant's newest loan is picked (greatest due day,
+    NULL last, then greatest loan id).
     """
     stat_fns = {"sum": lambda c: F.coalesce(F.sum(c), F.lit(0.0)), "mean": F.avg, "max": F.max,
                 "min": F.min, "std": F.stddev_samp, "count": F.count}
-    per_loan = behaviour.groupBy(KEY, LOAN).agg(*[
+    per_loan = behaviour.groupBy(KEY, LOAN).agg(F.max("DAYS_INSTALMENT").alias("DAYS_INSTALMENT"), *[
         stat_fns[s](F.col(c)).cast("long" if s == "count" else "double").alias(
             f"LAST_LOAN_{c}_{s}")
         for c, stats in LAST_LOAN_STATS for s in stats])
-    newest_key = rank_key([By("DAYS_INSTALMENT", descending=True), By(LOAN, descending=True)])
-    last_loan = behaviour.groupBy(KEY).agg(F.min_by(F.col(LOAN), newest_key).alias(LOAN))
-    return last_loan.join(per_loan, on=[KEY, LOAN], how="inner").drop(LOAN)
+    stats = [c for c in per_loan.columns if c.startswith("LAST_LOAN_")]
+    newest = first_row(per_loan, [KEY], [By("DAYS_INSTALMENT", descending=True),
+                                         By(LOAN, descending=True)], [LOAN, *stats])
+    return newest.where(F.col(KEY).isNotNull() & F.col(LOAN).isNotNull()).drop(LOAN)
 
 
 DPD_DISTRIBUTION = {"DPD": ["sum", "mean", "max", "min", "std", "count", "skew", "kurt", "iqr",
@@ -216,11 +218,12 @@ def dpd_distribution(payments: DataFrame) -> DataFrame:
 def installments_features(payments: DataFrame, corrected: bool = False) -> DataFrame:
     """The instalment block: one row per applicant with payments.
 
-    The overall and recent-loan recipes share one aggregation; trends and
-    the last-loan profile are joined to it.
+    The row measures are saved once and serve all parts.  The overall and
+    recent-loan recipes share one aggregation; trends and the last-loan
+    profile are joined to it.
     """
-    behaviour = payment_behaviour(payments, corrected)
-    rows = with_recent_flags(behaviour, payments)
+    behaviour = staged(payment_behaviour(payments, corrected), "payment_measures")
+    rows = with_recent_flags(behaviour, behaviour)
     block = segmented(rows, KEY, [overall_segment(), *recent_segments()])
     return (block.join(payment_trends(behaviour), on=KEY, how="left")
             .join(last_loan_profile(behaviour), on=KEY, how="left"))

@@ -2,9 +2,10 @@
 
 The five history blocks are left-joined to the application block on
 ``SK_ID_CURR`` (each block is unique on it), then the history ratios and
-the same-ratio peer statistics are added.  ``build_matrix`` returns the
-lazy plan; ``materialize_matrix`` writes it once to a stage folder so that
-training reads a short lineage.
+the same-ratio peer statistics are added.  The joined blocks are saved before
+the peer statistics, which read them several times.  ``materialize_matrix``
+writes the whole matrix to a stage folder, so that training reads a short
+lineage.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from ledgerline.operators.shape import attach
 from ledgerline.plans import application, bureau, credit_card, cross, installments, pos_cash
 from ledgerline.plans import previous
 from ledgerline.session import run_folder
-from ledgerline.sources.tables import Tables, read_stage, write_stage
+from ledgerline.sources.tables import Tables, read_stage, staged, write_stage
 
 KEY = "SK_ID_CURR"
 
@@ -48,7 +49,7 @@ def assemble(blocks: dict[str, DataFrame]) -> DataFrame:
     history = [blocks[n] for n in ("bureau", "previous", "pos_cash", "installments",
                                    "credit_card")]
     df = attach(base, history, KEY)
-    df = cross.with_history_ratios(df)
+    df = staged(cross.with_history_ratios(df), "joined_blocks")
     return cross.with_ratio_peer_stats(df)
 
 

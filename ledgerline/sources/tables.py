@@ -8,10 +8,13 @@ filters into the scan.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.session import shared_dir
 from ledgerline.sources.schemas import TABLE_DDL, schema_of
 
 TABLE_NAMES = tuple(TABLE_DDL)
@@ -41,12 +44,21 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of a file-backed table, its files taken in name order."""
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_row"))
+    return placed.orderBy("_file", "_block", "_row").limit(n).select(df.columns)
+
+
 @dataclass
 class Tables:
     """The eight related tables of one data folder.
 
-    ``row_limit`` keeps only the first rows of every file, the quick trial
-    mode of the feature build; ``None`` (the default) reads whole tables.
+    ``row_limit`` keeps only the first rows of every table, the quick trial
+    mode of the feature build; they are picked once and saved.  ``None`` (the
+    default) reads whole tables.
     """
 
     spark: SparkSession
@@ -59,7 +71,7 @@ class Tables:
         if table not in self._cache:
             df = read_table(self.spark, self.folder, table, self.fmt)
             if self.row_limit is not None:
-                df = df.limit(self.row_limit)
+                df = staged(first_rows(df, self.row_limit), f"first_rows_{table}")
             self._cache[table] = df
         return self._cache[table]
 
@@ -105,3 +117,12 @@ def write_stage(df: DataFrame, path: str) -> str:
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved feature block; no recomputation of its sources."""
     return spark.read.parquet(path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Save ``df`` to a new stage folder and read it back.
+
+    For rows that several later steps read: their sources are scanned once.
+    """
+    path = f"{shared_dir(df.sparkSession)}/ledgerline/stages/{name}/{uuid.uuid4().hex}"
+    return df.sparkSession.read.schema(df.schema).parquet(write_stage(df, path))
