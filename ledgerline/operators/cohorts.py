@@ -15,12 +15,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.tables import staged
+
 
 def _stat(stat: str, c: Column, accuracy: int) -> Column:
     if stat == "mean":
         return F.avg(c)
-    if stat == "buffered_median":
-        return F.median(c)
     if stat == "approx_median":
         return F.percentile_approx(c, 0.5, accuracy).cast("double")
     if stat == "std":
@@ -37,10 +37,10 @@ def exact_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str
     """Exact median (mean of the middle two) of each measure per group.
 
     No group is ever held whole by one task: ``percentile_approx`` (rank
-    error at most n/accuracy, merged map-side) brackets the middle ranks;
-    rows below the bracket are counted; only the rows inside the bracket --
-    about 6n/accuracy of a group -- are ranked with a window to find the
-    exact middle values.  Output: ``keys..., <measure names>``.
+    error at most n/accuracy, merged map-side) brackets the middle ranks.
+    Rows are then counted per distinct value inside the bracket, and all
+    below it together, so a value shared by many rows is one row when the
+    values are ranked.  Output: ``keys..., <measure names>``.
     """
     keys = list(keys)
     names = list(measures)
@@ -57,65 +57,47 @@ def exact_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str
     bracket = F.percentile_approx("_v", F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d))),
                                   accuracy)
     stats = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), bracket.alias("_br"))
-    rows = long.join(stats, on=group)
     lo, hi = F.col("_br")[0], F.col("_br")[1]
-    below = rows.groupBy(*group).agg(
-        F.first("_n").alias("_n"), F.count(F.when(F.col("_v") < lo, 1)).alias("_below"))
-    inside = rows.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).select(*group, "_v")
-    ranked = inside.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*group).orderBy("_v"))).join(below, on=group)
-    rank = F.col("_r") + F.col("_below")
-    first_mid = F.floor((F.col("_n") + 1) / 2)
-    second_mid = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.where((rank == first_mid) | (rank == second_mid))
-    per_measure = middle.groupBy(*group).agg(F.avg("_v").alias("_median"))
+    counts = (long.join(stats, on=group).where(F.col("_v") <= hi)
+              .groupBy(*group, "_n", F.when(F.col("_v") >= lo, F.col("_v")).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    last = F.sum("_rows").over(Window.partitionBy(*group).orderBy(F.col("_v").asc_nulls_first()))
+    ranked = counts.withColumn("_last", last)
+
+    def value_at(rank: Column) -> Column:
+        held = (F.col("_last") >= rank) & (F.col("_last") - F.col("_rows") < rank)
+        return F.max(F.when(held, F.col("_v")))
+
+    per_measure = ranked.groupBy(*group).agg(
+        ((value_at(F.floor((F.col("_n") + 1) / 2)) + value_at(F.floor(F.col("_n") / 2) + 1)) / 2)
+        .alias("_median"))
     return per_measure.groupBy(*keys).pivot("_m", names).agg(F.first("_median"))
 
 
-# Largest group for which an exact median may buffer the group's values in
-# one task (Spark's ``median`` keeps a map of the group's distinct values).
-BUFFERED_MEDIAN_LIMIT = 1_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group (one small aggregation job)."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
-
-
 def cohort_stats(df: DataFrame, keys: Sequence[str],
                  spec: Mapping[str, tuple[str | Column, str]],
-                 accuracy: int = 10000,
-                 buffered_limit: int = BUFFERED_MEDIAN_LIMIT) -> DataFrame:
+                 accuracy: int = 10000) -> DataFrame:
     """Statistics per group: ``{output_name: (value column, stat)}``.
 
     ``stat`` is ``mean``, ``median`` (exact, mean of the middle two),
-    ``buffered_median`` (Spark's ``median``), ``approx_median``
-    (``percentile_approx`` with the given accuracy), ``std`` (sample),
-    ``sum`` or ``count``.  Groups with a NULL key are dropped.
-
-    For ``median`` the largest group is measured first: when no group has
-    more than ``buffered_limit`` rows, Spark's ``median`` runs inside the
-    same aggregation (its per-group buffer is bounded by that size);
-    otherwise :func:`exact_medians` computes it without holding any group
-    whole.
+    ``approx_median`` (``percentile_approx`` with the given accuracy),
+    ``std`` (sample), ``sum`` or ``count``.  Groups with a NULL key are
+    dropped.  A ``median`` needs several passes, so keys and values are saved first.
     """
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    rows = df.where(not_null)
-    buffered = (any(stat == "median" for _, stat in spec.values())
-                and largest_group(rows, keys) <= buffered_limit)
-    exprs = []
-    medians = {}
-    for name, (value, stat) in spec.items():
-        c = F.col(value) if isinstance(value, str) else value
-        if stat == "median" and not buffered:
-            medians[name] = c
-        else:
-            kind = "buffered_median" if stat == "median" else stat
-            exprs.append(_stat(kind, c, accuracy).alias(name))
+    values = {name: F.col(value) if isinstance(value, str) else value
+              for name, (value, _) in spec.items()}
+    distinct = {str(c): c for c in values.values()}
+    places = {text: f"_value{i}" for i, text in enumerate(distinct)}
+    rows = df.where(not_null).select(*keys, *[c.alias(places[t]) for t, c in distinct.items()])
+    medians = {n: places[str(values[n])] for n, (_, stat) in spec.items() if stat == "median"}
+    if medians:
+        rows = staged(rows, "cohort_values")
+    exprs = [_stat(stat, F.col(places[str(values[n])]), accuracy).alias(n)
+             for n, (_, stat) in spec.items() if stat != "median"]
     out = rows.groupBy(*keys).agg(*exprs) if exprs else rows.select(*keys).distinct()
     if medians:
         out = out.join(exact_medians(rows, keys, medians, accuracy), on=list(keys), how="left")
@@ -124,8 +106,7 @@ def cohort_stats(df: DataFrame, keys: Sequence[str],
 
 def attach_cohort_stats(df: DataFrame, keys: Sequence[str],
                         spec: Mapping[str, tuple[str | Column, str]],
-                        accuracy: int = 10000,
-                        buffered_limit: int = BUFFERED_MEDIAN_LIMIT) -> DataFrame:
+                        accuracy: int = 10000) -> DataFrame:
     """``df`` with its group's statistics added as columns (left join)."""
-    stats = cohort_stats(df, keys, spec, accuracy, buffered_limit)
+    stats = cohort_stats(df, keys, spec, accuracy)
     return df.join(stats, on=list(keys), how="left")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import expressions as X
-from ledgerline.operators.cohorts import attach_cohort_stats
+from ledgerline.operators.cohorts import cohort_stats
 from ledgerline.operators.encoders import label_encode
 from ledgerline.operators.shape import stack_by_name
 from ledgerline.sources.schemas import DOCUMENT_FLAGS
@@ -168,8 +168,10 @@ def with_cohort_stats(df: DataFrame, approximate: bool = False) -> DataFrame:
     income type, education) medians and standard deviations."""
     median = "approx_median" if approximate else "median"
     spec = (("MEDIAN", median), ("STD", "std"))
-    out = attach_cohort_stats(df, EDUCATION_OCCUPATION_AGE, cohort_spec("GROUP1_", spec))
-    return attach_cohort_stats(out, TERM_INCOME_EDUCATION, cohort_spec("GROUP2_", spec))
+    first = cohort_stats(df, EDUCATION_OCCUPATION_AGE, cohort_spec("GROUP1_", spec))
+    second = cohort_stats(df, TERM_INCOME_EDUCATION, cohort_spec("GROUP2_", spec))
+    return (df.join(first, on=EDUCATION_OCCUPATION_AGE, how="left")
+            .join(second, on=TERM_INCOME_EDUCATION, how="left"))
 
 
 def encoding_order():

@@ -29,14 +29,8 @@ def test_exact_medians_match_brute_force(spark, accuracy):
                 assert got.loc[key, out] == pytest.approx(row[col], abs=1e-12), (key, col)
 
 
-def test_both_median_strategies_agree(spark):
+def test_value_shared_by_half_of_a_group(spark):
     from ledgerline.operators.cohorts import cohort_stats
-    rng = np.random.default_rng(3)
-    pdf = pd.DataFrame({"g": rng.integers(0, 5, 3000), "x": np.round(rng.normal(size=3000), 2)})
-    df = spark.createDataFrame(pdf)
-    spec = {"m": ("x", "median"), "s": ("x", "std")}
-    small = cohort_stats(df, ["g"], spec).toPandas().set_index("g").sort_index()
-    large = cohort_stats(df, ["g"], spec, buffered_limit=10).toPandas().set_index("g").sort_index()
-    want = pdf.groupby("g")["x"].median().sort_index()
-    assert np.allclose(small["m"], want) and np.allclose(large["m"], want)
-    assert np.allclose(small["s"], large["s"])
+    pdf = pd.DataFrame({"g": 1, "x": [5.0] * 3000 + list(range(10, 3010))})
+    got = cohort_stats(spark.createDataFrame(pdf), ["g"], {"m": ("x", "median"), "s": ("x", "std")}).first()
+    assert got["m"] == pdf["x"].median() and got["s"] == pytest.approx(pdf["x"].std())
