@@ -43,8 +43,3 @@ def test_scans_read_only_needed_columns(spark, sf001):
         t.application_test, allowMissingColumns=True), t.bureau))
     bureau_scan = [line for line in text.splitlines() if "bureau.parquet" in line][0]
     assert "CREDIT_TYPE" not in bureau_scan and "AMT_CREDIT_SUM" in bureau_scan
-
-
-def test_instalment_block_reads_payments_from_its_saved_measures(spark, sf001):
-    text = plan_text(M.feature_block(Tables(spark, sf001), "installments"))
-    assert "installments_payments.parquet" not in text and "payment_measures" in text

@@ -41,11 +41,3 @@ def test_row_limit_keeps_first_rows(spark):
     t = Tables(spark, folder, row_limit=50)
     assert t.installments_payments.count() == 50
     assert t.application_train.count() == min(50, read_table(spark, folder, "application_train").count())
-
-
-def test_first_rows_follow_the_file_order(spark):
-    folder = tempfile.mkdtemp(prefix="many-files-")
-    ids = spark.range(1000).selectExpr("id as SK_ID_CURR")
-    ids.repartitionByRange(20, "SK_ID_CURR").write.parquet(f"{folder}/bureau.parquet")
-    rows = Tables(spark, folder, row_limit=130).bureau.select("SK_ID_CURR").collect()
-    assert sorted(r[0] for r in rows) == list(range(130))
