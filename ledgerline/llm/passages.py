@@ -1,4 +1,4 @@
-"""Removal of repeated passages at byte level by suffix ranking.
+"""Removal of repeated passages at byte level with a run-length index.
 
 A byte goes if it lies in a string of LENGTH bytes that also starts in a
 document with a smaller id.  Work is confined to places that can repeat:
@@ -7,9 +7,12 @@ document with a smaller id.  Work is confined to places that can repeat:
   with the smallest hash.  Equal windows have equal anchors, so only anchors
   seen in several documents matter.  Neighbouring windows mostly share an
   anchor and travel together as one segment.
-* Segments with one anchor meet in one task, each distinct one once with
-  the smallest id that has it.  There all suffixes are ranked together, which
-  gives the smallest id for each window.
+* Segments with one anchor meet, each distinct one once with the smallest id
+  that has it.  They are indexed by a run-compressed Burrows-Wheeler transform
+  with sampled run ends, and all segments stream through that index: their
+  matching statistics tell which windows it holds and with which smallest id.
+* An anchor with many different surroundings is cut into slices, and a task
+  indexes one slice and streams another.
 """
 
 from __future__ import annotations
@@ -25,12 +28,14 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from ledgerline.llm.tables import save, text_tag
 
 LENGTH = 50
-ANCHOR = 26
+ANCHOR = 16
 NO_ID = 2**63 - 1
 # Odd factor of the rolling hash, which works modulo 2 ** 64.
 STEP = 0x9E3779B97F4A7C15
-# Bytes ranked at a time; a group of segments with one anchor is never split.
+# Segments with different anchors share an index until it has this many bytes.
 INDEX_BYTES = 2_000_000
+# Different segments of one anchor in one index.
+SLICE = 20_000
 
 
 def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,75 +55,202 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     return first, np.append(first[1:], len(smallest)) + length - 1, hashes[smallest[first]].view(np.int64)
 
 
-def smallest_ids(strings: list[bytes], ids: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of every string, in order, the smallest id of a string that holds it.
+class RunLengthIndex:
+    """Run-compressed Burrows-Wheeler transform of many short strings, each with an id.
 
-    Also returns where each string's windows start.  All suffixes are ranked
-    by their first 8 bytes, then by twice as many until ``length`` (16 or
-    more) is reached; windows with one rank are equal.
+    Rows are the suffixes of all strings in order; row ``i`` carries the byte
+    before its suffix.  Only runs of equal bytes are kept, with the text
+    positions at both ends of each, and the smallest id of each stretch of
+    rows that agree in their first ``length`` bytes.
     """
-    sizes = np.array([len(s) for s in strings])
-    data = np.frombuffer(b"".join(strings) + bytes(8), np.uint8)
-    rank, depth = np.unique(np.lib.stride_tricks.sliding_window_view(data, 8)[:-1].copy().view(np.uint64).ravel(), return_inverse=True)[1], 8
-    while depth < length:
-        step = min(depth, length - depth)
-        later = np.concatenate((rank[step:], np.zeros(step, np.int64)))
-        rank, depth = np.unique(rank * len(rank) + later, return_inverse=True)[1], depth + step
-    inside = np.arange(len(rank)) - np.repeat(np.cumsum(sizes) - sizes, sizes) <= np.repeat(sizes, sizes) - length
-    rank, owner = rank[inside], np.repeat(ids, sizes)[inside]
-    least = np.full(rank.max(initial=0) + 1, NO_ID)
-    np.minimum.at(least, rank, owner)
-    return least[rank], np.concatenate(([0], np.cumsum(sizes - length + 1)))
 
+    def __init__(self, strings: list[bytes], ids: np.ndarray, length: int = LENGTH):
+        self.length = length
+        sizes = np.array([len(s) + 1 for s in strings])
+        # Bytes count from 1; 0 ends a string.
+        text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + 1
+        text[np.cumsum(sizes) - 1] = 0
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+        self.text = np.concatenate((text, np.zeros(length, np.int64)))
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` (binary) for every row of ``docs``.
+        def later(values: np.ndarray, step: int) -> np.ndarray:
+            """The value ``step`` places on, 0 beyond the end of a string."""
+            return np.where(left > step, np.concatenate((values[step:], np.zeros(min(step, len(values)), np.int64))), 0)
 
-    Strings are judged on the input, not on what is left of it, and never
-    reach across documents.  A null text is empty.  Rows without an id come
-    after all others; rows with equal ids do not affect each other.
+        rank, depth = text, 1
+        while depth < min(sizes.max(), 4):
+            rank, depth = rank * 257**depth + later(rank, depth), 2 * depth
+        rank = np.unique(rank, return_inverse=True)[1] + 1
+        while depth < max(sizes.max(), length):
+            if depth < length <= 2 * depth:
+                opening = rank, later(rank, length - depth)
+            rank = np.unique(rank * (len(rank) + 1) + later(rank, depth), return_inverse=True)[1] + 1
+            depth *= 2
+        order = np.argsort(rank, kind="stable")
+        self.openings = np.append(0, 1 + np.flatnonzero(np.any([o[order[1:]] != o[order[:-1]] for o in opening], axis=0)))
+        self.least = np.minimum.reduceat(np.repeat(ids, sizes)[order], self.openings)
+
+        before = text[order - 1]
+        self.starts = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
+        ends = np.append(self.starts[1:], len(before)) - 1
+        self.bytes = before[self.starts]
+        self.first, self.last = order[self.starts], order[ends]
+        self.by_byte = np.argsort(self.bytes, kind="stable")
+        self.keys = self.bytes[self.by_byte] * len(self.starts) + self.by_byte
+        # Where the rows of a run go when its byte is put in front of their suffixes.
+        self.sizes = ends - self.starts + 1
+        self.target = np.empty(len(self.starts), np.int64)
+        self.target[self.by_byte] = np.cumsum(self.sizes[self.by_byte]) - self.sizes[self.by_byte]
+
+    def agreement(self, at: np.ndarray, query: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """How many bytes, up to ``length``, the text at ``at`` has in common with the query at ``place``."""
+        span = np.arange(self.length)
+        differs = (self.text[at[:, None] + span] != query[place[:, None] + span]) | (query[place[:, None] + span] == 0)
+        return np.where(differs.any(axis=1), differs.argmax(axis=1), self.length)
+
+    def smallest_ids(self, queries: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For every window of every query, in order, the smallest id of a string that holds it, or NO_ID.
+
+        Also returns where each query's windows start.  All queries are read
+        together, from their last byte to their first.  A row stands for the
+        longest match of what was read.  If the next byte does not precede
+        it, the nearest run of that byte above or below has the longest
+        match that it does precede.
+        """
+        sizes = np.array([len(q) for q in queries])
+        windows = np.maximum(sizes - self.length + 1, 0)
+        offsets = np.concatenate(([0], np.cumsum(windows)))
+        found = np.full(offsets[-1], NO_ID)
+        data = np.frombuffer(b"\0".join(queries) + b"\0", np.uint8).astype(np.int64) + 1
+        ends = np.cumsum(sizes + 1) - 1
+        data[ends] = 0
+        data = np.concatenate((data, np.zeros(self.length, np.int64)))
+        row, matched = np.zeros(len(queries), np.int64), np.zeros(len(queries), np.int64)
+        runs = len(self.starts)
+        for step in range(1, sizes.max(initial=0) + 1):
+            live = np.flatnonzero(sizes >= step)
+            place = ends[live] - step
+            byte, now, long = data[place], row[live], matched[live]
+            run = np.searchsorted(self.starts, now, "right") - 1
+            target = self.target[run] + now - self.starts[run]
+            jump = np.flatnonzero(self.bytes[run] != byte)
+            if len(jump):
+                below = np.searchsorted(self.keys, byte[jump] * runs + run[jump])
+                best = np.full(len(jump), -1)
+                for nth, samples, last in ((below - 1, self.last, True), (below, self.first, False)):
+                    near = self.by_byte[np.clip(nth, 0, runs - 1)]
+                    right = (nth >= 0) & (nth < runs) & (self.bytes[near] == byte[jump])
+                    shared = np.where(right, self.agreement(samples[near], data, place[jump] + 1), -1)
+                    goal = self.target[near] + last * (self.sizes[near] - 1)
+                    target[jump] = np.where(shared > best, goal, target[jump])
+                    best = np.maximum(best, shared)
+                # A byte the index lacks leaves no match at all.
+                target[jump[best < 0]] = 0
+                long[jump] = np.minimum(long[jump], best)
+            row[live], matched[live] = target, long + 1
+            whole = np.flatnonzero(matched[live] >= self.length)
+            at = offsets[live[whole]] + sizes[live[whole]] - step
+            found[at] = self.least[np.searchsorted(self.openings, target[whole], "right") - 1]
+        return found, offsets
+
+
+def shared_segments(rows: DataFrame, length: int) -> DataFrame:
+    """``id, tag, start, anchor, segment`` of every segment whose anchor may stand in another row too.
+
+    ``rows`` has ``id, tag, data``.  Anchors are sorted over all tasks, by id
+    within each, so one that stands in most documents is spread over many.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("id"), text_tag(text).alias("tag"),
-                       F.coalesce(text, F.lit("")).cast("binary").alias("data"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, tag, data in zip(*[c.to_pylist() for c in batch.columns]):
+            for i, data in zip(batch["id"].to_pylist(), batch["data"].to_pylist()):
+                anchor = np.unique(segments(data, length)[2])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(np.full(len(anchor), i))], names=["anchor", "id"])
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows next to one with the same anchor, and both ends of the task, whose neighbours are elsewhere."""
+        anchor, ids, opened = np.empty(0, np.int64), np.empty(0, np.int64), True
+        for batch in batches:
+            anchor, ids = (np.concatenate((old, new.to_numpy())) for old, new in ((anchor, batch["anchor"]), (ids, batch["id"])))
+            alike = anchor[1:] == anchor[:-1]
+            kept = np.concatenate(([opened], alike))[:-1] | alike
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[:-1][kept]), pa.array(ids[:-1][kept])], names=["anchor", "id"])
+            # The last row waits for its neighbour, and knows whether it had one before.
+            opened = bool(alike[-1]) if len(alike) else opened
+            anchor, ids = anchor[-1:], ids[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids)], names=["anchor", "id"])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, tag, data, wanted in zip(*[c.to_pylist() for c in batch.columns]):
                 start, end, anchor = segments(data, length)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), i)), pa.array(np.full(len(start), tag)), pa.array(start.astype(np.int32)),
-                                                  pa.array(end.astype(np.int32)), pa.array(anchor)], names=["id", "tag", "start", "end", "anchor"])
-
-    places = save(rows.select("id", "tag", "data").mapInArrow(anchors, "id long, tag long, start int, end int, anchor long"), "anchors")
-    shared = places.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    wanted = (places.join(shared, "anchor").groupBy("id", "tag")
-              .agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places")))
-    found = save(rows.select("id", "tag", "data").dropDuplicates(["id", "tag"]).join(wanted, ["id", "tag"])
-                 .select("id", "tag", "data", F.explode("places").alias("p"))
-                 .select("id", "tag", "p.start", "p.anchor", F.expr("substring(data, p.start + 1, p.end - p.start)").alias("segment")), "segments")
-    distinct = save(found.groupBy("anchor", "segment").agg(F.min("id").alias("first")), "distinct-segments")
+                at = np.flatnonzero(np.isin(anchor, np.array(wanted, np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), i)), pa.array(np.full(len(at), tag)), pa.array(start[at].astype(np.int32)), pa.array(anchor[at]),
+                     pa.array([data[start[k]:end[k]] for k in at], pa.binary())], names=["id", "tag", "start", "anchor", "segment"])
+
+    wanted = (rows.select("id", "data").mapInArrow(anchors, "anchor long, id long")
+              .repartitionByRange("anchor", "id").sortWithinPartitions("anchor", "id").mapInArrow(repeated, "anchor long, id long")
+              .groupBy("id").agg(F.collect_set("anchor").alias("wanted")))
+    return (rows.join(wanted, "id").select("id", "tag", "data", "wanted")
+            .mapInArrow(pick, "id long, tag long, start int, anchor long, segment binary"))
+
+
+def first_holders(distinct: DataFrame, length: int) -> DataFrame:
+    """``anchor, hash, firsts``: the smallest id for each window of each segment in ``anchor, segment, first``.
+
+    A segment is named by its 64-bit hash within its anchor.  One whose
+    anchor needs several slices has a row for each.
+    """
+    slices = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / SLICE).alias("slices")).where("slices > 1")
+    own = F.pmod(F.xxhash64("segment"), F.coalesce("slices", F.lit(1)))
+    # A task indexes slice i and streams slice j.
+    meetings = F.expr("""array_union(transform(sequence(0L, coalesce(slices, 1L) - 1), k -> struct(own as i, k as j)),
+        transform(sequence(0L, coalesce(slices, 1L) - 1), k -> struct(k as i, own as j)))""")
+    rows = (distinct.join(slices, "anchor", "left").withColumn("own", own)
+            .select("anchor", "segment", "first", "own", F.inline(meetings)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solve(group: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
-            strings = [g[1] for g in group]
-            least, starts = smallest_ids(strings, np.array([g[2] for g in group], np.int64), length)
+        def solve(group: list[tuple]) -> pa.RecordBatch:
+            held, asked = [g for g in group if g[3] == g[4]], [g for g in group if g[3] == g[5]]
+            if not held or not asked:
+                return pa.RecordBatch.from_arrays([pa.array([], t) for t in (pa.int64(), pa.binary(), pa.list_(pa.int64()))], names=names)
+            index = RunLengthIndex([g[1] for g in held], np.array([g[2] for g in held], np.int64), length)
+            least, starts = index.smallest_ids([g[1] for g in asked])
             return pa.RecordBatch.from_arrays(
-                [pa.array([g[0] for g in group]), pa.array(strings, pa.binary()), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(least))],
-                names=["anchor", "segment", "firsts"])
+                [pa.array([g[0] for g in asked]), pa.array([g[1] for g in asked], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(least))], names=names)
 
-        group, held = [], 0
+        names = ["anchor", "segment", "firsts"]
+        group, size = [], 0
         for batch in batches:
             for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if held >= INDEX_BYTES and row[0] != group[-1][0]:
+                if size >= INDEX_BYTES and (row[0], *row[4:]) != (group[-1][0], *group[-1][4:]):
                     yield solve(group)
-                    group, held = [], 0
+                    group, size = [], 0
                 group.append(row)
-                held += len(row[1])
+                size += len(row[1])
         if group:
             yield solve(group)
 
-    firsts = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(search, "anchor long, segment binary, firsts array<long>"))
-    marks = (found.join(firsts, ["anchor", "segment"])
+    return (rows.repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j")
+            .mapInArrow(search, "anchor long, segment binary, firsts array<long>")
+            .select("anchor", F.xxhash64("segment").alias("hash"), "firsts"))
+
+
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` (binary) for every row of ``docs``.
+
+    Strings are judged on the input, not on what is left of it, and never
+    reach across documents.  A null text is empty.  Rows without an id come
+    after all others; rows with equal ids do not affect each other.
+    """
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("id"), text_tag(text).alias("tag"),
+                       F.coalesce(text, F.lit("")).cast("binary").alias("data"))
+    found = save(shared_segments(rows, length), "segments")
+    distinct = save(found.groupBy("anchor", "segment").agg(F.min("id").alias("first")), "distinct-segments")
+    marks = (found.select("id", "tag", "start", "anchor", F.xxhash64("segment").alias("hash"))
+             .join(first_holders(distinct, length), ["anchor", "hash"])
              .select("id", "tag", F.expr("transform(filter(transform(firsts, (f, i) -> if(f < id, start + i, -1)), x -> x >= 0), x -> int(x))").alias("starts"))
              .where("size(starts) > 0").groupBy("id", "tag").agg(F.flatten(F.collect_list("starts")).alias("starts")))
     schema = StructType([StructField("doc_id", docs.schema[doc_id].dataType), *[StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")],

@@ -68,6 +68,36 @@ def test_passages_match_brute_force(docs, empty, rows):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_run_length_index_matches_brute_force():
+    rng, size = random.Random(1), 16
+    for letters in (b"ab", b"abcd\0\xff"):
+        base = bytes(rng.choice(letters) for _ in range(300))
+
+        def piece() -> bytes:
+            at = rng.randint(0, 200)
+            out = bytearray(base[at:at + rng.randint(0, 90)])
+            if out and rng.random() < 0.5:
+                out[rng.randrange(len(out))] = rng.choice(letters + b"z")
+            return bytes(out)
+
+        for _ in range(40):
+            held, asked = ([piece() for _ in range(rng.randint(1, 30))] for _ in range(2))
+            ids = [rng.randint(0, 50) for _ in held]
+            first: dict[bytes, int] = {}
+            for text, i in zip(held, ids):
+                for k in range(len(text) - size + 1):
+                    first[text[k:k + size]] = min(i, first.get(text[k:k + size], i))
+            found, _ = passages.RunLengthIndex(held, np.array(ids), size).smallest_ids(asked)
+            assert found.tolist() == [first.get(q[k:k + size], passages.NO_ID) for q in asked for k in range(len(q) - size + 1)]
+
+
+def test_passages_do_not_depend_on_slices(docs, monkeypatch):
+    columns = ["doc_id", "n_bytes", "n_removed", "n_spans"]
+    whole = passages.remove_repeated_passages(docs).select(columns).collect()
+    monkeypatch.setattr(passages, "SLICE", 1)
+    same(passages.remove_repeated_passages(docs).select(columns).collect(), whole)
+
+
 def test_sentence_runs_match_brute_force(docs, empty, rows):
     seen: dict[tuple, tuple] = {}
     split = {(i, t): re.split(r"(?:(?<=[.!?]\s)|(?<=\n))(?=\S)", t) if (t or "").strip(" ") else [] for i, t, *_ in rows}
