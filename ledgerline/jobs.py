@@ -549,9 +549,9 @@ def learning_curve_by_round(spark, folder):
 
 def fold_mean_auc_objective(spark, folder):
     """Mean and spread of validation AUC over folds per round for the project's setting."""
-    from ledgerline.modeling.workflow import PROJECT_SETTING, fold_mean_curve, train
-    run = train(spark, folder, PROJECT_SETTING)
-    return _out("fold_mean_auc_objective", fold_mean_curve(run.curve, PROJECT_SETTING.patience))
+    from ledgerline.modeling.workflow import PROJECT_SETTING, fold_mean_curve, validation_curve
+    curve = validation_curve(spark, folder, PROJECT_SETTING)
+    return _out("fold_mean_auc_objective", fold_mean_curve(curve, PROJECT_SETTING.patience))
 
 
 def hyperparameter_trial_log(spark, folder, trials: int = 50):

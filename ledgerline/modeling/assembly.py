@@ -4,7 +4,7 @@ Spark's tree learners reject NULL, NaN and infinity, so every predictor is
 cast to double with those replaced by one out-of-range constant, which
 trees can split off like a category.  Label-encoded categorical columns
 (codes from -1) are shifted to start at 0 and carry nominal metadata, so the
-learner splits on category sets, when their cardinality fits ``max_bins``.
+learner splits on category sets.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _filled(c: str):
     return F.when(bad, F.lit(MISSING_VALUE)).otherwise(x)
 
 
-def assemble(matrix: DataFrame, categorical: Sequence[str] = (), max_bins: int = 64,
+def assemble(matrix: DataFrame, categorical: Sequence[str] = (),
              features_col: str = "features") -> tuple[DataFrame, list[str]]:
     """``SK_ID_CURR, TARGET, is_labelled, features`` and the predictor names.
 
@@ -48,7 +48,7 @@ def assemble(matrix: DataFrame, categorical: Sequence[str] = (), max_bins: int =
         sizes = {c: int(row[c]) + 2 for c in cats if row[c] is not None}
     cols = []
     for c in predictors:
-        if c in sizes and sizes[c] <= max_bins:
+        if c in sizes:
             code = F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(-1.0)) + 1.0
             meta = {"ml_attr": {"type": "nominal", "num_vals": sizes[c], "name": c}}
             cols.append(code.alias(c, metadata=meta))

@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ledgerline.operators.auc import auc_by_group
 
@@ -39,7 +40,7 @@ class BoostingParams:
     min_info_gain: float = 0.0      # minInfoGain
     subsampling_rate: float = 1.0   # subsamplingRate (rows per tree)
     feature_subset: str = "0.508716"  # featureSubsetStrategy (share of columns)
-    max_bins: int = 64              # maxBins
+    max_bins: int = 64              # maxBins, raised to the largest number of categories
     balance_classes: bool = False   # weight positives by negatives/positives
     seed: int = 737851
     patience: int = 100             # rounds without validation gain before stopping
@@ -48,6 +49,12 @@ class BoostingParams:
         return asdict(self)
 
 
+def most_categories(features: StructField) -> int:
+    """Largest number of values among the categorical entries of a feature vector."""
+    nominal = features.metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    return max((a.get("num_vals") or len(a.get("vals", [])) for a in nominal), default=0)
+
+
 def make_classifier(p: BoostingParams, weight_col: str | None = None) -> GBTClassifier:
     clf = GBTClassifier(
         featuresCol="features", labelCol=LABEL, maxIter=p.max_rounds, stepSize=p.step_size,
@@ -69,6 +76,7 @@ def with_class_weights(train: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, p: BoostingParams) -> GBTClassificationModel:
+    p = replace(p, max_bins=max(p.max_bins, most_categories(train.schema["features"])))
     if p.balance_classes:
         return make_classifier(p, "_w").fit(with_class_weights(train))
     return make_classifier(p).fit(train)

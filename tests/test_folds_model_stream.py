@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from ledgerline import jobs
-from ledgerline.modeling.boosting import BoostingParams, cross_validate
+from ledgerline.modeling import workflow
+from ledgerline.modeling.assembly import assemble
+from ledgerline.modeling.boosting import BoostingParams, cross_validate, fit, most_categories
 from ledgerline.modeling.folds import assign_folds
 from ledgerline.operators.auc import auc
 
@@ -89,6 +91,30 @@ def test_cross_validation_properties(spark, planted):
         assert best <= last <= best + params.patience
 
 
+def test_validation_curve_equals_that_of_full_training(spark, planted, monkeypatch):
+    folds = assign_folds(planted.where("is_labelled"), "SK_ID_CURR")
+    params = BoostingParams(max_rounds=3, max_depth=2, min_instances_per_node=5, feature_subset="all", max_bins=16)
+    predictors = ["signal", "noise"]
+    monkeypatch.setattr(workflow, "prepare", lambda *_: workflow.PreparedData(planted, predictors, folds, "planted"))
+    short = workflow.validation_curve(spark, "planted", params)
+    full = cross_validate(spark, planted, folds, predictors, params, tempfile.mkdtemp(prefix="models-")).curve
+    columns = ["fold", "round", "valid_auc"]
+    assert sorted(short.select(columns).collect()) == sorted(full.select(columns).collect())
+    assert workflow.fold_mean_curve(short).count() >= 1
+
+
+def test_column_with_more_categories_than_bins_stays_categorical(spark):
+    # Made-up codes: the label depends on the category alone, in no numeric order.
+    rows = spark.range(0, 800).select(
+        F.col("id").alias("SK_ID_CURR"), (F.col("id") % 80).cast("int").alias("town"),
+        (F.pmod(F.xxhash64(F.col("id") % 80), F.lit(2))).alias("TARGET"))
+    learner, _ = assemble(rows, ["town"])
+    assert most_categories(learner.schema["features"]) == 81
+    params = BoostingParams(max_rounds=1, max_depth=1, min_instances_per_node=1, feature_subset="all", max_bins=16)
+    scored = fit(learner, params).transform(learner)
+    assert scored.where(F.col("prediction") != F.col("TARGET")).count() == 0
+
+
 def _split_copy(source: str, table: str, target: str, parts: int) -> list[str]:
     """Copy a table as ``parts`` parquet files in a folder ``<table>.parquet``."""
     tbl = pq.read_table(f"{source}/{table}.parquet")
