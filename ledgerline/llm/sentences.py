@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import numbered, save, text_tag
 
 RUN = 2
-# Shorter runs ("Yes. Of course.") repeat by chance and never count.
-MIN_CHARS = 50
 # A sentence starts after a line break, or after a full stop, question or
 # exclamation mark and a blank.  Splitting there loses no character.
 SENTENCE_START = r"(?<=[.!?]\s|\n)(?=\S)"
@@ -26,9 +24,8 @@ def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
     split = docs.where("text is not null and trim(text) != ''").select(
         "doc_id", "tag", F.explode(F.array(F.split("text", SENTENCE_START))).alias("s"))
     hashed = F.expr(f"""transform(sequence(1, greatest(size(s) - {run - 1}, 1)), i ->
-        if(length(array_join(slice(s, i, {run}), '')) < {MIN_CHARS}, null,
-           xxhash64(transform(slice(s, i, {run}), x -> rtrim(' \\n\\r\\t', x)))))""")
-    runs = save(split.select("doc_id", "tag", F.posexplode(hashed).alias("at", "run")).where("run is not null"), "sentence-runs")
+        xxhash64(transform(slice(s, i, {run}), x -> rtrim(' \\n\\r\\t', x))))""")
+    runs = save(split.select("doc_id", "tag", F.posexplode(hashed).alias("at", "run")), "sentence-runs")
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "tag", "at")
     first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first"))
     return (runs.join(first, "run").where(place != F.col("first"))
@@ -39,10 +36,9 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """``docs`` without repeated runs, with ``n_sentences``, ``n_removed`` and ``n_spans`` added.
 
     ``n_spans`` counts stretches of removed sentences.  A text of fewer
-    sentences than a run is one run, and runs shorter than MIN_CHARS are
-    ignored.  Null and blank texts stay as they are
-    and have no sentences.  Rows with equal id and text count as one
-    document and are treated alike.
+    sentences than a run is one run.  Runs of short sentences count like all
+    others.  Null and blank texts stay as they are and have no sentences.
+    Rows with equal id and text count as one document and are treated alike.
     """
     own, names = numbered(docs)
     keyed = own.select("*", F.col(names[doc_id]).alias("doc_id"), F.col(names[text]).alias("text"), text_tag(names[text]).alias("tag"))

@@ -104,8 +104,7 @@ def test_sentence_runs_match_brute_force(docs, empty, rows):
 
     def runs(s):
         for k in range(max(len(s) - 1, 1) if s else 0):
-            if len("".join(s[k:k + 2])) >= sentences.MIN_CHARS:
-                yield k, tuple(x.rstrip(" \n\r\t") for x in s[k:k + 2])
+            yield k, tuple(x.rstrip(" \n\r\t") for x in s[k:k + 2])
 
     for (i, t), s in split.items():
         for k, run in runs(s):
@@ -121,6 +120,13 @@ def test_sentence_runs_match_brute_force(docs, empty, rows):
     assert sentences.remove_repeated_runs(empty).count() == 0
 
 
+def test_repeated_passages_of_short_sentences_are_removed(spark):
+    passage = "It rained. We left. No one spoke. The road was long. "
+    table = spark.createDataFrame([(1, passage + "Then came the sun."), (2, "A new day. " + passage + "All was well.")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.n_spans, r.text) for r in sentences.remove_repeated_runs(table).collect()}
+    assert found == {1: (0, 0, passage + "Then came the sun."), 2: (4, 1, "A new day. All was well.")}
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, empty, rows):
     tokens = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x80" else c for c in t or ""))
     items = [(1, rows[0][1]), (2, " ".join(tokens(rows[-4][1])[500:540]).upper()), (3, "strasse"), (4, None), (None, rows[8][1]), (5, "ünicode"), (1, rows[9][1])]
