@@ -4,9 +4,15 @@ One bigram model is counted on toxic documents, one on ordinary ones.  The
 evidence in a passage is the difference of its two log-likelihoods divided by
 its number of words, and a document is as toxic as its most toxic passage: a
 few insults count as much in a long text as in a short one.  A word pair that a class has seldom or never shown
-backs off to how many different words the class has shown before the second
-word, and that in turn to the same count over both classes together, so
-that rare expressions weigh alike on both sides.
+backs off to the pair's count over both classes together, then to how many
+different words the class has shown before the second word, and that in turn
+to the same count over both classes.  What a word or pair adds to the evidence
+also grows with how often it was seen, so that a chance meeting of rare words
+does not outweigh an insult.
+
+Every word and pair keeps its counts, in a table that grows with the labelled
+text.  Documents are scored in blocks, and each block is joined with the
+counts of the words and pairs that occur in it.
 """
 
 from __future__ import annotations
@@ -14,67 +20,148 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+from ledgerline.llm.tables import numbered, save
 
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
-# A word or pair must occur in this share of the labelled documents, and in
-# MIN_DOCS of them, to have counts of its own.  The share bounds the model:
-# it cannot have more words than a document has on average, over the share.
-MIN_SHARE = 0.005
-MIN_DOCS = 4
+# A word or pair seen so many times counts half of its gain, and more the oftener it was seen.
+STRENGTH = 5.0
 CALIBRATION_ROWS = 20_000
 # Words in a passage.
 PASSAGE = 3
+# Characters of text that are scored together.
+BLOCK_CHARS = 8_000_000
+# Stands before the first word of a text.
+START = 1
+# Occurrences of a pair, or of a word before another one; different words after a word; different words before it.
+COUNTS = ["n0", "n1", "after0", "after1", "after", "before0", "before1", "before"]
+
+
+class WordCodes(dict):
+    """64-bit code of every word asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = code = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+        return code
+
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of START and the words of the text, and of each word with the one before it."""
+        words = np.array([START, *map(self.__getitem__, WORD.findall((text or "").lower()))], dtype=np.int64)
+        return words, words[:-1] * 0x1E3779B97F4A7C15 ^ words[1:]
 
 
 @dataclass
 class WordModel:
-    """What scoring needs: word numbers, log-likelihood gains, calibration.
+    """What scoring needs: the table of counts (``key`` and COUNTS), its sums, calibration."""
 
-    Number 0 stands for every word without counts of its own.  ``pairs``
-    holds seen pairs as ``first * len(words) + second`` in order, ``gain``
-    the log of toxic over ordinary probability for each; an unseen pair
-    gains ``first_gain[first] + second_gain[second]``.
-    """
-
-    words: dict[str, int]
-    pairs: np.ndarray
-    gain: np.ndarray
-    first_gain: np.ndarray
-    second_gain: np.ndarray
+    counts: DataFrame
+    # Of before0, before1 and before: the sum, and the number of words where it is not 0.
+    sums: np.ndarray
+    words: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
 
-    def evidence(self, text: str | None) -> float:
-        """Mean gain per word in the PASSAGE words where it is highest; 0 for a text without words."""
-        codes = pair_codes(text, self.words)
-        if not len(codes):
-            return 0.0
-        size = len(self.words) + 1
-        gains = self.first_gain[codes // size] + self.second_gain[codes % size]
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
-            gains = np.where(self.pairs[at] == codes, self.gain[at], gains)
-        length = min(PASSAGE, len(gains))
-        run = np.cumsum(np.concatenate(([0.0], gains)))
-        return float((run[length:] - run[:-length]).max() / length)
 
-    def score(self, text: str | None) -> float:
-        """Probability that the text is toxic."""
-        return float(1.0 / (1.0 + np.exp(-np.clip(self.slope * self.evidence(text) + self.offset, -30, 30))))
+def pair_gains(pair: np.ndarray, first: np.ndarray, second: np.ndarray, sums: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Evidence of each second word after the first: log of toxic over ordinary probability, less for rare ones.
 
+    The first three arguments have a row for each of COUNTS.
+    """
+    shared = (second[7] + 1.0) / (sums[2] + words[2] + 1.0)
 
-def pair_codes(text: str | None, words: dict[str, int]) -> np.ndarray:
-    """Each word of the text with the one before it, as one number; the first follows number 0."""
-    found = [words.get(w, 0) for w in WORD.findall((text or "").lower())]
-    numbers = np.array([0, *found], dtype=np.int64)
-    return numbers[:-1] * (len(words) + 1) + numbers[1:]
+    def seen(n: np.ndarray, total: np.ndarray, after: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        total = np.maximum(total, 0)
+        left = np.where(total > 0, DISCOUNT * after / np.maximum(total, 1), 1.0)
+        return np.maximum(n - DISCOUNT, 0.0) / np.maximum(total, 1) + left * rest
+
+    words_alone, logs = [], []
+    for k in (0, 1):
+        left = DISCOUNT * words[k] / sums[k] if sums[k] else 1.0
+        word = np.maximum(second[5 + k] - DISCOUNT, 0.0) / max(sums[k], 1.0) + left * shared
+        words_alone.append(np.log(word))
+        either = seen(pair[0] + pair[1], first[0] + first[1], first[4], word)
+        logs.append(np.log(seen(pair[k], first[k], first[2 + k], either)))
+    word, both, n = words_alone[1] - words_alone[0], logs[1] - logs[0], pair[0] + pair[1]
+    return word * second[7] / (second[7] + STRENGTH) + (both - word) * n / (n + STRENGTH)
+
+
+def without_own(pair: np.ndarray, word: np.ndarray, words: np.ndarray, pairs: np.ndarray, label: int) -> None:
+    """Take a document's own words out of its counts, as if it had not been counted."""
+    _, place, n = np.unique(pairs, return_inverse=True, return_counts=True)
+    own = n[place]
+    pair[label] -= own
+    _, at = np.unique(words, return_inverse=True)
+    first, second = at[:-1], at[1:]
+    word[label] -= np.bincount(first, minlength=at.max() + 1)[at]
+    for row, gone in ((label, pair[label] <= 0), (2, pair[0] + pair[1] <= 0)):
+        # Each pair that only this document has shown counts once, however often it stands there.
+        word[2 + row] -= np.rint(np.bincount(first, gone / own, at.max() + 1))[at]
+        word[5 + row] -= np.rint(np.bincount(second, gone / own, at.max() + 1))[at]
+
+
+def with_evidence(docs: DataFrame, model: WordModel, text: str, label: str | None = None) -> DataFrame:
+    """Add ``evidence``: the mean gain per word in the PASSAGE words where it is highest, 0 for a text without words.
+
+    With ``label``, the documents are those the model was counted on, and
+    each is judged by the counts of all others.
+    """
+    own, names = numbered(docs)
+    blocks = (own.agg(F.sum(F.length(names[text]))).first()[0] or 0) // BLOCK_CHARS + 1
+    hashed = [c for c, kind in own.dtypes if "map<" not in kind]
+    placed = own.withColumn("block", F.pmod(F.xxhash64(*hashed), F.lit(blocks))).repartition(blocks, "block")
+    sums, words = model.sums, model.words
+    schema = StructType([*own.schema.fields, StructField("evidence", DoubleType())])
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, found = WordCodes(), {}
+        for batch in batches:
+            new: dict[int, list[np.ndarray]] = {}
+            for block, value in zip(batch["block"].to_pylist(), batch[names[text]].to_pylist()):
+                new.setdefault(block, []).extend(codes.read(value))
+            for block, keys in new.items():
+                found[block] = np.unique(np.concatenate([found.get(block, np.empty(0, np.int64)), *keys]))
+        for block, keys in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys)], names=["block", "key"])
+
+    def judge(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        keys = counts["key"].to_numpy()
+        order = np.argsort(keys)
+        # The last column is for keys without counts.
+        keys, known = keys[order], np.zeros((len(COUNTS), len(keys) + 1))
+        for i, name in enumerate(COUNTS):
+            known[i, :-1] = counts[name].to_numpy()[order]
+
+        def look_up(codes: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys, codes)
+            return known[:, np.where(np.append(keys, 0)[at] == codes, at, len(keys))]
+
+        codes, evidence = WordCodes(), []
+        labels = rows[names[label]].to_pylist() if label else [None] * len(rows)
+        for value, toxic in zip(rows[names[text]].to_pylist(), labels):
+            single, pairs = codes.read(value)
+            if not len(pairs):
+                evidence.append(0.0)
+                continue
+            word, pair = look_up(single), look_up(pairs)
+            if toxic is not None:
+                without_own(pair, word, single, pairs, toxic)
+            gains = pair_gains(pair, word[:, :-1], word[:, 1:], sums, words)
+            length = min(PASSAGE, len(gains))
+            run = np.cumsum(np.concatenate(([0.0], gains)))
+            evidence.append(float((run[length:] - run[:-length]).max() / length))
+        return rows.drop_columns(["block"]).append_column("evidence", pa.array(evidence, pa.float64()))
+
+    counts = placed.mapInArrow(asked, "block long, key long").join(model.counts, "key")
+    judged = placed.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(judge, schema)
+    return judged.toDF(*docs.columns, "evidence")
 
 
 def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> WordModel:
@@ -87,66 +174,33 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> WordMo
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
     rows = rows.where("text is not null and toxic in (0, 1)")
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch["text"].to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(list({*WORD.findall(value.lower())}), pa.string())], names=["word"])
-
-    n_docs = rows.count()
-    floor = max(MIN_DOCS, MIN_SHARE * n_docs)
-    frequent = (rows.select("text").mapInArrow(distinct_words, "word string").groupBy("word").count()
-                .where(F.col("count") >= floor).orderBy("word"))
-    words = {row["word"]: i + 1 for i, row in enumerate(frequent.collect())}
-    size = len(words) + 1
-
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
         for batch in batches:
             label = np.array(batch["toxic"].to_pylist(), dtype=np.int64)
-            codes = [pair_codes(t, words) * 2 + y for t, y in zip(batch["text"].to_pylist(), label)]
-            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *codes]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys // 2), pa.array(keys % 2), pa.array(n)], names=["pair", "toxic", "n"])
-
-    counts = (rows.mapInArrow(count_pairs, "pair long, toxic long, n long")
-              .groupBy("pair").agg(*[F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1)]))
-    counts = counts.persist()
-    try:
-        ends = counts.groupBy((F.col("pair") % size).alias("word")).agg(
-            F.count_if(F.col("n0") > 0).alias("n0"), F.count_if(F.col("n1") > 0).alias("n1"), F.count("*").alias("both")).collect()
-        starts = counts.groupBy(F.floor(F.col("pair") / size).alias("word")).agg(
-            F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).collect()
-        seen = counts.where(F.col("n0") + F.col("n1") >= floor).orderBy("pair").collect()
-    finally:
-        counts.unpersist()
-
-    before, total, both = np.zeros((2, size)), np.zeros((2, size)), np.zeros(size)
-    for row in ends:
-        before[:, row["word"]], both[row["word"]] = (row["n0"], row["n1"]), row["both"]
-    for row in starts:
-        total[:, row["word"]] = row["n0"], row["n1"]
-    shared = (both + 1.0) / (both + 1.0).sum()
-    pairs = np.array([r["pair"] for r in seen], dtype=np.int64)
-    n = np.array([[r["n0"] for r in seen], [r["n1"] for r in seen]], dtype=float)
-    first, second = pairs // size, pairs % size
-    log_seen, log_left, log_word = [], [], []
-    for k in (0, 1):
-        kept = np.maximum(before[k] - DISCOUNT, 0.0)
-        whole = max(before[k].sum(), 1.0)
-        word = kept / whole + (1.0 - kept.sum() / whole) * shared
-        own = np.maximum(n[k] - DISCOUNT, 0.0) / np.maximum(total[k][first], 1.0)
-        left = 1.0 - np.bincount(first, own, minlength=size)
-        log_seen.append(np.log(own + left[first] * word[second]))
-        log_left.append(np.log(left))
-        log_word.append(np.log(word))
-    model = WordModel(words, pairs, log_seen[1] - log_seen[0], log_left[1] - log_left[0], log_word[1] - log_word[0])
-
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.evidence(t) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch["toxic"]], names=["evidence", "toxic"])
-
-    share = min(1.0, 1.2 * CALIBRATION_ROWS / max(n_docs, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    known = sample.mapInArrow(evidence, "evidence double, toxic int").limit(CALIBRATION_ROWS).collect()
+            read = [codes.read(t) for t in batch["text"].to_pylist()]
+            for k in (0, 1):
+                mine = [r for r, y in zip(read, label) if y == k and len(r[1])]
+                if mine:
+                    keys, at, n = np.unique(np.concatenate([p for _, p in mine]), return_index=True, return_counts=True)
+                    first, second = (np.concatenate([w[part] for w, _ in mine])[at] for part in (slice(None, -1), slice(1, None)))
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, first, second, n * (1 - k), n * k)],
+                                                     names=["key", "first", "second", "n0", "n1"])
+
+    pairs = save(rows.mapInArrow(count_pairs, "key long, first long, second long, n0 long, n1 long")
+                 .groupBy("key", "first", "second").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "word-pairs")
+    different = lambda name: [F.count_if(F.col("n0") > 0).alias(f"{name}0"), F.count_if(F.col("n1") > 0).alias(f"{name}1"), F.count("*").alias(name)]
+    starts = pairs.groupBy(F.col("first").alias("key")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *different("after"))
+    ends = pairs.groupBy(F.col("second").alias("key")).agg(*different("before"))
+    words = save(starts.join(ends, "key", "full").select("key", *[F.coalesce(c, F.lit(0)).cast(LongType()).alias(c) for c in COUNTS]), "words")
+    alone = pairs.select("key", "n0", "n1", *[F.lit(0).cast(LongType()).alias(c) for c in COUNTS[2:]])
+    before = COUNTS[5:]
+    total = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in before], *[F.count_if(F.col(c) > 0) for c in before]).first()
+    model = WordModel(words.unionByName(alone), np.array(total[:3], float), np.array(total[3:], float))
+
+    share = min(1.0, 1.2 * CALIBRATION_ROWS / max(rows.count(), 1))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).limit(CALIBRATION_ROWS)
+    known = with_evidence(save(sample, "calibration"), model, "text", "toxic").select("evidence", "toxic").collect()
     model.slope, model.offset = logistic([r["evidence"] for r in known], [r["toxic"] for r in known])
     return model
 
@@ -174,12 +228,8 @@ def score_toxicity(docs: DataFrame, model: WordModel, text: str = "text") -> Dat
     names are replaced.
     """
     kept = docs.drop("score", "predicted")
-    schema = StructType([*kept.schema.fields, StructField("score", DoubleType())])
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.score(t) for t in batch[text].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())],
-                                             names=[*batch.schema.names, "score"])
-
-    return kept.mapInArrow(predict, schema).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    judged = with_evidence(kept, model, text)
+    columns = judged.columns[:-1]
+    judged = judged.toDF(*columns, "_evidence")
+    score = 1.0 / (1.0 + F.exp(-(F.col("_evidence") * model.slope + model.offset)))
+    return judged.select(*columns, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -266,7 +266,19 @@ def test_toxicity_on_new_texts(spark):
     new = spark.createDataFrame([(0, prose(rng, 300)), (1, prose(rng, 300) + " dumbo " + prose(rng, 300)), (0, None), (0, "")], "want int, text string")
     rows = toxicity.score_toxicity(new, model).collect()
     assert [(r.predicted, 0 <= r.score <= 1) for r in rows] == [(r.want, True) for r in rows], [r.score for r in rows]
-    assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).score("any text") == 0.5
+    untaught = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
+    assert toxicity.score_toxicity(spark.createDataFrame([("any text",)], "text string"), untaught).first().score == 0.5
+
+
+def test_rare_words_keep_their_toxicity_counts(spark):
+    rng = random.Random(7)
+    # The made-up insult stands in 3 of 1,000 texts.
+    table = [(prose(rng, 20) + (" dumbo " if k < 3 else " blah " if k < 100 else " ") + prose(rng, 20), int(k < 100)) for k in range(1000)]
+    model = toxicity.fit(spark.createDataFrame(table, "text string, toxic int"))
+    text = prose(rng, 20)
+    new = spark.createDataFrame([(k, f"{text} {k} {text}") for k in ("dumbo", "unseen")], "word string, text string")
+    score = {r.word: r.score for r in toxicity.score_toxicity(new, model).collect()}
+    assert score["dumbo"] > score["unseen"]
 
 
 def test_secrets_by_pattern_and_format(spark):
