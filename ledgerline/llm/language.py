@@ -25,8 +25,9 @@ BLANK = 1
 
 # A ten-bit code for every character: BLANK for those that are no letter.  Letters
 # of the Latin alphabets have distinct codes; those of larger scripts share some,
-# and characters beyond U+FFFF have one code together, the last.
-LETTER_CODES = np.array([2 + c % 1021 if chr(c).isalpha() else BLANK for c in range(2**16)] + [2], np.uint16)
+# and letters beyond U+FFFF have one code together.  The last entry stands for
+# all characters from U+40000 on, where there are no letters.
+LETTER_CODES = np.array([(2 + c % 1021 if c < 2**16 else 2) if chr(c).isalpha() else BLANK for c in range(2**18)] + [BLANK], np.uint16)
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +38,7 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
     chars = np.full(len(points) + 2, BLANK, np.uint32)
-    chars[1:-1] = LETTER_CODES[np.minimum(points, 2**16)]
+    chars[1:-1] = LETTER_CODES[np.minimum(points, 2**18)]
     blank = chars == BLANK
     if blank.all():
         return np.empty(0, np.uint32), np.empty(0, np.int64)

@@ -259,6 +259,11 @@ def test_language_of_new_texts(spark):
     assert {r.lang_pred for r in language.identify_language(new, {}).collect()} == {"und"}
 
 
+def test_emoji_are_no_letters():
+    assert not len(language.ngrams("\U0001F600\U0001F680 \U0001F44D")[0])
+    assert len(language.ngrams("\U00020000")[0])  # a Chinese character beyond U+FFFF
+
+
 def test_toxicity_on_new_texts(spark):
     rng = random.Random(6)
     table = [(prose(rng, 40) + (" dumbo " if k % 3 == 0 else " ") + prose(rng, 40), int(k % 3 == 0)) for k in range(240)]
