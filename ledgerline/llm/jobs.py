@@ -7,10 +7,12 @@ tables and whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, neighbours, passages, secrets, sentences, sharding, simhash, toxicity
+from ledgerline.llm import decontamination, language, mixing, neighbours, packing, passages, secrets, sentences, sharding, simhash, toxicity
 from ledgerline.llm.tables import held_out, read, save
 
 
@@ -117,3 +119,15 @@ def documents_without_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that every document keeps once passages of earlier documents are cut out."""
     cut = passages.remove_repeated_passages(read(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every document in training sequences of 2048 tokens.
+
+    ``tokenizer`` is the path of a tokenizer file; by default it is the
+    lower-case word tokenizer in the folder TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        specification = f.read()
+    packed = packing.pack_sequences(read(spark, folder, "documents"), specification)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
