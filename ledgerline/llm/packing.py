@@ -11,7 +11,7 @@ tasks in ever fewer tasks, until the last one closes them all.
 
 from __future__ import annotations
 
-import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
@@ -33,6 +33,8 @@ SPARE = 16
 MERGED_TASKS = 16
 # Different words a Python worker remembers.
 REMEMBERED = 1_000_000
+# Characters of text that are split into words at once.
+SPLIT_CHARS = 2_000_000
 
 # Document, first token in it, tokens (four bytes each), tokens of the whole document.
 Piece = tuple[object, int, bytes, int]
@@ -42,30 +44,44 @@ class WordEncoder:
     """Token ids of texts, with every word tokenised once.
 
     Exact for tokenizers that drop white space and lower-case their input:
-    no token then reaches across white space, nor from a letter to a single
-    mark before white space.
+    no token then reaches across white space, nor from a letter to the marks
+    at the end of a word, an apostrophe apart.
     """
 
-    TRAILING_MARK = re.compile(rb"(?<=[a-z])([.,;:!?])(?=\s)")
+    MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
     def __init__(self, specification: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(specification)
         self.known: dict[bytes, bytes] = {}
 
-    def words(self, text: str | None) -> list[bytes]:
-        data = (text or "").encode("utf-8", "replace")
-        # A special token's name keeps its case.
-        return data.split() if b"<|" in data else self.TRAILING_MARK.sub(rb" \1", data.lower()).split()
+    def learn(self, words: set[bytes]) -> None:
+        """Add words to ``known``."""
+        whole, marked = set(), []
+        for word in words:
+            text = word.decode()
+            stem = text.rstrip(self.MARKS)
+            # The name of a special token stays in one piece.
+            if len(stem) < len(text) and stem[-1:].isalpha() and "<|" not in text:
+                marked.append((word, stem, text[len(stem):]))
+                whole.update(marked[-1][1:])
+            else:
+                whole.add(text)
+        # Lower-case ASCII letters reach the vocabulary as they are.
+        plain = {w for w in whole if w.isascii() and w.isalpha() and w.islower()}
+        ids = {w: array("I", [t.id for t in self.tokenizer.model.tokenize(w)]).tobytes() for w in plain}
+        other = list(whole - plain)
+        ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)))
+        self.known.update((w.encode(), found) for w, found in ids.items())
+        self.known.update((word, ids[stem] + ids[marks]) for word, stem, marks in marked)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        words = [self.words(t) for t in texts]
+        data = [(t or "").encode("utf-8", "replace") for t in texts]
+        words = [(d if b"<|" in d else d.lower()).split() for d in data]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self.learn(set().union(*words) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -151,9 +167,13 @@ def pack_sequences(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     end = np.array([end_token], "<u4").tobytes()
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
+        encoder = word_encoder(shared.value)
         for batch in batches:
-            encoded = (ids + end for ids in word_encoder(shared.value).encode(batch["text"].to_pylist()))
-            yield [(doc, 0, ids, len(ids) // 4) for doc, ids in zip(batch["doc_id"].to_pylist(), encoded)]
+            sizes = np.cumsum(batch["chars"].to_numpy()) // SPLIT_CHARS
+            for group in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(sizes)) + 1):
+                rows = batch.slice(group[0], len(group)) if len(group) else batch
+                encoded = (ids + end for ids in encoder.encode(rows["text"].to_pylist()))
+                yield [(doc, 0, ids, len(ids) // 4) for doc, ids in zip(rows["doc_id"].to_pylist(), encoded)]
 
     def left_over(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         for batch in batches:
@@ -176,7 +196,8 @@ def pack_sequences(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
     from pyspark.sql.pandas.types import to_arrow_schema
     batches_schema = to_arrow_schema(schema)
-    passes = [save(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(packer(tokenised, 0, False), schema), "sequences")]
+    passes = [save(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.length(text), F.lit(0)).alias("chars"))
+               .mapInArrow(packer(tokenised, 0, False), schema), "sequences")]
     last = False
     while not last:
         rest = passes[-1].where("not closed")
