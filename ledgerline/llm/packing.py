@@ -15,6 +15,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,20 @@ SPLIT_CHARS = 2_000_000
 Piece = tuple[object, int, bytes, int]
 
 
-class WordEncoder:
-    """Token ids of texts, with every word tokenised once.
+class Letters(dict):
+    """What the vocabulary calls each letter; "\\0" for one that is not a single letter there."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(code)))
+        self[code] = name = pieces[0][0] if len(pieces) == 1 else "\0"
+        return name
+
+
+class WordEncoder(dict):
+    """Little-endian 32-bit token ids of every word asked for.
 
     Exact for tokenizers that drop white space and lower-case their input:
     no token then reaches across white space, nor from a letter to the marks
@@ -53,36 +66,30 @@ class WordEncoder:
     def __init__(self, specification: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(specification)
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Add words to ``known``."""
-        whole, marked = set(), []
-        for word in words:
-            text = word.decode()
-            stem = text.rstrip(self.MARKS)
-            # The name of a special token stays in one piece.
-            if len(stem) < len(text) and stem[-1:].isalpha() and "<|" not in text:
-                marked.append((word, stem, text[len(stem):]))
-                whole.update(marked[-1][1:])
-            else:
-                whole.add(text)
-        # Lower-case ASCII letters reach the vocabulary as they are.
-        plain = {w for w in whole if w.isascii() and w.isalpha() and w.islower()}
-        ids = {w: array("I", [t.id for t in self.tokenizer.model.tokenize(w)]).tobytes() for w in plain}
-        other = list(whole - plain)
-        ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)))
-        self.known.update((w.encode(), found) for w, found in ids.items())
-        self.known.update((word, ids[stem] + ids[marks]) for word, stem, marks in marked)
+        self.model = self.tokenizer.model
+        self.letters = Letters(self.tokenizer)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(self.MARKS)
+        # The name of a special token stays in one piece.
+        if len(stem) < len(text) and stem[-1:].isalpha() and "<|" not in text:
+            ids = self[stem.encode()] + self[text[len(stem):].encode()]
+        else:
+            # A word of letters is one entry for the vocabulary, with nothing left to split.
+            named = text.translate(self.letters) if text.isalpha() and is_normalized("NFC", text) else "\0"
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids if "\0" in named else [t.id for t in self.model.tokenize(named)]
+            ids = array("I", found).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
+        """Ids of each text."""
+        if len(self) > REMEMBERED:
+            self.clear()
         data = [(t or "").encode("utf-8", "replace") for t in texts]
-        words = [(d if b"<|" in d else d.lower()).split() for d in data]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn(set().union(*words) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        # A special token's name keeps its case.
+        return [b"".join(map(self.__getitem__, (d if b"<|" in d else d.lower()).split())) for d in data]
 
 
 @lru_cache(maxsize=1)

@@ -19,7 +19,7 @@ def specification() -> str:
 
 ODD_TEXTS = [None, "", " \n\t", "Don't stop, it's 3.5% off... now!", "ÀÉ é ΑΣ. Σ", "a<|endoftext|>B <|x|> C.", "x\x1cy z .w",
              "word, word. Word! WORD? (word), word:", "end.́ ́start", "🙂 漢字 ٣", "I'LL, we'Re;\nyou'd.",
-             "çà.%%% é' ×. ÷!! ß\"! naïve... a(b) c{}\\ x-- `q` İI", "a.\u00a0b  c,\u2028d"]
+             "çà.%%% é' ×. ÷!! ß\"! naïve... a(b) c{}\\ x-- `q` İI", "ǅ ﬁ ŉ É É́ e\u0301 ʰ ª", "a.\u00a0b  c,\u2028d"]
 
 
 def test_words_are_encoded_like_whole_texts(specification):
