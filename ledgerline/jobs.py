@@ -551,11 +551,11 @@ def fold_mean_auc_objective(spark, folder):
     """Mean and spread of validation AUC over folds per round for the project's setting."""
     from ledgerline.modeling.workflow import PROJECT_SETTING, fold_mean_curve, validation_curve
     curve = validation_curve(spark, folder, PROJECT_SETTING)
-    return _out("fold_mean_auc_objective", fold_mean_curve(curve, PROJECT_SETTING.patience))
+    return _out("fold_mean_auc_objective", fold_mean_curve(curve))
 
 
 def hyperparameter_trial_log(spark, folder, trials: int = 50):
-    """Random search over boosted-tree settings; one logged row per trial."""
+    """Adaptive search over boosted-tree settings; one logged row per trial."""
     from ledgerline.modeling.workflow import search
     log, _ = search(spark, folder, trials=trials)
     return _out("hyperparameter_trial_log", log)

@@ -1,165 +1,202 @@
-"""Cross-validated boosted trees (Spark MLlib ``GBTClassifier``).
-
-Each fold's model is fitted on the other folds.  Validation ROC AUC is
-measured after every boosting round by summing the weighted predictions of
-the first r trees (the margin of the model truncated to r rounds); the best
-round (highest validation AUC, earliest on ties) scores the fold's held-out
-rows and the unlabelled rows, as with early stopping on AUC.  Training stops
-``patience`` rounds after the best round or at ``max_rounds``.
-
-Everything that grows with the data -- fits, scoring, per-round AUC -- is a
-distributed Spark job; only per-round metrics and model paths reach the
-driver.
+"""Cross-validated boosted trees over Spark tables.
+
+Predictors are binned once, with quantiles over all rows.  Every model is then
+fitted in a task of its own, on at most about FIT_ROWS labelled rows chosen by
+a hash of their id, and ends by early stopping alone.  Any number of models
+(folds, settings of a search) train side by side.  Trees come back as a table
+with one row per node, from which all rows are scored and importances are
+summed.  A task that is lost trains its model again and gets the same trees.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
+from ledgerline.modeling.assembly import MISSING_VALUE
+from ledgerline.modeling.trees import BoostingParams, Fold, Tree, best_round, boost
 from ledgerline.operators.auc import auc_by_group
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
+# Labelled rows that one model is trained and stopped on.
+FIT_ROWS = 100_000
+# Bins of a numeric predictor, one of them for missing values.
+MAX_BINS = 32
+# Categories with a bin of their own; all later codes share the last one.
+MAX_CATEGORIES = 255
+NODES = ("model int, fold int, round int, node int, feature int, left_bins binary, child int, value double, gain double, "
+         "rows long, start double, train_auc double, valid_auc double")
 
 
-@dataclass(frozen=True)
-class BoostingParams:
-    """Settings of one boosted-tree model (MLlib names in comments)."""
+@dataclass
+class Binning:
+    """Upper edges of the bins of each predictor; None for a categorical one, whose codes are its bins."""
+
+    edges: list[list[float] | None]
+
+    @property
+    def nominal(self) -> np.ndarray:
+        return np.array([e is None for e in self.edges])
+
+    def apply(self, assembled: DataFrame) -> DataFrame:
+        """Replace the vector ``features`` by ``bins``, one byte per predictor; other columns stay."""
+        edges, others = self.edges, [c for c in assembled.columns if c != "features"]
 
-    max_rounds: int = 40            # maxIter
-    step_size: float = 0.1          # stepSize (learning rate)
-    max_depth: int = 4              # maxDepth
-    min_instances_per_node: int = 20  # minInstancesPerNode
-    min_info_gain: float = 0.0      # minInfoGain
-    subsampling_rate: float = 1.0   # subsamplingRate (rows per tree)
-    feature_subset: str = "0.508716"  # featureSubsetStrategy (share of columns)
-    max_bins: int = 64              # maxBins, raised to the largest number of categories
-    balance_classes: bool = False   # weight positives by negatives/positives
-    seed: int = 737851
-    patience: int = 100             # rounds without validation gain before stopping
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(edges))
+                bins = np.empty(values.shape, np.uint8)
+                for i, e in enumerate(edges):
+                    v = values[:, i]
+                    bins[:, i] = (np.minimum(v, MAX_CATEGORIES) if e is None
+                                  else np.where(v == MISSING_VALUE, 0, 1 + np.searchsorted(e, v)))
+                yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array([r.tobytes() for r in bins], pa.binary())], names=[*others, "bins"])
 
-    def as_dict(self) -> dict:
-        return asdict(self)
+        rows = assembled.select(*others, vector_to_array("features").alias("features"))
+        schema = rows.drop("features").withColumn("bins", F.lit(b"")).schema
+        return rows.mapInArrow(cut, schema)
 
 
-def most_categories(features: StructField) -> int:
-    """Largest number of values among the categorical entries of a feature vector."""
-    nominal = features.metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
-    return max((a.get("num_vals") or len(a.get("vals", [])) for a in nominal), default=0)
+def categorical_predictors(assembled: DataFrame) -> set[int]:
+    """Places of the categorical entries of the feature vector."""
+    kinds = assembled.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
+    return {a["idx"] for a in kinds.get("nominal", [])}
 
 
-def make_classifier(p: BoostingParams, weight_col: str | None = None) -> GBTClassifier:
-    clf = GBTClassifier(
-        featuresCol="features", labelCol=LABEL, maxIter=p.max_rounds, stepSize=p.step_size,
-        maxDepth=p.max_depth, minInstancesPerNode=p.min_instances_per_node,
-        minInfoGain=p.min_info_gain, subsamplingRate=p.subsampling_rate,
-        featureSubsetStrategy=p.feature_subset, maxBins=p.max_bins, seed=p.seed,
-        lossType="logistic")
-    if weight_col:
-        clf = clf.setWeightCol(weight_col)
-    return clf
+def find_bins(assembled: DataFrame, predictors: int) -> Binning:
+    """Quantiles of every numeric predictor over all rows of ``assembled``, missing values apart."""
+    nominal = categorical_predictors(assembled)
+    numeric = [i for i in range(predictors) if i not in nominal]
+    array = assembled.select(vector_to_array("features").alias("a"))
+    values = array.select(*[F.when(F.col("a")[i] != MISSING_VALUE, F.col("a")[i]).alias(f"f{i}") for i in numeric])
+    shares = [k / (MAX_BINS - 1) for k in range(1, MAX_BINS - 1)]
+    cuts = dict(zip(numeric, values.approxQuantile(values.columns, shares, 0.002))) if numeric else {}
+    return Binning([None if i in nominal else sorted(set(cuts[i] or [])) for i in range(predictors)])
 
 
-def with_class_weights(train: DataFrame) -> DataFrame:
-    """Weight positives by (negatives / positives), from one small count."""
-    row = train.agg(F.sum(F.col(LABEL)).alias("p"), F.count(F.lit(1)).alias("n")).first()
-    pos, n = float(row["p"] or 0.0), float(row["n"] or 0.0)
-    ratio = (n - pos) / pos if pos > 0 else 1.0
-    return train.withColumn("_w", F.when(F.col(LABEL) == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
+def fitting_rows(labelled: DataFrame, most: int = FIT_ROWS) -> DataFrame:
+    """About ``most`` rows by a hash of their id, or all if there are no more."""
+    total = labelled.count()
+    return labelled.where(F.pmod(F.xxhash64(KEY, F.lit("fit")), F.lit(1_000_000)) < 1_000_000 * most / total) if total > most else labelled
 
 
-def fit(train: DataFrame, p: BoostingParams) -> GBTClassificationModel:
-    p = replace(p, max_bins=max(p.max_bins, most_categories(train.schema["features"])))
-    if p.balance_classes:
-        return make_classifier(p, "_w").fit(with_class_weights(train))
-    return make_classifier(p).fit(train)
+def per_model(rows: DataFrame, models: int, folds: Sequence[int], together: bool) -> DataFrame:
+    """``rows`` once for each task: one per model and fold, or one per model when its folds stop ``together``."""
+    tasks = [m * 1000 + f for m in range(models) for f in ([0] if together else folds)]
+    copies = rows.select("fold", F.col(LABEL).cast("double").alias("label"), "bins", F.explode(F.array(*map(F.lit, tasks))).alias("task"), F.xxhash64(KEY).alias("place"))
+    # More partitions than tasks, so that hardly two meet in one.
+    return copies.repartition(8 * len(tasks), "task")
 
 
-def with_round_margins(model: GBTClassificationModel, df: DataFrame,
-                       column: str = "_margins") -> DataFrame:
-    """``df`` plus an array of margins after rounds 1..R of ``model``.
+def fit_task(rows: pa.Table, settings: Sequence[BoostingParams], folds: Sequence[int], nominal: np.ndarray, together: bool) -> tuple[int, list[int], pa.Table, list[Fold], np.ndarray]:
+    """Number of the model, its folds here, the rows in a fixed order, the fitted folds and the bins."""
+    rows = rows.sort_by([("place", "ascending"), ("fold", "ascending"), ("label", "ascending"), ("bins", "ascending")])
+    model, fold = divmod(rows["task"][0].as_py(), 1000)
+    own = list(folds) if together else [fold]
+    bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    at = rows["fold"].to_numpy()
+    return model, own, rows, boost(bins, rows["label"].to_numpy(), [at == f for f in own], nominal, settings[model]), bins
 
-    The margin after r rounds is ``sum_{i<r} w_i * tree_i(x)``; the model's
-    probability is ``1 / (1 + exp(-2 * margin))``.
+
+def fit_models(rows: DataFrame, binning: Binning, settings: Sequence[BoostingParams], folds: Sequence[int], together: bool = False) -> DataFrame:
+    """Node table (NODES) of one model per setting and fold, trained on the other folds.
+
+    ``rows`` has ``SK_ID_CURR, TARGET, fold, bins``.  With ``together`` the
+    folds of a setting grow round by round and stop by their mean AUC.
     """
-    weights = model.treeWeights
-    out = df
-    names = []
-    for i, tree in enumerate(model.trees):
-        name = f"_tree{i}"
-        out = tree.copy().setPredictionCol(name).transform(out)
-        names.append(name)
-    contrib = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, weights)])
-    # Running sums in one pass; each tree's prediction is referenced once.
-    start = F.struct(F.array().cast("array<double>").alias("a"), F.lit(0.0).alias("s"))
-    running = F.aggregate(
-        contrib, start,
-        lambda acc, x: F.struct(F.concat(acc["a"], F.array(acc["s"] + x)).alias("a"),
-                                (acc["s"] + x).alias("s")),
-        lambda acc: acc["a"])
-    return out.withColumn(column, running).drop(*names)
-
-
-def probability(margin) -> F.Column:
-    return 1.0 / (1.0 + F.exp(-2.0 * margin))
-
-
-def _rounds_table(runs_margins: DataFrame) -> DataFrame:
-    """Long table ``fold, split, round, margin, TARGET`` from per-fold margins."""
-    return runs_margins.select(
-        "fold", "split", LABEL, F.posexplode("_margins").alias("_pos", "margin")
-    ).withColumn("round", F.col("_pos") + 1).drop("_pos")
-
-
-def learning_curve(labelled: DataFrame, runs: dict[int, GBTClassificationModel],
-                   score_decimals: int | None = None, with_train: bool = True) -> DataFrame:
-    """``fold, round, train_auc, valid_auc`` for every fitted round.
-
-    ``with_train=False`` scores only the held-out rows (``train_auc`` NULL),
-    which is all that choosing the best round needs.
+    nominal = binning.nominal
+
+    def fit(group: pa.Table) -> pa.Table:
+        model, own, _, fitted, _ = fit_task(group, settings, folds, nominal, together)
+        parts = []
+        for fold, found in zip(own, fitted):
+            for number, tree in enumerate(found.trees):
+                n = len(tree.feature)
+                constant = lambda value, kind: pa.array([value] * n, kind)
+                parts.append(pa.table([
+                    constant(model, pa.int32()), constant(fold, pa.int32()), constant(number + 1, pa.int32()), pa.array(np.arange(n, dtype=np.int32)),
+                    pa.array(tree.feature.astype(np.int32)), pa.array([b.tobytes() for b in np.packbits(tree.left_bins, axis=1)], pa.binary()),
+                    pa.array(tree.child.astype(np.int32)), pa.array(tree.value), pa.array(tree.gain), pa.array(tree.rows.astype(np.int64)),
+                    constant(found.start, pa.float64()), constant(found.train_auc[number], pa.float64()), constant(found.valid_auc[number], pa.float64())],
+                    names=[c.split()[0] for c in NODES.split(", ")]))
+        return pa.concat_tables(parts)
+
+    return per_model(rows, len(settings), folds, together).groupBy("task").applyInArrow(fit, NODES)
+
+
+def held_out_scores(rows: DataFrame, binning: Binning, settings: Sequence[BoostingParams], folds: Sequence[int]) -> DataFrame:
+    """``model, PREDICTIONS, TARGET`` of every row of ``rows`` for each setting, by the model trained without its fold."""
+    nominal = binning.nominal
+
+    def score(group: pa.Table) -> pa.Table:
+        model, _, ordered, (found,), bins = fit_task(group, settings, folds, nominal, False)
+        margin = found.start + sum(t.predict(bins[found.valid]) for t in found.trees[:best_round(found.valid_auc)])
+        return pa.table([pa.array([model] * len(margin), pa.int32()), pa.array(1 / (1 + np.exp(-margin))), ordered["label"].take(pa.array(found.valid))],
+                        names=["model", "PREDICTIONS", LABEL])
+
+    return per_model(rows, len(settings), folds, False).groupBy("task").applyInArrow(score, f"model int, PREDICTIONS double, {LABEL} double")
+
+
+def learning_curve(nodes: DataFrame) -> DataFrame:
+    """``fold, round, train_auc, valid_auc`` of every fitted round."""
+    return nodes.where("node = 0").select("fold", "round", "train_auc", "valid_auc")
+
+
+def best_rounds(nodes: DataFrame) -> dict[int, int]:
+    """Round with the highest validation AUC of each fold."""
+    value = F.struct(F.coalesce("valid_auc", F.lit(-1.0)), -F.col("round"))
+    return {r["fold"]: r["best"] for r in nodes.where("node = 0").groupBy("fold").agg(F.max_by("round", value).alias("best")).collect()}
+
+
+def used_nodes(nodes: DataFrame, best: dict[int, int]) -> DataFrame:
+    """Nodes of the trees up to the best round of their fold."""
+    last = F.create_map(*[F.lit(x) for pair in best.items() for x in pair])
+    return nodes.where(F.col("round") <= last[F.col("fold")])
+
+
+def score(binned: DataFrame, nodes: DataFrame, best: dict[int, int]) -> DataFrame:
+    """``binned`` without ``bins`` and with ``scores``: the probability by each fold's model, in order of the folds.
+
+    The trees are broadcast; their number depends on the rounds, not on the rows.
     """
-    parts = []
-    for f, model in runs.items():
-        rows = labelled if with_train else labelled.where(F.col("fold") == f)
-        scored = with_round_margins(model, rows.withColumn(
-            "split", F.when(F.col("fold") == f, F.lit("valid")).otherwise(F.lit("train"))))
-        parts.append(scored.select(F.lit(f).alias("fold"), "split", LABEL, "_margins"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    aucs = auc_by_group(_rounds_table(union), ["fold", "split", "round"], "margin", LABEL,
-                        score_decimals)
-    return (aucs.groupBy("fold", "round").pivot("split", ["train", "valid"]).agg(F.first("auc"))
-            .withColumnsRenamed({"train": "train_auc", "valid": "valid_auc"}))
-
-
-def best_and_last(curve_rows, patience: int) -> dict[int, tuple[int, int]]:
-    """Per fold: (best round, last round) from collected curve rows."""
-    by_fold: dict[int, list[tuple[int, float]]] = {}
-    for r in curve_rows:
-        v = r["valid_auc"]
-        by_fold.setdefault(int(r["fold"]), []).append(
-            (int(r["round"]), -math.inf if v is None else float(v)))
-    out = {}
-    for f, pairs in by_fold.items():
-        pairs.sort()
-        best_round, best = pairs[0]
-        last = pairs[-1][0]
-        for rnd, v in pairs:
-            if v > best:
-                best_round, best = rnd, v
-            if rnd - best_round >= patience:
-                last = rnd
-                break
-        out[f] = (best_round, min(last, best_round + patience))
-    return out
+    table = used_nodes(nodes, best).orderBy("fold", "round", "node").toArrow()
+    models: list[tuple[float, list[Tree]]] = []
+    fold, number = table["fold"].to_numpy(), table["round"].to_numpy()
+    left = np.unpackbits(np.frombuffer(b"".join(table["left_bins"].to_pylist()), np.uint8).reshape(len(table), -1), axis=1).astype(bool)
+    cuts = np.flatnonzero(np.concatenate(([True], (fold[1:] != fold[:-1]) | (number[1:] != number[:-1]), [True])))
+    columns = [table[c].to_numpy() for c in ("feature", "child", "value", "gain", "rows", "start")]
+    for a, b in zip(cuts, cuts[1:]):
+        feature, child, value, gain, rows, start = (c[a:b] for c in columns)
+        if number[a] == 1:
+            models.append((float(start[0]), []))
+        models[-1][1].append(Tree(feature, left[a:b], child, value, gain, rows))
+    shared = binned.sparkSession.sparkContext.broadcast(models)
+    others = [c for c in binned.columns if c != "bins"]
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(len(batch), -1)
+            scores = np.array([1 / (1 + np.exp(-(start + sum(t.predict(bins) for t in trees)))) for start, trees in shared.value]).T
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array(list(scores), pa.list_(pa.float64()))], names=[*others, "scores"])
+
+    schema = binned.drop("bins").withColumn("scores", F.array().cast("array<double>")).schema
+    return binned.mapInArrow(predict, schema)
+
+
+def importance_table(nodes: DataFrame, best: dict[int, int], predictors: Sequence[str]) -> DataFrame:
+    """``feature, gain, split``: loss reduction and number of splits, averaged over the folds' models; 0 for unused ones."""
+    per_feature = (used_nodes(nodes, best).where("feature >= 0").groupBy(F.col("feature").alias("idx"))
+                   .agg((F.sum("gain") / len(best)).alias("gain"), (F.count("*") / len(best)).alias("split")))
+    names = nodes.sparkSession.createDataFrame(list(enumerate(predictors)), "idx int, feature string")
+    return names.join(per_feature, "idx", "left").select(
+        "feature", F.coalesce("gain", F.lit(0.0)).alias("gain"), F.coalesce("split", F.lit(0.0)).alias("split"))
 
 
 @dataclass
@@ -168,99 +205,35 @@ class CrossValidation:
 
     out_of_fold: DataFrame      # SK_ID_CURR, PREDICTIONS, TARGET, fold
     test_scores: DataFrame      # SK_ID_CURR, TARGET (mean probability)
-    curve: DataFrame            # fold, round, train_auc, valid_auc (up to the last round)
-    importance: DataFrame | None  # feature, gain, split (None when models are not saved)
+    curve: DataFrame            # fold, round, train_auc, valid_auc
+    importance: DataFrame       # feature, gain, split
     best_rounds: dict[int, int]
-    model_paths: dict[int, str]
-
+    nodes: DataFrame
 
-def importance_table(spark: SparkSession, model_paths: dict[int, str],
-                     best_rounds: dict[int, int], predictors: list[str]) -> DataFrame:
-    """Gain and split count per feature averaged over fold models.
 
-    Read from each saved model's node table: a split node's gain times its
-    training count is its total loss reduction.  Only trees up to the fold's
-    best round count.  Features no model uses get 0.
-    """
-    parts = []
-    for f, path in model_paths.items():
-        nodes = spark.read.parquet(f"{path}/data")
-        used = nodes.where((F.col("treeID") < best_rounds[f]) & (F.col("nodeData.leftChild") >= 0))
-        parts.append(used.select(
-            F.lit(f).alias("fold"), F.col("nodeData.split.featureIndex").alias("idx"),
-            (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("g")))
-    nodes = parts[0]
-    for p in parts[1:]:
-        nodes = nodes.unionByName(p)
-    k = float(len(model_paths))
-    per_feature = nodes.groupBy("idx").agg((F.sum("g") / k).alias("gain"),
-                                           (F.count(F.lit(1)) / k).alias("split"))
-    names = spark.createDataFrame([(i, n) for i, n in enumerate(predictors)],
-                                  "idx int, feature string")
-    return (names.join(per_feature, on="idx", how="left")
-            .select("feature", F.coalesce("gain", F.lit(0.0)).alias("gain"),
-                    F.coalesce("split", F.lit(0.0)).alias("split")))
-
-
-def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame,
-                   predictors: list[str], params: BoostingParams, model_root: str,
-                   parallelism: int = 5, score_decimals: int | None = None,
-                   save_models: bool = True, with_train_curve: bool = True) -> CrossValidation:
+def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame, predictors: list[str],
+                   params: BoostingParams, folder: str) -> CrossValidation:
     """Fit one model per fold and score out-of-fold and unlabelled rows.
 
-    ``assembled`` has ``SK_ID_CURR, TARGET, is_labelled, features``;
-    ``folds`` has ``SK_ID_CURR, fold`` for the labelled rows.  Fold fits run
-    concurrently (``parallelism`` threads), each a distributed MLlib job.
-    Models are saved under ``model_root`` (needed for importances) unless
-    ``save_models`` is false.
+    ``assembled`` has ``SK_ID_CURR, TARGET, is_labelled, features``; ``folds``
+    has ``SK_ID_CURR, fold`` for the labelled rows.  Binned rows and models
+    are saved under ``folder``.
     """
-    labelled = assembled.where("is_labelled").join(folds.select(KEY, "fold"), on=KEY).persist()
-    unlabelled = assembled.where(~F.col("is_labelled")).persist()
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-
-    sizes = {r["fold"]: r["count"] for r in labelled.groupBy("fold").count().collect()}
-
-    def run(f: int):
-        # Too few rows for any split: every tree is the same constant, and the
-        # first round is as good as all of them.
-        no_split = sum(sizes.values()) - sizes.get(f, 0) < 2 * params.min_instances_per_node
-        model = fit(labelled.where(F.col("fold") != f), replace(params, max_rounds=1) if no_split else params)
-        path = f"{model_root}/fold={f}"
-        if save_models:
-            model.write().save(path)
-        return f, model, path
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(run, fold_ids))
-    models = {f: m for f, m, _ in fitted}
-    paths = {f: p for f, _, p in fitted}
-
-    curve = learning_curve(labelled, models, score_decimals, with_train_curve).persist()
-    limits = best_and_last(curve.collect(), params.patience)
-    best = {f: b for f, (b, _) in limits.items()}
-    curve = curve.join(
-        spark.createDataFrame([(f, last) for f, (_, last) in limits.items()],
-                              "fold int, _last int"), on="fold").where(
-        F.col("round") <= F.col("_last")).drop("_last")
-
-    oof_parts, test_parts = [], []
-    for f, model in models.items():
-        valid = with_round_margins(model, labelled.where(F.col("fold") == f))
-        oof_parts.append(valid.select(
-            KEY, probability(F.element_at("_margins", best[f])).alias("PREDICTIONS"),
-            F.col(LABEL).cast("int").alias(LABEL), F.col("fold")))
-        test = with_round_margins(model, unlabelled)
-        test_parts.append(test.select(KEY, probability(F.element_at("_margins", best[f]))
-                                      .alias("p")))
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
-    tests = test_parts[0]
-    for p in test_parts[1:]:
-        tests = tests.unionByName(p)
-    test_scores = tests.groupBy(KEY).agg((F.sum("p") / float(len(models))).alias(LABEL))
-    importance = importance_table(spark, paths, best, predictors) if save_models else None
-    return CrossValidation(oof, test_scores, curve, importance, best, paths)
+    binning = find_bins(assembled, len(predictors))
+    binning.apply(assembled).join(folds.select(KEY, "fold"), KEY, "left").write.parquet(f"{folder}/binned")
+    binned = spark.read.parquet(f"{folder}/binned")
+    labelled = binned.where("is_labelled and fold is not null")
+    numbers = sorted(r["fold"] for r in labelled.select("fold").distinct().collect())
+    fit_models(fitting_rows(labelled), binning, [params], numbers).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    best = best_rounds(nodes)
+    scored = score(binned, nodes, best)
+    place = F.array_position(F.array(*map(F.lit, numbers)), F.col("fold")).cast("int")
+    out_of_fold = scored.where("is_labelled and fold is not null").select(
+        KEY, F.element_at("scores", place).alias("PREDICTIONS"), F.col(LABEL).cast("int").alias(LABEL), "fold")
+    mean = F.aggregate("scores", F.lit(0.0), lambda a, x: a + x) / F.size("scores")
+    return CrossValidation(out_of_fold, scored.where("not is_labelled").select(KEY, mean.alias(LABEL)), learning_curve(nodes),
+                           importance_table(nodes, best, predictors), best, nodes)
 
 
 def fold_auc_report(oof: DataFrame) -> DataFrame:
@@ -269,7 +242,3 @@ def fold_auc_report(oof: DataFrame) -> DataFrame:
     pooled = auc_by_group(oof.withColumn("fold", F.lit(None).cast("int")), ["fold"],
                           "PREDICTIONS", LABEL)
     return per_fold.unionByName(pooled)
-
-
-def with_params(p: BoostingParams, **changes) -> BoostingParams:
-    return replace(p, **changes)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import TABLE_DDL, schema_of
 
@@ -41,6 +42,18 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def files_state(spark: SparkSession, folder: str, tables: tuple[str, ...] = TABLE_NAMES) -> str:
+    """Changes whenever a file of one of the tables is added, removed or rewritten.
+
+    Compares names, sizes and times of the files; none is read.
+    """
+    paths = [f"{folder.rstrip('/')}/{t}.parquet" for t in tables]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select(F.xxhash64("path", "modificationTime", "length").alias("h")))
+    state = files.agg(F.count("*").alias("n"), F.coalesce(F.bit_xor("h"), F.lit(0)).alias("h")).first()
+    return f"{state['n']}-{state['h'] & (2**64 - 1):016x}"
+
+
 @dataclass
 class Tables:
     """The eight related tables of one data folder.

@@ -16,8 +16,9 @@ from compare import assert_same_rows
 from ledgerline import jobs
 from ledgerline.modeling import workflow
 from ledgerline.modeling.assembly import assemble
-from ledgerline.modeling.boosting import BoostingParams, cross_validate, fit, most_categories
+from ledgerline.modeling.boosting import categorical_predictors, cross_validate, find_bins, fit_models, held_out_scores, score
 from ledgerline.modeling.folds import assign_folds
+from ledgerline.modeling.trees import BoostingParams
 from ledgerline.operators.auc import auc
 
 
@@ -65,8 +66,7 @@ def planted(spark):
 
 def test_cross_validation_properties(spark, planted):
     folds = assign_folds(planted.where("is_labelled"), "SK_ID_CURR")
-    params = BoostingParams(max_rounds=6, max_depth=3, min_instances_per_node=5,
-                            feature_subset="all", max_bins=16)
+    params = BoostingParams(max_depth=3, min_child_samples=5, colsample_bytree=1.0, patience=10)
     root = tempfile.mkdtemp(prefix="models-")
     cv = cross_validate(spark, planted, folds, ["signal", "noise"], params, root)
     oof = cv.out_of_fold
@@ -88,31 +88,35 @@ def test_cross_validation_properties(spark, planted):
     assert {r["fold"] for r in curve} == set(range(5))
     for f, best in cv.best_rounds.items():
         last = max(r["round"] for r in curve if r["fold"] == f)
-        assert best <= last <= best + params.patience
+        assert last == best + params.patience
 
 
-def test_validation_curve_equals_that_of_full_training(spark, planted, monkeypatch):
+def test_folds_that_grow_together_stop_by_their_mean(spark, planted, monkeypatch):
     folds = assign_folds(planted.where("is_labelled"), "SK_ID_CURR")
-    params = BoostingParams(max_rounds=3, max_depth=2, min_instances_per_node=5, feature_subset="all", max_bins=16)
-    predictors = ["signal", "noise"]
-    monkeypatch.setattr(workflow, "prepare", lambda *_: workflow.PreparedData(planted, predictors, folds, "planted"))
-    short = workflow.validation_curve(spark, "planted", params)
-    full = cross_validate(spark, planted, folds, predictors, params, tempfile.mkdtemp(prefix="models-")).curve
-    columns = ["fold", "round", "valid_auc"]
-    assert sorted(short.select(columns).collect()) == sorted(full.select(columns).collect())
-    assert workflow.fold_mean_curve(short).count() >= 1
+    params = BoostingParams(boosting_type="goss", max_depth=2, min_child_samples=5, colsample_bytree=1.0, reg_alpha=0.1, reg_lambda=0.5, patience=8)
+    monkeypatch.setattr(workflow, "prepare", lambda *_: workflow.PreparedData(planted, ["signal", "noise"], folds, "planted"))
+    curve = workflow.validation_curve(spark, "planted", params)
+    ends = {r["fold"]: r["last"] for r in curve.groupBy("fold").agg(F.max("round").alias("last")).collect()}
+    mean = workflow.fold_mean_curve(curve).collect()
+    assert len(ends) == 5 and set(ends.values()) == {len(mean) + params.patience}
+    assert mean[-1]["auc_mean"] == max(r["auc_mean"] for r in mean) > 0.8
 
 
-def test_column_with_more_categories_than_bins_stays_categorical(spark):
+def test_column_of_categories_stays_categorical(spark):
     # Made-up codes: the label depends on the category alone, in no numeric order.
-    rows = spark.range(0, 800).select(
+    rows = spark.range(0, 1600).select(
         F.col("id").alias("SK_ID_CURR"), (F.col("id") % 80).cast("int").alias("town"),
         (F.pmod(F.xxhash64(F.col("id") % 80), F.lit(2))).alias("TARGET"))
     learner, _ = assemble(rows, ["town"])
-    assert most_categories(learner.schema["features"]) == 81
-    params = BoostingParams(max_rounds=1, max_depth=1, min_instances_per_node=1, feature_subset="all", max_bins=16)
-    scored = fit(learner, params).transform(learner)
-    assert scored.where(F.col("prediction") != F.col("TARGET")).count() == 0
+    assert categorical_predictors(learner) == {0}
+    binning = find_bins(learner, 1)
+    binned = binning.apply(learner).withColumn("fold", (F.col("SK_ID_CURR") / 800).cast("int"))
+    params = BoostingParams(max_depth=1, min_child_samples=1, colsample_bytree=1.0, patience=1)
+    nodes = fit_models(binned, binning, [params], [0, 1])
+    scored = score(binned, nodes, {0: 1, 1: 1})
+    assert scored.where("(scores[0] > 0.5) != (TARGET = 1) or (scores[1] > 0.5) != (TARGET = 1)").count() == 0
+    held_out = held_out_scores(binned, binning, [params, params], [0, 1])
+    assert held_out.count() == 3200 and held_out.where("(PREDICTIONS > 0.5) != (TARGET = 1)").count() == 0
 
 
 def _split_copy(source: str, table: str, target: str, parts: int) -> list[str]:

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
-from ledgerline.modeling.workflow import depth_for_leaves
 from ledgerline.session import source_tag
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming.incremental import current_state
@@ -35,7 +34,3 @@ def test_score_without_values_keeps_its_row(spark, sf001, tmp_path):
     rows = {r.score_column: r for r in jobs.external_score_auc(spark, str(tmp_path)).collect()}
     assert len(rows) == 3 and rows["EXT_SOURCE_1"].auc > 0
     assert (rows["EXT_SOURCE_2"]["rows"], rows["EXT_SOURCE_2"].positives, rows["EXT_SOURCE_2"].auc) == (0, 0, None)
-
-
-def test_depth_holds_the_leaves():
-    assert [depth_for_leaves(n) for n in (2, 36, 54, 64, 65)] == [1, 6, 6, 6, 7]

@@ -2,26 +2,64 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+
+import numpy as np
+import pytest
 
 from conftest import data_dir
-from ledgerline.modeling.boosting import best_and_last
+from ledgerline.modeling.search import Choice, Number, propose
+from ledgerline.modeling.trees import BoostingParams, auc, best_round, boost
 from ledgerline.modeling.workflow import TRIAL_COLUMNS, search
 
 
-def test_best_and_last_round_rule():
-    aucs = [0.60, 0.62, 0.65, 0.64, 0.63, 0.66, 0.61, 0.60, 0.59, 0.58]
-    rows = [{"fold": 0, "round": r + 1, "valid_auc": v} for r, v in enumerate(aucs)]
-    rows += [{"fold": 1, "round": r + 1, "valid_auc": 0.5} for r in range(4)]
-    got = best_and_last(rows, patience=2)
-    assert got[0] == (3, 5)      # stops two rounds after the best; round 6 is never reached
-    assert got[1] == (1, 3)      # ties keep the earliest round
-    assert best_and_last(rows, patience=100)[0] == (6, 10)
+def test_best_round_rule():
+    assert best_round([0.60, 0.62, 0.65, 0.64, 0.63, 0.66, 0.61]) == 6
+    assert best_round([0.5, 0.5, 0.5]) == 1      # ties keep the earliest round
+    assert best_round([None, 0.4, None]) == 2
+
+
+@pytest.mark.parametrize("kind", ["gbdt", "goss"])
+def test_training_ends_by_patience_alone(kind):
+    random_ = np.random.default_rng(4)
+    bins = random_.integers(0, 20, (600, 5)).astype(np.uint8)
+    label = (bins[:, 2] + random_.normal(0, 4, 600) > 10).astype(float)
+    fold = np.arange(600) % 3
+    params = BoostingParams(boosting_type=kind, learning_rate=0.05, patience=30, colsample_bytree=0.8, reg_alpha=0.1, reg_lambda=0.2)
+    for found in boost(bins, label, [fold == 1], np.zeros(5, bool), params):
+        assert len(found.trees) == best_round(found.valid_auc) + 30
+        assert max(found.valid_auc) > 0.85
+        margin = found.start + sum(t.predict(bins) for t in found.trees)
+        assert np.allclose(margin, found.margin)
+        assert all(0 <= t.rows[0] <= 400 and t.rows[t.feature < 0].min() >= params.min_child_samples for t in found.trees)
+
+
+def test_auc_counts_ties_half():
+    assert auc(np.array([0, 0, 1, 1.0]), np.array([0.1, 0.5, 0.5, 0.9])) == 0.875
+    assert auc(np.ones(3), np.arange(3)) is None
+
+
+def test_adaptive_choice_beats_random_draws():
+    space = {"x": Number(0.0, 10.0), "rate": Number(0.001, 1.0, log=True), "steps": Number(0, 100, step=10), "kind": Choice(("a", "b", "c"))}
+    # Made-up objective with one best place.
+    value = lambda t: -(t["x"] - 3) ** 2 - (math.log10(t["rate"]) + 2) ** 2 - (t["steps"] - 40) ** 2 / 400 - (t["kind"] != "b")
+    adaptive, blind = [], []
+    for seed in range(20):
+        rng, trials = random.Random(seed), []
+        for _ in range(50):
+            chosen = propose(space, trials, rng)
+            assert chosen["steps"] % 10 == 0 and 0.001 <= chosen["rate"] <= 1.0
+            trials.append((chosen, value(chosen)))
+        adaptive.append(max(v for _, v in trials))
+        blind.append(max(value(propose(space, [], rng)) for _ in range(50)))
+    assert sum(adaptive) > sum(blind) and sum(a > b for a, b in zip(adaptive, blind)) >= 12
 
 
 def test_search_logs_one_row_per_trial(spark):
     folder = os.path.join(data_dir(), "sf0.001")
-    log, best = search(spark, folder, trials=2, parallel_trials=2)
+    log, best = search(spark, folder, trials=2)
     rows = log.collect()
     assert len(rows) == 2
     names = [c.rsplit(" ", 1)[0] for c in TRIAL_COLUMNS.split(", ")]
