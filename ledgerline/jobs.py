@@ -510,8 +510,9 @@ def stratified_fold_assignment(spark, folder):
 
 def predictor_matrix_assembly(spark, folder):
     """Learner input: id, label, whether labelled, and the predictor vector."""
+    from ledgerline.modeling.assembly import assemble
     from ledgerline.modeling.workflow import prepare
-    return prepare(spark, folder).assembled
+    return assemble(prepare(spark, folder).matrix, A.CATEGORICAL_FEATURES)[0]
 
 
 def kfold_out_of_fold_predictions(spark, folder):
@@ -561,8 +562,22 @@ def hyperparameter_trial_log(spark, folder, trials: int = 50):
     return _out("hyperparameter_trial_log", log)
 
 
+def leak_free_out_of_fold_predictions(spark, folder):
+    """Out-of-fold probabilities by models whose encodings, peer statistics and stopping round
+    never saw the scored fold.
+    """
+    from ledgerline.modeling.honest import leak_free_run
+    return _out("leak_free_out_of_fold_predictions", leak_free_run(spark, folder).out_of_fold)
+
+
 # --- streams ---------------------------------------------------------------------------
 
+def new_application_scoring_stream(spark, folder):
+    """Default score of each new application, scored on arrival by saved encodings and models."""
+    from ledgerline.streaming.scoring import score_new_applications
+    return _out("new_application_scoring_stream", score_new_applications(spark, folder))
+
+
 def pos_latest_status_stream(spark, folder):
     """Each loan's current snapshot, kept up to date from a stream of rows."""
     from ledgerline.streaming.summaries import latest_loan_snapshot

@@ -1,6 +1,6 @@
 """Cross-validated boosted trees over Spark tables.
 
-Predictors are binned once, with quantiles over all rows.  Every model is then
+Predictors are binned once, at quantiles.  Every model is then
 fitted in a task of its own, on at most about FIT_ROWS labelled rows chosen by
 a hash of their id, and ends by early stopping alone.  Any number of models
 (folds, settings of a search) train side by side.  Trees come back as a table
@@ -15,18 +15,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.modeling.assembly import MISSING_VALUE
+from ledgerline.modeling.assembly import learner_rows
 from ledgerline.modeling.trees import BoostingParams, Fold, Tree, best_round, boost
 from ledgerline.operators.auc import auc_by_group
+from ledgerline.sources.tables import saved
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 # Labelled rows that one model is trained and stopped on.
 FIT_ROWS = 100_000
+# Rows that the bins of numeric predictors are taken from.
+BINNED_ROWS = 20_000
 # Bins of a numeric predictor, one of them for missing values.
 MAX_BINS = 32
 # Categories with a bin of their own; all later codes share the last one.
@@ -45,46 +47,50 @@ class Binning:
     def nominal(self) -> np.ndarray:
         return np.array([e is None for e in self.edges])
 
-    def apply(self, assembled: DataFrame) -> DataFrame:
-        """Replace the vector ``features`` by ``bins``, one byte per predictor; other columns stay."""
-        edges, others = self.edges, [c for c in assembled.columns if c != "features"]
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace the array ``features`` by ``bins``, one byte per predictor; other columns stay."""
+        edges, others = self.edges, [c for c in rows.columns if c != "features"]
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(edges))
+                values = predictor_values(batch["features"], len(edges))
                 bins = np.empty(values.shape, np.uint8)
                 for i, e in enumerate(edges):
                     v = values[:, i]
-                    bins[:, i] = (np.minimum(v, MAX_CATEGORIES) if e is None
-                                  else np.where(v == MISSING_VALUE, 0, 1 + np.searchsorted(e, v)))
+                    bins[:, i] = np.minimum(v, MAX_CATEGORIES) if e is None else np.where(np.isnan(v), 0, 1 + np.searchsorted(e, v))
                 yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array([r.tobytes() for r in bins], pa.binary())], names=[*others, "bins"])
 
-        rows = assembled.select(*others, vector_to_array("features").alias("features"))
-        schema = rows.drop("features").withColumn("bins", F.lit(b"")).schema
-        return rows.mapInArrow(cut, schema)
+        return rows.select(*others, "features").mapInArrow(cut, rows.drop("features").withColumn("bins", F.lit(b"")).schema)
 
 
-def categorical_predictors(assembled: DataFrame) -> set[int]:
-    """Places of the categorical entries of the feature vector."""
-    kinds = assembled.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
-    return {a["idx"] for a in kinds.get("nominal", [])}
+def predictor_values(features: pa.Array, predictors: int) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), predictors)
 
 
-def find_bins(assembled: DataFrame, predictors: int) -> Binning:
-    """Quantiles of every numeric predictor over all rows of ``assembled``, missing values apart."""
-    nominal = categorical_predictors(assembled)
-    numeric = [i for i in range(predictors) if i not in nominal]
-    array = assembled.select(vector_to_array("features").alias("a"))
-    values = array.select(*[F.when(F.col("a")[i] != MISSING_VALUE, F.col("a")[i]).alias(f"f{i}") for i in numeric])
-    shares = [k / (MAX_BINS - 1) for k in range(1, MAX_BINS - 1)]
-    cuts = dict(zip(numeric, values.approxQuantile(values.columns, shares, 0.002))) if numeric else {}
-    return Binning([None if i in nominal else sorted(set(cuts[i] or [])) for i in range(predictors)])
+def some_rows(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows by a hash of their id, or all if there are no more."""
+    total = rows.count()
+    return rows.where(F.pmod(F.xxhash64(KEY, F.lit("fit")), F.lit(1_000_000)) < 1_000_000 * most / total) if total > most else rows
 
 
-def fitting_rows(labelled: DataFrame, most: int = FIT_ROWS) -> DataFrame:
-    """About ``most`` rows by a hash of their id, or all if there are no more."""
-    total = labelled.count()
-    return labelled.where(F.pmod(F.xxhash64(KEY, F.lit("fit")), F.lit(1_000_000)) < 1_000_000 * most / total) if total > most else labelled
+def find_bins(rows: DataFrame, predictors: Sequence[str], categorical: Sequence[str] = ()) -> Binning:
+    """Quantiles of every numeric predictor over about BINNED_ROWS of ``rows``, missing values apart."""
+    nominal = [c in categorical for c in predictors]
+    shares = np.arange(1, MAX_BINS - 1) / (MAX_BINS - 1)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = np.concatenate([np.empty((0, len(nominal))), *[predictor_values(b["features"], len(nominal)) for b in batches]])
+        known = [v[~np.isnan(v)] for v in values.T]
+        edges = [[] if n or not len(v) else np.unique(np.quantile(v, shares, method="inverted_cdf")).tolist() for n, v in zip(nominal, known)]
+        yield pa.RecordBatch.from_arrays([pa.array(edges, pa.list_(pa.float64()))], names=["edges"])
+
+    found = some_rows(rows.select(KEY, "features"), BINNED_ROWS).select("features").repartition(1).mapInArrow(cut, "edges array<double>").collect()
+    return Binning([None if n else list(r["edges"]) for n, r in zip(nominal, found)])
+
+
+def fitting_rows(labelled: DataFrame) -> DataFrame:
+    """The labelled rows that models are fitted on."""
+    return some_rows(labelled, FIT_ROWS)
 
 
 def per_model(rows: DataFrame, models: int, folds: Sequence[int], together: bool) -> DataFrame:
@@ -211,28 +217,28 @@ class CrossValidation:
     nodes: DataFrame
 
 
-def cross_validate(spark: SparkSession, assembled: DataFrame, folds: DataFrame, predictors: list[str],
-                   params: BoostingParams, folder: str) -> CrossValidation:
+def cross_validate(spark: SparkSession, matrix: DataFrame, folds: DataFrame, predictors: list[str],
+                   params: BoostingParams, folder: str, categorical: Sequence[str] = ()) -> CrossValidation:
     """Fit one model per fold and score out-of-fold and unlabelled rows.
 
-    ``assembled`` has ``SK_ID_CURR, TARGET, is_labelled, features``; ``folds``
-    has ``SK_ID_CURR, fold`` for the labelled rows.  Binned rows and models
-    are saved under ``folder``.
+    ``matrix`` has ``SK_ID_CURR, TARGET`` and the predictors, of which the
+    ``categorical`` ones hold codes from -1; ``folds`` has ``SK_ID_CURR,
+    fold`` for the labelled rows.  Binned rows and models are saved under
+    ``folder``.
     """
-    binning = find_bins(assembled, len(predictors))
-    binning.apply(assembled).join(folds.select(KEY, "fold"), KEY, "left").write.parquet(f"{folder}/binned")
-    binned = spark.read.parquet(f"{folder}/binned")
-    labelled = binned.where("is_labelled and fold is not null")
+    rows = learner_rows(matrix, predictors, categorical)
+    binning = find_bins(rows, predictors, categorical)
+    binned = saved(binning.apply(rows).join(folds.select(KEY, "fold"), KEY, "left"), f"{folder}/binned")
+    labelled = binned.where("TARGET is not null and fold is not null")
     numbers = sorted(r["fold"] for r in labelled.select("fold").distinct().collect())
-    fit_models(fitting_rows(labelled), binning, [params], numbers).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    nodes = saved(fit_models(fitting_rows(labelled), binning, [params], numbers), f"{folder}/nodes")
     best = best_rounds(nodes)
     scored = score(binned, nodes, best)
     place = F.array_position(F.array(*map(F.lit, numbers)), F.col("fold")).cast("int")
-    out_of_fold = scored.where("is_labelled and fold is not null").select(
+    out_of_fold = scored.where("TARGET is not null and fold is not null").select(
         KEY, F.element_at("scores", place).alias("PREDICTIONS"), F.col(LABEL).cast("int").alias(LABEL), "fold")
     mean = F.aggregate("scores", F.lit(0.0), lambda a, x: a + x) / F.size("scores")
-    return CrossValidation(out_of_fold, scored.where("not is_labelled").select(KEY, mean.alias(LABEL)), learning_curve(nodes),
+    return CrossValidation(out_of_fold, scored.where("TARGET is null").select(KEY, mean.alias(LABEL)), learning_curve(nodes),
                            importance_table(nodes, best, predictors), best, nodes)
 
 

@@ -165,17 +165,16 @@ def best_round(aucs: list[float | None]) -> int:
     return max(range(len(aucs)), key=lambda i: (-1.0 if aucs[i] is None else aucs[i], -i)) + 1
 
 
-def boost(bins: np.ndarray, label: np.ndarray, valid: list[np.ndarray], nominal: np.ndarray, p: BoostingParams,
-          fitted: np.ndarray | None = None) -> list[Fold]:
+def boost(bins: np.ndarray, label: np.ndarray, valid: list[np.ndarray], nominal: np.ndarray, p: BoostingParams) -> list[Fold]:
     """Grow one model for each mask in ``valid`` on the rows outside it, all of them round by round.
 
     Training ends ``patience`` rounds after the last gain in the mean
-    validation AUC of the models.  Rows outside ``fitted`` are not trained on.
+    validation AUC of the models.
     """
     random = np.random.default_rng(p.seed)
     folds = []
     for mask in valid:
-        train = np.flatnonzero(~mask & (True if fitted is None else fitted))
+        train = np.flatnonzero(~mask)
         share = np.clip(label[train].mean() if len(train) else 0.5, 1e-6, 1 - 1e-6)
         weight = np.where(label == 1, (1 - share) / share, 1.0) if p.is_unbalance else np.ones(len(label))
         start = 0.0 if p.is_unbalance else float(np.log(share / (1 - share)))

@@ -75,37 +75,37 @@ def one_hot_columns(vocabularies: Mapping[str, Sequence[str]]) -> dict[str, Colu
     return {n: indicator(c, v) for n, (c, v) in zip(names, pairs)}
 
 
-def label_encode(df: DataFrame, columns: Sequence[str], order: Sequence[Column],
-                 max_vocabulary: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:
-    """Replace each string column by codes in order of first appearance.
+def fit_codes(df: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``column_name, value, code``: 0, 1, 2, ... in order of first appearance, for each column on its own.
 
-    ``order`` gives the row order (e.g. source table, then id).  Every column
-    is coded on its own; values compare exactly; NULL becomes -1.  The
-    first-appearance position of each value is one distributed aggregation
-    over all columns; the ranked vocabulary is small and is applied as a map
-    literal, after a size check.
+    ``order`` gives the row order (e.g. source table, then id).  Values
+    compare exactly; NULL has no code.
     """
-    if not columns:
-        return df
-    pos = F.struct(*order)
-    stacked = df.select(pos.alias("_pos"), F.explode(F.array(*[
+    stacked = df.select(F.struct(*order).alias("_pos"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns
     ])).alias("kv")).select("_pos", "kv.column_name", "kv.value")
     first_seen = (stacked.where(F.col("value").isNotNull())
                   .groupBy("column_name", "value").agg(F.min("_pos").alias("_first")))
-    ranked = first_seen.withColumn(
-        "code", (F.row_number().over(Window.partitionBy("column_name").orderBy("_first")) - 1))
-    rows = ranked.select("column_name", "value", "code").limit(max_vocabulary + 1).collect()
+    number = F.row_number().over(Window.partitionBy("column_name").orderBy("_first")) - 1
+    return first_seen.select("column_name", "value", number.alias("code"))
+
+
+def apply_codes(df: DataFrame, columns: Sequence[str], codes: DataFrame,
+                max_vocabulary: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:
+    """Replace each string column by its codes; NULL and values without a code become -1.
+
+    The codes are applied as a map literal, after a size check.
+    """
+    rows = codes.select("column_name", "value", "code").limit(max_vocabulary + 1).collect()
     if len(rows) > max_vocabulary:
         raise ValueError(f"vocabulary of {columns} exceeds {max_vocabulary} values")
-    codes: dict[str, dict[str, int]] = {c: {} for c in columns}
-    for r in rows:
-        codes[r["column_name"]][r["value"]] = int(r["code"])
+    found: dict[str, dict[str, int]] = {c: {} for c in columns}
+    for r in sorted(rows):
+        found[r["column_name"]][r["value"]] = int(r["code"])
     replaced = {}
     for c in columns:
-        mapping = codes[c]
-        if mapping:
-            lookup = F.create_map(*[x for v, code in mapping.items()
+        if found[c]:
+            lookup = F.create_map(*[x for v, code in found[c].items()
                                     for x in (F.lit(v), F.lit(code))])
             replaced[c] = F.coalesce(lookup[F.col(c)], F.lit(-1)).cast("int")
         else:
@@ -113,6 +113,12 @@ def label_encode(df: DataFrame, columns: Sequence[str], order: Sequence[Column],
     return df.withColumns(replaced)
 
 
+def label_encode(df: DataFrame, columns: Sequence[str], order: Sequence[Column],
+                 max_vocabulary: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:
+    """Replace each string column by codes fitted on ``df`` itself."""
+    return apply_codes(df, columns, fit_codes(df, columns, order), max_vocabulary) if columns else df
+
+
 _INT_BOUNDS = [("tinyint", -128, 127), ("smallint", -32768, 32767),
                ("int", -2147483648, 2147483647),
                ("bigint", -9223372036854775808, 9223372036854775807)]

@@ -561,4 +561,10 @@ OUTPUT_COLUMNS = {
     "test_application_scores": (
         "SK_ID_CURR bigint, TARGET double"
     ),
+    "leak_free_out_of_fold_predictions": (
+        "SK_ID_CURR bigint, fold int, PREDICTIONS double, TARGET int"
+    ),
+    "new_application_scoring_stream": (
+        "SK_ID_CURR bigint, score double"
+    ),
 }

@@ -62,11 +62,15 @@ def with_history_ratios(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def with_ratio_peer_stats(df: DataFrame, measures=RATIO_PEER_MEASURES) -> DataFrame:
-    """``CTAR_{X}_{MEAN,MEDIAN,STD}`` over applications with the same exact ratio."""
-    spec = {f"CTAR_{m}_{suffix}": (m, stat) for m in measures
+def ratio_peer_spec(measures=RATIO_PEER_MEASURES) -> dict:
+    """``CTAR_{X}_{MEAN,MEDIAN,STD}`` of every measure."""
+    return {f"CTAR_{m}_{suffix}": (m, stat) for m in measures
             for suffix, stat in (("MEAN", "mean"), ("MEDIAN", "median"), ("STD", "std"))}
-    return attach_cohort_stats(df, ["CREDIT_TO_ANNUITY_RATIO"], spec)
+
+
+def with_ratio_peer_stats(df: DataFrame, measures=RATIO_PEER_MEASURES) -> DataFrame:
+    """Add statistics over applications with the same exact credit/annuity ratio."""
+    return attach_cohort_stats(df, ["CREDIT_TO_ANNUITY_RATIO"], ratio_peer_spec(measures))
 
 
 LOAN_SOURCES = [

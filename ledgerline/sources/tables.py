@@ -118,3 +118,8 @@ def write_stage(df: DataFrame, path: str) -> str:
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved feature block; no recomputation of its sources."""
     return spark.read.parquet(path)
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, which gives later steps a short plan."""
+    return read_stage(df.sparkSession, write_stage(df, path))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +56,20 @@ def run_to_date(spark: SparkSession, aggregated: DataFrame, name: str, source: s
     folder, so a later run continues where an earlier one stopped.
     """
     root = stable_folder(spark, f"streams/{STATE_VERSION}", name, source)
+    return process_to_date(aggregated, root, lambda batch: batch, "update")
+
+
+def process_to_date(stream: DataFrame, root: str, process: Callable[[DataFrame], DataFrame], mode: str = "append") -> str:
+    """Write ``process`` of every new micro-batch below ``root``; returns the updates folder.
+
+    Progress is kept below ``root`` too.
+    """
     updates = f"{root}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{updates}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        process(batch).write.parquet(f"{updates}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    query = (aggregated.writeStream.outputMode("update")
+    query = (stream.writeStream.outputMode(mode)
              .option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(write_batch)
              .trigger(availableNow=True)

@@ -9,14 +9,13 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from ledgerline import jobs
 from ledgerline.modeling import workflow
-from ledgerline.modeling.assembly import assemble
-from ledgerline.modeling.boosting import categorical_predictors, cross_validate, find_bins, fit_models, held_out_scores, score
+from ledgerline.modeling.assembly import learner_rows
+from ledgerline.modeling.boosting import cross_validate, find_bins, fit_models, held_out_scores, score
 from ledgerline.modeling.folds import assign_folds
 from ledgerline.modeling.trees import BoostingParams
 from ledgerline.operators.auc import auc
@@ -59,23 +58,21 @@ def planted(spark):
                            .otherwise(0.0))
     rows = rows.withColumn("TARGET", F.when(F.col("SK_ID_CURR") % 6 == 0, None)
                            .otherwise(F.col("TARGET")))
-    vec = VectorAssembler(inputCols=["signal", "noise"], outputCol="features").transform(rows)
-    return vec.select("SK_ID_CURR", "TARGET", F.col("TARGET").isNotNull().alias("is_labelled"),
-                      "features")
+    return rows.select("SK_ID_CURR", "TARGET", "signal", "noise")
 
 
 def test_cross_validation_properties(spark, planted):
-    folds = assign_folds(planted.where("is_labelled"), "SK_ID_CURR")
+    folds = assign_folds(planted.where("TARGET is not null"), "SK_ID_CURR")
     params = BoostingParams(max_depth=3, min_child_samples=5, colsample_bytree=1.0, patience=10)
     root = tempfile.mkdtemp(prefix="models-")
     cv = cross_validate(spark, planted, folds, ["signal", "noise"], params, root)
     oof = cv.out_of_fold
-    labelled = planted.where("is_labelled").count()
+    labelled = planted.where("TARGET is not null").count()
     assert oof.count() == labelled == oof.select("SK_ID_CURR").distinct().count()
     bounds = oof.agg(F.min("PREDICTIONS"), F.max("PREDICTIONS")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     tests = cv.test_scores
-    assert tests.count() == planted.where("NOT is_labelled").count()
+    assert tests.count() == planted.where("TARGET is null").count()
     pooled = auc(oof, "PREDICTIONS", "TARGET")
     assert pooled > 0.8
     mllib = BinaryClassificationEvaluator(rawPredictionCol="PREDICTIONS", labelCol="TARGET",
@@ -92,7 +89,7 @@ def test_cross_validation_properties(spark, planted):
 
 
 def test_folds_that_grow_together_stop_by_their_mean(spark, planted, monkeypatch):
-    folds = assign_folds(planted.where("is_labelled"), "SK_ID_CURR")
+    folds = assign_folds(planted.where("TARGET is not null"), "SK_ID_CURR")
     params = BoostingParams(boosting_type="goss", max_depth=2, min_child_samples=5, colsample_bytree=1.0, reg_alpha=0.1, reg_lambda=0.5, patience=8)
     monkeypatch.setattr(workflow, "prepare", lambda *_: workflow.PreparedData(planted, ["signal", "noise"], folds, "planted"))
     curve = workflow.validation_curve(spark, "planted", params)
@@ -107,9 +104,8 @@ def test_column_of_categories_stays_categorical(spark):
     rows = spark.range(0, 1600).select(
         F.col("id").alias("SK_ID_CURR"), (F.col("id") % 80).cast("int").alias("town"),
         (F.pmod(F.xxhash64(F.col("id") % 80), F.lit(2))).alias("TARGET"))
-    learner, _ = assemble(rows, ["town"])
-    assert categorical_predictors(learner) == {0}
-    binning = find_bins(learner, 1)
+    learner = learner_rows(rows, ["town"], ["town"])
+    binning = find_bins(learner, ["town"], ["town"])
     binned = binning.apply(learner).withColumn("fold", (F.col("SK_ID_CURR") / 800).cast("int"))
     params = BoostingParams(max_depth=1, min_child_samples=1, colsample_bytree=1.0, patience=1)
     nodes = fit_models(binned, binning, [params], [0, 1])
