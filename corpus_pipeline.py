@@ -10,6 +10,8 @@ the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,27 +22,40 @@ from ledgerline.llm.tables import read, save
 LEAST_LANGUAGE_SCORE = 0.25
 
 
+# Columns that stages work on.
+USED = ("doc_id", "text", "lang", "source")
+
+
+def keeping_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` for the rows that ``work`` returns.
+
+    While it works, all columns but USED have neutral names, so none meets a
+    column that an operator adds.
+    """
+    names = [c if c in USED else f"in_{i}" for i, c in enumerate(docs.columns)]
+    return work(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or unlike every language in the ``lang`` column."""
-    found = language.identify_language(docs, language.language_profiles(docs))
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    return keeping_columns(docs, lambda own: language.identify_language(own, language.language_profiles(own)).where(known))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
-    return simhash.keep_one_per_group(docs)
+    return keeping_columns(docs, simhash.keep_one_per_group)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    marked = decontamination.mark_contaminated(docs, read(spark, folder, "benchmark"))
-    return marked.where(F.col("n_hit") == 0).select(docs.columns)
+    items = read(spark, folder, "benchmark")
+    return keeping_columns(docs, lambda own: decontamination.mark_contaminated(own, items).where(F.col("n_hit") == 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target sizes."""
-    return mixing.mix(docs).select(docs.columns)
+    return keeping_columns(docs, mixing.mix)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
