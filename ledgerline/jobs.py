@@ -27,6 +27,7 @@ from ledgerline.plans import installments as INS
 from ledgerline.plans import matrix as M
 from ledgerline.plans import pos_cash as POS
 from ledgerline.plans import previous as P
+from ledgerline.plans import reports as R
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import Tables, read_stage, write_stage
 
@@ -562,6 +563,30 @@ def hyperparameter_trial_log(spark, folder, trials: int = 50):
     return _out("hyperparameter_trial_log", log)
 
 
+def score_band_report(spark, folder):
+    """Default rate, captured defaults and separation over ten bands of the out-of-fold score."""
+    from ledgerline.modeling.workflow import train
+    path = run_folder(spark, "reports", "score_bands", folder)
+    return _out("score_band_report", R.score_bands(train(spark, folder).out_of_fold, path))
+
+
+def feature_drift_report(spark, folder):
+    """Shares of missing values and stability index of every predictor, labelled against new
+    applications.
+    """
+    from ledgerline.modeling.workflow import prepare
+    data = prepare(spark, folder)
+    path = run_folder(spark, "reports", "feature_drift", folder)
+    features = [c for c in data.matrix.columns if c not in (KEY, "TARGET")]
+    return _out("feature_drift_report", R.feature_drift(data.matrix, features, A.CATEGORICAL_FEATURES, path))
+
+
+def delinquency_curve_by_product(spark, folder):
+    """Share of earlier loans ever late by month on book, per contract type and yield group."""
+    t = _tables(spark, folder)
+    return _out("delinquency_curve_by_product", R.delinquency_curve(t.previous_application, t.pos_cash_balance))
+
+
 def leak_free_out_of_fold_predictions(spark, folder):
     """Out-of-fold probabilities by models whose encodings, peer statistics and stopping round
     never saw the scored fold.

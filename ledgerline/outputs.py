@@ -567,4 +567,15 @@ OUTPUT_COLUMNS = {
     "new_application_scoring_stream": (
         "SK_ID_CURR bigint, score double"
     ),
+    "score_band_report": (
+        "band int, rows bigint, defaults bigint, default_rate double, min_score double, max_score double, "
+        "mean_score double, default_capture double, repaid_capture double, separation double"
+    ),
+    "feature_drift_report": (
+        "feature string, base_missing double, new_missing double, psi double"
+    ),
+    "delinquency_curve_by_product": (
+        "NAME_CONTRACT_TYPE string, NAME_YIELD_GROUP string, month_on_book bigint, loans bigint, late_loans bigint, "
+        "late_15_loans bigint, late_share double, late_15_share double"
+    ),
 }
