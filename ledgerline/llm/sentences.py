@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import numbered, save, text_tag
 
-RUN = 2
+RUN = 3
 # A sentence starts after a line break, or after a full stop, question or
 # exclamation mark and a blank.  Splitting there loses no character.
 SENTENCE_START = r"(?<=[.!?]\s|\n)(?=\S)"
@@ -27,7 +27,9 @@ def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
         xxhash64(transform(slice(s, i, {run}), x -> rtrim(' \\n\\r\\t', x))))""")
     runs = save(split.select("doc_id", "tag", F.posexplode(hashed).alias("at", "run")), "sentence-runs")
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "tag", "at")
-    first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first"))
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first")
+    # Joined to a saved table, the rows of a run that stands everywhere are split over several tasks.
+    first = save(first, "first-runs")
     return (runs.join(first, "run").where(place != F.col("first"))
             .groupBy(F.col("doc_id").alias("id"), F.col("tag").alias("hash")).agg(F.collect_set("at").alias("starts")))
 

@@ -98,13 +98,14 @@ def test_passages_do_not_depend_on_slices(docs, monkeypatch):
     same(passages.remove_repeated_passages(docs).select(columns).collect(), whole)
 
 
-def test_sentence_runs_match_brute_force(docs, empty, rows):
+@pytest.mark.parametrize("length", [2, sentences.RUN])
+def test_sentence_runs_match_brute_force(docs, empty, rows, length):
     seen: dict[tuple, tuple] = {}
     split = {(i, t): re.split(r"(?:(?<=[.!?]\s)|(?<=\n))(?=\S)", t) if (t or "").strip(" ") else [] for i, t, *_ in rows}
 
     def runs(s):
-        for k in range(max(len(s) - 1, 1) if s else 0):
-            yield k, tuple(x.rstrip(" \n\r\t") for x in s[k:k + 2])
+        for k in range(max(len(s) - length + 1, 1) if s else 0):
+            yield k, tuple(x.rstrip(" \n\r\t") for x in s[k:k + length])
 
     for (i, t), s in split.items():
         for k, run in runs(s):
@@ -112,9 +113,9 @@ def test_sentence_runs_match_brute_force(docs, empty, rows):
     expected = []
     for i, t, *_ in rows:
         s = split[i, t]
-        gone = {x for k, run in runs(s) if seen[run] != (2**63 - 1 if i is None else i, t, k) for x in (k, k + 1) if x < len(s)}
+        gone = {x for k, run in runs(s) if seen[run] != (2**63 - 1 if i is None else i, t, k) for x in range(k, k + length) if x < len(s)}
         expected.append((i, len(gone), "".join(x for k, x in enumerate(s) if k not in gone) if gone else t))
-    found = sentences.remove_repeated_runs(docs)
+    found = sentences.remove_repeated_runs(docs, run=length)
     assert found.columns == [*docs.columns, "n_sentences", "n_removed", "n_spans"]
     same([(r.doc_id, r.n_removed, r.text) for r in found.collect()], expected)
     assert sentences.remove_repeated_runs(empty).count() == 0
