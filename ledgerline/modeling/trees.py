@@ -18,6 +18,8 @@ import numpy as np
 TOP_SHARE, OTHER_SHARE = 0.2, 0.1
 # Pulls the order of rare categories towards 0.
 CATEGORY_SMOOTHING = 10.0
+# Added to the L2 penalty where a split chooses among categories, which fit by chance more easily than thresholds.
+CATEGORY_PENALTY = 10.0
 # Rows whose bins are counted at once.
 COUNTED_ROWS = 20_000
 
@@ -27,13 +29,13 @@ class BoostingParams:
     """Settings of one boosted-tree model.  There is no limit to the rounds: training ends by ``patience``."""
 
     boosting_type: str = "gbdt"       # "goss": every round sees the rows with large gradients and a sample of the others
-    learning_rate: float = 0.1
+    learning_rate: float = 0.05
     num_leaves: int = 31
     max_depth: int = 6
-    min_child_samples: int = 20       # rows in a leaf, at least
+    min_child_samples: int = 40       # rows in a leaf, at least
     min_split_gain: float = 0.0
     reg_alpha: float = 0.0            # L1 and L2 penalty of leaf values
-    reg_lambda: float = 0.0
+    reg_lambda: float = 5.0
     colsample_bytree: float = 0.508716
     subsample: float = 1.0            # share of rows per round
     is_unbalance: bool = False        # weight positives by negatives / positives
@@ -83,7 +85,8 @@ def grow(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, columns: np.nda
     offset = np.arange(len(columns)) * width
     own = np.ascontiguousarray(bins[:, columns])
     by_category = np.flatnonzero(nominal[columns])
-    quality = lambda g, h: shrunk(g, p) ** 2 / (h + p.reg_lambda + 1e-12)
+    quality = lambda g, h, extra=0.0: shrunk(g, p) ** 2 / (h + p.reg_lambda + extra + 1e-12)
+    penalty = np.repeat(np.where(nominal[columns], CATEGORY_PENALTY, 0.0), width)
 
     def sums(rows: np.ndarray) -> np.ndarray:
         """Slope, curve and rows in each bin of each column."""
@@ -107,7 +110,8 @@ def grow(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, columns: np.nda
         if not len(allowed):
             return None
         g, h = left[0, allowed], left[1, allowed]
-        gains = quality(g, h) + quality(whole[0] - g, whole[1] - h)
+        extra = penalty[allowed]
+        gains = quality(g, h, extra) + quality(whole[0] - g, whole[1] - h, extra)
         best = int(np.argmax(gains))
         gain = gains[best] - quality(whole[0], whole[1])
         if gain <= max(p.min_split_gain, 1e-9):
