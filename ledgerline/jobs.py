@@ -23,6 +23,7 @@ from ledgerline.plans import application as A
 from ledgerline.plans import bureau as B
 from ledgerline.plans import credit_card as CC
 from ledgerline.plans import cross as XF
+from ledgerline.plans import decisions as D
 from ledgerline.plans import installments as INS
 from ledgerline.plans import matrix as M
 from ledgerline.plans import pos_cash as POS
@@ -587,6 +588,26 @@ def delinquency_curve_by_product(spark, folder):
     return _out("delinquency_curve_by_product", R.delinquency_curve(t.previous_application, t.pos_cash_balance))
 
 
+def external_loan_roll_rates(spark, folder):
+    """How external loans move between arrears statuses from month to month, per credit type."""
+    t = _tables(spark, folder)
+    return _out("external_loan_roll_rates", R.roll_rates(t.bureau, t.bureau_balance))
+
+
+def past_decision_training_set(spark, folder):
+    """Approved earlier applications as training examples that know nothing later than their decision."""
+    t = _tables(spark, folder)
+    return _out("past_decision_training_set", D.past_decisions(t.previous_application, t.installments_payments, t.bureau))
+
+
+def expected_loss_by_segment(spark, folder):
+    """Expected credit loss per contract and income type, for labelled and new applications."""
+    from ledgerline.modeling.workflow import train
+    t, run = _tables(spark, folder), train(spark, folder)
+    applications = A.cleaned_applications(t.application_train, t.application_test)
+    return _out("expected_loss_by_segment", R.expected_loss(applications, run.out_of_fold, run.test_scores.withColumnRenamed("TARGET", "PREDICTIONS")))
+
+
 def leak_free_out_of_fold_predictions(spark, folder):
     """Out-of-fold probabilities by models whose encodings, peer statistics and stopping round
     never saw the scored fold.

@@ -578,4 +578,18 @@ OUTPUT_COLUMNS = {
         "NAME_CONTRACT_TYPE string, NAME_YIELD_GROUP string, month_on_book bigint, loans bigint, late_loans bigint, "
         "late_15_loans bigint, late_share double, late_15_share double"
     ),
+    "external_loan_roll_rates": (
+        "CREDIT_TYPE string, from_status string, to_status string, moves bigint, share double"
+    ),
+    "past_decision_training_set": (
+        "SK_ID_PREV bigint, SK_ID_CURR bigint, DAYS_DECISION double, AMT_CREDIT double, AMT_ANNUITY double, earlier_applications bigint, "
+        "earlier_refusals bigint, external_loans bigint, external_credit double, payments bigint, mean_dpd double, max_dpd double, late_15 int"
+    ),
+    "expected_loss_by_segment": (
+        "population string, NAME_CONTRACT_TYPE string, NAME_INCOME_TYPE string, applications bigint, defaults bigint, exposure double, "
+        "mean_pd double, expected_loss double"
+    ),
+    "score_reason_codes": (
+        "SK_ID_CURR bigint, rank int, feature string, contribution double, rest double, base double, margin double, score double"
+    ),
 }

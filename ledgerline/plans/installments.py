@@ -13,7 +13,7 @@ Hot applicants are expected: every per-applicant result is an aggregate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import expressions as X
@@ -74,6 +74,11 @@ def grouped_payments(payments: DataFrame) -> DataFrame:
         F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("AMT_PAYMENT_GROUPED"))
 
 
+def days_past_due() -> Column:
+    """Days between the due day and the payment, 0 for a payment on time."""
+    return X.positive_part(F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT"))
+
+
 def payment_behaviour(payments: DataFrame, corrected: bool = False) -> DataFrame:
     """Row measures of every payment row (repeats kept).
 
@@ -83,13 +88,12 @@ def payment_behaviour(payments: DataFrame, corrected: bool = False) -> DataFrame
     instalment number); AQE broadcasts it when it is small.
     """
     df = payments.join(grouped_payments(payments), on=[LOAN, INSTALMENT], how="left")
-    dpd = X.positive_part(F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT"))
     dbd = X.positive_part(F.col("DAYS_INSTALMENT") - F.col("DAYS_ENTRY_PAYMENT"))
     df = df.withColumns({
         "PAYMENT_DIFFERENCE": F.col("AMT_INSTALMENT") - F.col("AMT_PAYMENT_GROUPED"),
         "PAYMENT_RATIO": X.safe_div("AMT_INSTALMENT", "AMT_PAYMENT_GROUPED"),
         "PAID_OVER_AMOUNT": F.col("AMT_PAYMENT") - F.col("AMT_INSTALMENT"),
-        "DPD": dpd,
+        "DPD": days_past_due(),
         "DBD": dbd,
     })
     late = F.col("DPD") > 0 if corrected else F.col("DBD") > 0
@@ -208,7 +212,6 @@ def dpd_distribution(payments: DataFrame) -> DataFrame:
     NULL.  Median and quartiles are exact; their buffers hold the distinct
     day counts of a group, which are bounded by the day range.
     """
-    dpd = X.positive_part(F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT"))
     df = payments.select(KEY, dpd.alias("DPD"))
     return segmented(df, KEY, [Segment("", DPD_DISTRIBUTION, suffix_case="lower")])
 

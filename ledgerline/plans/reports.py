@@ -1,9 +1,12 @@
-"""Reports for credit decisions: score bands, drift of predictors, delinquency by age of a loan."""
+"""Reports for credit decisions: score bands, expected loss, drift of predictors, delinquency by age of a loan, roll rates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,3 +94,58 @@ def delinquency_curve(previous: DataFrame, snapshots: DataFrame) -> DataFrame:
     summed = per_month.select(*group, "month_on_book", "reported", *[F.sum(c).over(so_far).alias(c) for c in counts]).where("reported > 0")
     return summed.select(*group, "month_on_book", *counts, (F.col("late_loans") / F.col("loans")).alias("late_share"),
                          (F.col("late_15_loans") / F.col("loans")).alias("late_15_share"))
+
+
+def roll_rates(loans: DataFrame, months: DataFrame) -> DataFrame:
+    """Moves of external loans between arrears statuses from one month to the next, per credit type.
+
+    Only steps between two reported months that follow each other count; a
+    repeated month counts once.  ``share`` is the part of all moves with the
+    same credit type and first status.
+    """
+    reported = months.where("MONTHS_BALANCE is not null").groupBy("SK_ID_BUREAU").agg(
+        F.sort_array(F.collect_set(F.struct(F.col("MONTHS_BALANCE").alias("month"), F.col("STATUS").alias("status")))).alias("m"))
+    steps = F.expr("""filter(transform(sequence(1, size(m) - 1), i -> struct(m[i].month - m[i - 1].month as gap,
+        m[i - 1].status as from_status, m[i].status as to_status)), s -> s.gap = 1)""")
+    types = loans.groupBy("SK_ID_BUREAU").agg(F.first("CREDIT_TYPE").alias("CREDIT_TYPE"))
+    moves = (reported.where("size(m) > 1").join(types, "SK_ID_BUREAU", "left").select("CREDIT_TYPE", F.inline(steps))
+             .groupBy("CREDIT_TYPE", "from_status", "to_status").agg(F.count("*").alias("moves")))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("CREDIT_TYPE", "from_status")))
+
+
+def default_probabilities(scores: DataFrame) -> tuple[list[float], list[float]]:
+    """Scores at which the calibrated probability of default may change, ascending, and the probability from each on.
+
+    The probability is the non-decreasing function of ``PREDICTIONS`` with
+    the least squared error against ``TARGET``.  It has at most about
+    n^(2/3) steps for n rows, since no two of them share a default rate.
+    """
+    per_score = scores.groupBy("PREDICTIONS").agg(F.avg(LABEL).alias("rate"), F.count("*").cast("double").alias("rows"))
+    if per_score.isEmpty():
+        return [], []
+    fitted = IsotonicRegression(featuresCol="PREDICTIONS", labelCol="rate", weightCol="rows").fit(per_score)
+    return fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist()
+
+
+def expected_loss(applications: DataFrame, labelled: DataFrame, new: DataFrame) -> DataFrame:
+    """Defaults, exposure and expected loss per population, contract type and income type.
+
+    ``labelled`` has ``SK_ID_CURR, PREDICTIONS, TARGET``, ``new`` has
+    ``SK_ID_CURR, PREDICTIONS``.  Scores below all labelled ones get the
+    lowest probability.  A missing credit amount counts as 0, and nothing of
+    a defaulted loan is recovered.
+    """
+    scores, rates = default_probabilities(labelled)
+
+    @F.pandas_udf("double")
+    def probability(score: pd.Series) -> pd.Series:
+        return pd.Series(np.array(rates)[np.maximum(np.searchsorted(scores, score, side="right") - 1, 0)] if rates else np.nan, score.index)
+
+    both = labelled.select(KEY, "PREDICTIONS", F.col(LABEL).alias("label"), F.lit("labelled").alias("population")).unionByName(
+        new.select(KEY, "PREDICTIONS", F.lit(None).cast("int").alias("label"), F.lit("new").alias("population")))
+    amount = F.coalesce("AMT_CREDIT", F.lit(0.0))
+    segment = ["NAME_CONTRACT_TYPE", "NAME_INCOME_TYPE"]
+    return (both.withColumn("pd", probability("PREDICTIONS")).join(applications.select(KEY, *segment, "AMT_CREDIT"), KEY)
+            .groupBy("population", *segment).agg(
+                F.count("*").alias("applications"), F.sum("label").alias("defaults"), F.sum(amount).alias("exposure"),
+                F.avg("pd").alias("mean_pd"), F.sum(F.col("pd") * amount).alias("expected_loss")))

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerline.plans.reports import feature_drift, score_bands
+from ledgerline.plans.reports import expected_loss, feature_drift, score_bands
 from ledgerline.sources.ingest import ingest_files
 from ledgerline.sources.schemas import schema_of
 
@@ -71,3 +71,32 @@ def test_not_a_number_becomes_null(spark, tmp_path):
     (tmp_path / "paid.csv").write_text(",".join(names) + "\n" + "1,2,NaN,3,-0.1,1.0E7,NaN,12345678.123456789\n")
     row = ingest_files(spark, {"installments_payments": f"{tmp_path}/paid.csv"}, f"{tmp_path}/out").tables["installments_payments"].first()
     assert tuple(row) == (1, 2, None, 3, -0.1, 1e7, None, 12345678.123456789)
+
+
+def test_calibrated_losses_follow_the_best_rising_function(spark):
+    random_ = random.Random(5)
+    labelled = [(i, random_.randrange(12) / 10, int(random_.random() < 0.4)) for i in range(60)]
+    new = [(100, -1.0), (101, 0.35), (102, 9.0)]
+    applications = [(i, random_.choice(["a", None]), "x", random_.choice([None, 10.0, 20.0])) for i in [*range(60), 100, 101, 102]]
+    # Least squares under a rising function: the greatest of the least averages of stretches around a score.
+    scores = sorted({s for _, s, _ in labelled})
+    mean = lambda lo, hi: np.mean([y for _, s, y in labelled if lo <= s <= hi])
+    fitted = {s: max(min(mean(lo, hi) for hi in scores if hi >= s) for lo in scores if lo <= s) for s in scores}
+    chance = lambda s: fitted[max([x for x in scores if x <= s], default=scores[0])]
+    known = {i: ("labelled", chance(s), y) for i, s, y in labelled} | {i: ("new", chance(s), None) for i, s in new}
+    want: dict = {}
+    for i, contract, income, amount in applications:
+        population, pd_, label = known[i]
+        row = want.setdefault((population, contract, income), [0, None if label is None else 0, 0.0, 0.0, 0.0])
+        row[0] += 1
+        row[1] = None if label is None else row[1] + label
+        row[2], row[3], row[4] = row[2] + (amount or 0), row[3] + pd_, row[4] + pd_ * (amount or 0)
+    found = expected_loss(
+        spark.createDataFrame(applications, "SK_ID_CURR long, NAME_CONTRACT_TYPE string, NAME_INCOME_TYPE string, AMT_CREDIT double"),
+        spark.createDataFrame(labelled, "SK_ID_CURR long, PREDICTIONS double, TARGET int"),
+        spark.createDataFrame(new, "SK_ID_CURR long, PREDICTIONS double")).collect()
+    assert len(found) == len(want)
+    for r in found:
+        n, defaults, exposure, total, loss = want[tuple(r)[:3]]
+        assert (r.applications, r.defaults, r.exposure) == (n, defaults, exposure)
+        assert r.mean_pd == pytest.approx(total / n) and r.expected_loss == pytest.approx(loss)
