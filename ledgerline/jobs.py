@@ -608,6 +608,14 @@ def expected_loss_by_segment(spark, folder):
     return _out("expected_loss_by_segment", R.expected_loss(applications, run.out_of_fold, run.test_scores.withColumnRenamed("TARGET", "PREDICTIONS")))
 
 
+def score_reason_codes(spark, folder):
+    """The four predictors that raised each new application's default score most."""
+    from ledgerline.modeling.reasons import reason_codes
+    from ledgerline.modeling.workflow import prepare, train
+    models = train(spark, folder).models
+    return _out("score_reason_codes", reason_codes(models.binned.where("TARGET is null"), models.nodes, models.best_rounds, prepare(spark, folder).predictors))
+
+
 def leak_free_out_of_fold_predictions(spark, folder):
     """Out-of-fold probabilities by models whose encodings, peer statistics and stopping round
     never saw the scored fold.

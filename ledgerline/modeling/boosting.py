@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.modeling.assembly import learner_rows
 from ledgerline.modeling.trees import BoostingParams, Fold, Tree, best_round, boost
 from ledgerline.operators.auc import auc_by_group
+from ledgerline.session import ship_package
 from ledgerline.sources.tables import saved
 
 KEY = "SK_ID_CURR"
@@ -49,6 +50,7 @@ class Binning:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace the array ``features`` by ``bins``, one byte per predictor; other columns stay."""
+        ship_package(rows.sparkSession)
         edges, others = self.edges, [c for c in rows.columns if c != "features"]
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +77,7 @@ def some_rows(rows: DataFrame, most: int) -> DataFrame:
 
 def find_bins(rows: DataFrame, predictors: Sequence[str], categorical: Sequence[str] = ()) -> Binning:
     """Quantiles of every numeric predictor over about BINNED_ROWS of ``rows``, missing values apart."""
+    ship_package(rows.sparkSession)
     nominal = [c in categorical for c in predictors]
     shares = np.arange(1, MAX_BINS - 1) / (MAX_BINS - 1)
 
@@ -95,6 +98,7 @@ def fitting_rows(labelled: DataFrame) -> DataFrame:
 
 def per_model(rows: DataFrame, models: int, folds: Sequence[int], together: bool) -> DataFrame:
     """``rows`` once for each task: one per model and fold, or one per model when its folds stop ``together``."""
+    ship_package(rows.sparkSession)
     tasks = [m * 1000 + f for m in range(models) for f in ([0] if together else folds)]
     copies = rows.select("fold", F.col(LABEL).cast("double").alias("label"), "bins", F.explode(F.array(*map(F.lit, tasks))).alias("task"), F.xxhash64(KEY).alias("place"))
     # More partitions than tasks, so that hardly two meet in one.
@@ -167,10 +171,10 @@ def used_nodes(nodes: DataFrame, best: dict[int, int]) -> DataFrame:
     return nodes.where(F.col("round") <= last[F.col("fold")])
 
 
-def score(binned: DataFrame, nodes: DataFrame, best: dict[int, int]) -> DataFrame:
-    """``binned`` without ``bins`` and with ``scores``: the probability by each fold's model, in order of the folds.
+def fold_models(nodes: DataFrame, best: dict[int, int]) -> list[tuple[float, list[Tree]]]:
+    """First margin and trees of each fold's model, in order of the folds.
 
-    The trees are broadcast; their number depends on the rounds, not on the rows.
+    Their number depends on the rounds, not on the rows.
     """
     table = used_nodes(nodes, best).orderBy("fold", "round", "node").toArrow()
     models: list[tuple[float, list[Tree]]] = []
@@ -183,6 +187,13 @@ def score(binned: DataFrame, nodes: DataFrame, best: dict[int, int]) -> DataFram
         if number[a] == 1:
             models.append((float(start[0]), []))
         models[-1][1].append(Tree(feature, left[a:b], child, value, gain, rows))
+    return models
+
+
+def score(binned: DataFrame, nodes: DataFrame, best: dict[int, int]) -> DataFrame:
+    """``binned`` without ``bins`` and with ``scores``: the probability by each fold's model, in order of the folds."""
+    ship_package(binned.sparkSession)
+    models = fold_models(nodes, best)
     shared = binned.sparkSession.sparkContext.broadcast(models)
     others = [c for c in binned.columns if c != "bins"]
 
@@ -215,6 +226,7 @@ class CrossValidation:
     importance: DataFrame       # feature, gain, split
     best_rounds: dict[int, int]
     nodes: DataFrame
+    binned: DataFrame           # SK_ID_CURR, TARGET, fold, bins
 
 
 def cross_validate(spark: SparkSession, matrix: DataFrame, folds: DataFrame, predictors: list[str],
@@ -239,7 +251,7 @@ def cross_validate(spark: SparkSession, matrix: DataFrame, folds: DataFrame, pre
         KEY, F.element_at("scores", place).alias("PREDICTIONS"), F.col(LABEL).cast("int").alias(LABEL), "fold")
     mean = F.aggregate("scores", F.lit(0.0), lambda a, x: a + x) / F.size("scores")
     return CrossValidation(out_of_fold, scored.where("TARGET is null").select(KEY, mean.alias(LABEL)), learning_curve(nodes),
-                           importance_table(nodes, best, predictors), best, nodes)
+                           importance_table(nodes, best, predictors), best, nodes, binned)
 
 
 def fold_auc_report(oof: DataFrame) -> DataFrame:
