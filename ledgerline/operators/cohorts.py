@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 def _stat(stat: str, c: Column, accuracy: int) -> Column:
     if stat == "mean":
         return F.avg(c)
-    if stat == "buffered_median":
-        return F.median(c)
     if stat == "approx_median":
         return F.percentile_approx(c, 0.5, accuracy).cast("double")
     if stat == "std":
@@ -32,100 +30,65 @@ def _stat(stat: str, c: Column, accuracy: int) -> Column:
     raise ValueError(f"unsupported cohort statistic {stat!r}")
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str | Column],
-                  accuracy: int = 10000) -> DataFrame:
-    """Exact median (mean of the middle two) of each measure per group.
+def exact_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], brackets: DataFrame) -> DataFrame:
+    """``keys, medians``: the exact median (mean of the middle two) of each measure, by its number.
 
-    No group is ever held whole by one task: ``percentile_approx`` (rank
-    error at most n/accuracy, merged map-side) brackets the middle ranks;
-    rows below the bracket are counted; only the rows inside the bracket --
-    about 6n/accuracy of a group -- are ranked with a window to find the
-    exact middle values.  Output: ``keys..., <measure names>``.
+    ``brackets`` has for each group an array ``near`` with, per measure, the
+    number ``n`` of values and two of them, ``low`` and ``high``, between
+    which the middle ones lie.  Values below are only counted, and equal ones
+    are counted together before they are shuffled, so no task ever holds a
+    group or all copies of one value.
     """
     keys = list(keys)
-    names = list(measures)
-    long = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(n).alias("_m"), (F.col(c) if isinstance(c, str) else c)
-                 .cast("double").alias("_v")) for n, c in measures.items()])).alias("_kv")
-    ).select(*keys, "_kv._m", "_kv._v")
-    not_null = F.col("_v").isNotNull()
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    long = long.where(not_null)
-    group = keys + ["_m"]
-    d = 3.0 / accuracy
-    bracket = F.percentile_approx("_v", F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d))),
-                                  accuracy)
-    stats = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), bracket.alias("_br"))
-    rows = long.join(stats, on=group)
-    lo, hi = F.col("_br")[0], F.col("_br")[1]
-    below = rows.groupBy(*group).agg(
-        F.first("_n").alias("_n"), F.count(F.when(F.col("_v") < lo, 1)).alias("_below"))
-    inside = rows.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).select(*group, "_v")
-    ranked = inside.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*group).orderBy("_v"))).join(below, on=group)
-    rank = F.col("_r") + F.col("_below")
-    first_mid = F.floor((F.col("_n") + 1) / 2)
-    second_mid = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.where((rank == first_mid) | (rank == second_mid))
-    per_measure = middle.groupBy(*group).agg(F.avg("_v").alias("_median"))
-    return per_measure.groupBy(*keys).pivot("_m", names).agg(F.first("_median"))
-
-
-# Largest group for which an exact median may buffer the group's values in
-# one task (Spark's ``median`` keeps a map of the group's distinct values).
-BUFFERED_MEDIAN_LIMIT = 1_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group (one small aggregation job)."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
+    own = rows.select(*keys, F.array(*[c.cast("double") for c in measures]).alias("_values")).join(brackets.select(*keys, "near"), keys)
+    value, low = F.col("_value"), F.col("_near.low")
+    counted = (own.select(*keys, "near", F.posexplode("_values").alias("_measure", "_value"))
+               .withColumn("_near", F.col("near")[F.col("_measure")]).where(value <= F.col("_near.high"))
+               .groupBy(*keys, "_measure", F.col("_near.n").alias("_n"), F.when(value >= low, value).alias("_value")).agg(F.count("*").alias("_rows")))
+    up_to = F.sum("_rows").over(Window.partitionBy(*keys, "_measure").orderBy(F.asc_nulls_first("_value")))
+    ranked = counted.withColumn("_up_to", up_to)
+    holds = lambda rank: (F.col("_up_to") >= rank) & (F.col("_up_to") - F.col("_rows") < rank)
+    first, second = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = ranked.where(holds(first) | holds(second)).groupBy(*keys, "_measure").agg(F.avg("_value").alias("_median"))
+    return middle.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_measure", "_median"))).alias("medians"))
 
 
 def cohort_stats(df: DataFrame, keys: Sequence[str],
                  spec: Mapping[str, tuple[str | Column, str]],
-                 accuracy: int = 10000,
-                 buffered_limit: int = BUFFERED_MEDIAN_LIMIT) -> DataFrame:
+                 accuracy: int = 10000) -> DataFrame:
     """Statistics per group: ``{output_name: (value column, stat)}``.
 
     ``stat`` is ``mean``, ``median`` (exact, mean of the middle two),
-    ``buffered_median`` (Spark's ``median``), ``approx_median``
-    (``percentile_approx`` with the given accuracy), ``std`` (sample),
-    ``sum`` or ``count``.  Groups with a NULL key are dropped.
+    ``approx_median`` (``percentile_approx`` with the given accuracy),
+    ``std`` (sample), ``sum`` or ``count``.  Groups with a NULL key are
+    dropped.
 
-    For ``median`` the largest group is measured first: when no group has
-    more than ``buffered_limit`` rows, Spark's ``median`` runs inside the
-    same aggregation (its per-group buffer is bounded by that size);
-    otherwise :func:`exact_medians` computes it without holding any group
-    whole.
+    One aggregation computes all other statistics and, for each median, two
+    close values around it; :func:`exact_medians` then counts its way to the
+    middle.
     """
-    not_null = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        not_null = cond if not_null is None else not_null & cond
-    rows = df.where(not_null)
-    buffered = (any(stat == "median" for _, stat in spec.values())
-                and largest_group(rows, keys) <= buffered_limit)
-    exprs = []
-    medians = {}
-    for name, (value, stat) in spec.items():
-        c = F.col(value) if isinstance(value, str) else value
-        if stat == "median" and not buffered:
-            medians[name] = c
-        else:
-            kind = "buffered_median" if stat == "median" else stat
-            exprs.append(_stat(kind, c, accuracy).alias(name))
-    out = rows.groupBy(*keys).agg(*exprs) if exprs else rows.select(*keys).distinct()
-    if medians:
-        out = out.join(exact_medians(rows, keys, medians, accuracy), on=list(keys), how="left")
-    return out.select(*keys, *spec.keys())
+    keys = list(keys)
+    rows = df.dropna(subset=keys)
+    value = {name: F.col(v) if isinstance(v, str) else v for name, (v, _) in spec.items()}
+    medians = [name for name, (_, stat) in spec.items() if stat == "median"]
+    out = [_stat(stat, value[name], accuracy).alias(name) for name, (_, stat) in spec.items() if stat != "median"]
+    if not medians:
+        return rows.groupBy(*keys).agg(*out)
+    # A value found for a share of the rows is off by n / accuracy ranks at most.
+    shares = F.array(F.lit(max(0.0, 0.5 - 3 / accuracy)), F.lit(min(1.0, 0.5 + 3 / accuracy)))
+    near = []
+    for name in medians:
+        found = F.percentile_approx(value[name].cast("double"), shares, accuracy)
+        near.append(F.struct(F.count(value[name]).alias("n"), found[0].alias("low"), found[1].alias("high")))
+    stats = rows.groupBy(*keys).agg(*out, F.array(*near).alias("near"))
+    exact = exact_medians(rows, keys, [value[name] for name in medians], stats)
+    return stats.join(exact, keys, "left").select(*keys, *[
+        F.col("medians")[medians.index(name)].alias(name) if name in medians else F.col(name) for name in spec])
 
 
 def attach_cohort_stats(df: DataFrame, keys: Sequence[str],
                         spec: Mapping[str, tuple[str | Column, str]],
-                        accuracy: int = 10000,
-                        buffered_limit: int = BUFFERED_MEDIAN_LIMIT) -> DataFrame:
+                        accuracy: int = 10000) -> DataFrame:
     """``df`` with its group's statistics added as columns (left join)."""
-    stats = cohort_stats(df, keys, spec, accuracy, buffered_limit)
+    stats = cohort_stats(df, keys, spec, accuracy)
     return df.join(stats, on=list(keys), how="left")

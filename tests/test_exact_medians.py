@@ -1,4 +1,4 @@
-"""Bracketed exact medians against a brute-force pandas median."""
+"""Exact medians of groups of any size against pandas."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerline.operators.cohorts import exact_medians
+from ledgerline.operators.cohorts import cohort_stats
 
 
 @pytest.mark.parametrize("accuracy", [50, 10000])
@@ -17,26 +17,20 @@ def test_exact_medians_match_brute_force(spark, accuracy):
     a = np.round(rng.normal(0, 10, len(g)), 1)
     b = rng.integers(0, 5, len(g)).astype(float)
     a[rng.random(len(g)) < 0.1] = np.nan
+    a[-1] = np.nan
     pdf = pd.DataFrame({"g": g, "a": a, "b": b})
+    # Half of the largest group shares one value.
+    pdf.loc[:3000, "b"] = 2.0
     df = spark.createDataFrame(pdf).replace(float("nan"), None)
-    got = exact_medians(df, ["g"], {"A": "a", "B": "b"}, accuracy).toPandas().set_index("g")
-    want = pdf.groupby("g")[["a", "b"]].median()
-    for key, row in want.iterrows():
-        for col, out in (("a", "A"), ("b", "B")):
-            if np.isnan(row[col]):
-                assert key not in got.index or pd.isna(got.loc[key, out])
-            else:
-                assert got.loc[key, out] == pytest.approx(row[col], abs=1e-12), (key, col)
+    spec = {"A": ("a", "median"), "S": ("b", "std"), "B": ("b", "median"), "N": ("a", "count")}
+    got = cohort_stats(df, ["g"], spec, accuracy).toPandas().set_index("g").sort_index()
+    want = pdf.groupby("g").agg(A=("a", "median"), S=("b", "std"), B=("b", "median"), N=("a", "count"))
+    pd.testing.assert_frame_equal(got, want, check_dtype=False, check_index_type=False, atol=1e-12)
 
 
-def test_both_median_strategies_agree(spark):
-    from ledgerline.operators.cohorts import cohort_stats
-    rng = np.random.default_rng(3)
-    pdf = pd.DataFrame({"g": rng.integers(0, 5, 3000), "x": np.round(rng.normal(size=3000), 2)})
-    df = spark.createDataFrame(pdf)
-    spec = {"m": ("x", "median"), "s": ("x", "std")}
-    small = cohort_stats(df, ["g"], spec).toPandas().set_index("g").sort_index()
-    large = cohort_stats(df, ["g"], spec, buffered_limit=10).toPandas().set_index("g").sort_index()
-    want = pdf.groupby("g")["x"].median().sort_index()
-    assert np.allclose(small["m"], want) and np.allclose(large["m"], want)
-    assert np.allclose(small["s"], large["s"])
+def test_groups_with_a_missing_key_are_left_out(spark):
+    rows = [(1, None, 5.0), (None, "x", 6.0), (1, "x", 7.0), (1, "x", 8.0), (2, "x", None)]
+    df = spark.createDataFrame(rows, "g int, h string, v double")
+    found = {tuple(r)[:2]: r.m for r in cohort_stats(df, ["g", "h"], {"m": ("v", "median")}).collect()}
+    assert found == {(1, "x"): 7.5, (2, "x"): None}
+    assert cohort_stats(df.where("false"), ["g"], {"m": ("v", "median")}).count() == 0
