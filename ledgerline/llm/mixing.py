@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import numbered
 
 BLOCKS = 1024
+# Random orders of a source's blocks that are tried for its last pass.
+ORDERS = 64
 
 
 def word_count(text: str = "text") -> Column:
@@ -105,17 +107,23 @@ def draw_blocks(docs: DataFrame, share: float = 1.5, max_passes: int = 2, weight
     result has a row for every block: ``source, block, source_size, target``
     and ``shards``, an array with the output shard of each copy.
     """
+    in_order = f"""sort_array(transform(blocks, b -> struct(
+        xxhash64({seed}, {{0}}, b.block, source) as draw, b.block as block, b.words as words)))"""
     blocks = docs.groupBy("source", block_of("key", seed).alias("block")).agg(F.sum("size").alias("words"))
     sources = blocks.groupBy("source").agg(
         F.sum("words").alias("source_size"),
-        F.sort_array(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "block", "source").alias("draw"), "block", "words"))).alias("blocks"))
+        F.sort_array(F.collect_list(F.struct("block", "words"))).alias("blocks"))
     chosen = (source_targets(sources, share, max_passes, weights)
               .withColumn("passes", F.least(F.lit(max_passes), F.coalesce(F.expr("cast(try_divide(target, source_size) as int)"), F.lit(0))))
               .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
-              # Take permuted blocks as long as they fit into what is left of the target.
-              .withColumn("part", F.expr("""aggregate(blocks, named_struct('left', rest, 'blocks', cast(array() as array<int>)),
-                  (a, b) -> if(b.words <= a.left and passes < """ + str(max_passes) + """,
-                      named_struct('left', a.left - b.words, 'blocks', concat(a.blocks, array(b.block))), a))"""))
+              # Take permuted blocks as long as they fit into what is left of the target, in the order that leaves least of it.
+              # That order is bound to a lambda variable, so that it is found once and not for each block.
+              .withColumn("part", F.expr(f"""transform(
+                  array(array_min(transform(sequence(1, {ORDERS}), k -> struct(
+                      aggregate({in_order.format("k")}, rest, (a, b) -> if(b.words <= a, a - b.words, a)) as left, k as number))).number),
+                  o -> aggregate({in_order.format("o")}, named_struct('left', rest, 'blocks', cast(array() as array<int>)),
+                      (a, b) -> if(b.words <= a.left and passes < {max_passes},
+                          named_struct('left', a.left - b.words, 'blocks', concat(a.blocks, array(b.block))), a)))[0]"""))
               # One more block, if some other block would end nearer to the target.
               .withColumn("next", F.expr("""array_min(transform(filter(blocks, b -> not array_contains(part.blocks, b.block)),
                   b -> named_struct('miss', abs(b.words - part.left), 'block', b.block)))"""))

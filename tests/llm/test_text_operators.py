@@ -226,6 +226,23 @@ def test_mixture_reaches_its_targets(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(6)
+    sizes = [(f"s{k}", rng.choice([rng.randint(1, 60), rng.randint(100, 900)]), rng.getrandbits(60)) for k in range(12) for _ in range(11)]
+    blocks = mixing.draw_blocks(spark.createDataFrame(sizes, "source string, size long, key long"))
+    keyed = spark.createDataFrame(sizes, "source string, size long, key long").withColumn("block", mixing.block_of("key", 7))
+    taken = keyed.join(blocks, ["source", "block"]).groupBy("source").agg(
+        F.first("target").alias("target"), F.sum(F.col("size") * F.size("shards")).alias("taken")).collect()
+    for r in taken:
+        own = [n for s, n, _ in sizes if s == r.source]
+        sums = {0}
+        for n in own:
+            sums |= {s + n for s in sums}
+        whole = sum(own) * int(r.target // sum(own))
+        nearest = min(abs(whole + s - r.target) for s in sums)
+        assert abs(r.taken - r.target) <= nearest + 0.02 * r.target
+
+
 def test_quotas_are_split_exactly(spark):
     table = spark.createDataFrame([(1, 500), (2, 0), (3, 31)], "number int, quota long")
     parts = mixing.split_quotas(table, 5, seed=1).collect()
