@@ -23,7 +23,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import numbered
+from ledgerline.llm.tables import numbered, save
 
 BLOCKS = 1024
 # Random orders of a source's blocks that are tried for its last pass.
@@ -130,7 +130,8 @@ def draw_blocks(docs: DataFrame, share: float = 1.5, max_passes: int = 2, weight
               .withColumn("part", F.expr("if(next.miss < part.left, concat(part.blocks, array(next.block)), part.blocks)")))
     rows = chosen.select("source", "number", "source_size", "target", "passes", "part", F.explode("blocks.block").alias("block"))
     copies = F.col("passes") + F.array_contains("part", F.col("block")).cast("int")
-    rows = rows.select("source", "number", "source_size", "target", "block", copies.alias("copies"))
+    # Read three times below.
+    rows = save(rows.select("source", "number", "source_size", "target", "block", copies.alias("copies")), "drawn-blocks")
     drawn = (rows.where("copies > 0").select("number", "block", F.explode(F.expr("sequence(1, copies)")).alias("pass"))
              .withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy(
                  "pass", F.xxhash64(F.lit(seed), "pass", "block"), "block"))))
