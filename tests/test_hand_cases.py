@@ -212,3 +212,14 @@ def test_one_hot_names_stay_distinct_for_case_and_space_variants(spark):
     assert len(cols) == 3 and len({c.lower() for c in cols}) == 3
     out = df.withColumns(cols).collect()
     assert [sum(r[c] for c in cols) for r in out] == [1, 1, 1, 0]
+
+
+def test_distribution_of_days_past_due(spark):
+    paid = [(1, 4.0), (1, -2.0), (1, 2.0), (2, 5.0), (2, None)]
+    rows = table(spark, "installments_payments", [
+        dict(SK_ID_PREV=7, SK_ID_CURR=who, DAYS_INSTALMENT=-100.0, DAYS_ENTRY_PAYMENT=None if late is None else late - 100)
+        for who, late in paid])
+    got = by_key(INS.dpd_distribution(rows))
+    assert [got[1][f"DPD_{s}"] for s in ("sum", "mean", "max", "min", "std", "count", "skew", "kurt", "iqr", "median")] == pytest.approx(
+        [6, 2, 4, 0, 2, 3, 0, -1.5, 2, 2])
+    assert (got[2]["DPD_sum"], got[2]["DPD_count"], got[2]["DPD_iqr"], got[2]["DPD_skew"]) == (5, 1, None, None)
