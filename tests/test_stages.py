@@ -7,6 +7,7 @@ import os
 import pytest
 
 from conftest import data_dir
+from ledgerline.plans import matrix
 from ledgerline.plans.matrix import feature_block
 from ledgerline.plans.stages import contents, refresh_blocks, stage_ranges
 from ledgerline.sources.tables import Tables
@@ -45,3 +46,12 @@ def test_only_changed_blocks_are_rebuilt(spark, tmp_path):
         values = fresh[name].dropna().astype(float)
         assert row.filled == len(values)
         assert not len(values) or (row.min_value, row.max_value) == pytest.approx((values.min(), values.max()), abs=1e-9)
+
+
+def test_matrix_is_assembled_from_saved_blocks(spark, monkeypatch):
+    block = spark.range(3).withColumnRenamed("id", "SK_ID_CURR")
+    monkeypatch.setattr(matrix, "feature_blocks", lambda tables, corrected=False: {"application": block})
+    monkeypatch.setattr(matrix, "assemble", lambda blocks: blocks["application"])
+    built = matrix.build_matrix(Tables(spark, "unused"))
+    assert built.inputFiles()
+    assert sorted(r[0] for r in built.collect()) == [0, 1, 2]
