@@ -15,7 +15,7 @@ from compare import assert_same_rows
 from ledgerline import jobs
 from ledgerline.modeling import workflow
 from ledgerline.modeling.assembly import learner_rows
-from ledgerline.modeling.boosting import cross_validate, find_bins, fit_models, held_out_scores, score
+from ledgerline.modeling.boosting import cross_validate, find_bins, fit_models, held_out_scores, rows_in_folds, score, score_held_out
 from ledgerline.modeling.folds import assign_folds
 from ledgerline.modeling.trees import BoostingParams
 from ledgerline.operators.auc import auc
@@ -163,3 +163,46 @@ def test_latest_snapshot_ignores_arrival_order(spark, sf001):
     con.execute(f"CREATE VIEW pos_cash_balance AS SELECT * FROM read_parquet('{sf001}/pos_cash_balance.parquet')")
     want = con.execute(load_queries()["pos_latest_status_stream"]).df()
     assert_same_rows(got, want, list(got.columns))
+
+
+def test_predictors_stay_in_place_when_they_meet_their_folds(spark, tmp_path, monkeypatch):
+    spark.range(200).selectExpr("id as SK_ID_CURR", "cast(id % 3 = 0 as int) as TARGET", "id % 7 as a", "id % 5 as b").coalesce(1).write.parquet(f"{tmp_path}/matrix")
+    matrix = spark.read.parquet(f"{tmp_path}/matrix")
+    data = workflow.PreparedData(matrix, ["a", "b"], assign_folds(matrix, "SK_ID_CURR"), str(tmp_path))
+    monkeypatch.setattr(workflow, "prepare", lambda *_: data)
+    plans, save = [], workflow.saved
+    monkeypatch.setattr(workflow, "saved", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or save(df, path))
+    # Whatever Spark's size estimates say, only the ids move.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _, folds = workflow.binned_rows(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows.count() == 200 and folds == [0, 1, 2, 3, 4]
+    assert "SortMergeJoin" not in plans[0] and "BuildLeft" not in plans[0]
+
+
+def test_rows_to_fit_on_are_bounded_before_they_are_joined(spark):
+    rows = spark.range(3000).selectExpr("id as SK_ID_CURR", "array(1D) as features")
+    folds = assign_folds(rows.where("SK_ID_CURR < 2000"), "SK_ID_CURR")
+    assert rows_in_folds(rows, folds, 2000).count() == 2000
+    assert 350 < rows_in_folds(rows, folds, 500).count() < 650
+
+
+def test_labelled_rows_are_scored_by_the_model_without_their_fold(spark):
+    rows = spark.range(120).selectExpr("id as SK_ID_CURR", "cast(id % 4 = 0 as double) as TARGET", "cast(id % 3 as int) as fold", "array(cast(id % 8 as double)) as features")
+    binning = find_bins(rows, ["a"])
+    binned = binning.apply(rows)
+    nodes = fit_models(binned, binning, [BoostingParams(min_child_samples=2, patience=2)], [0, 1, 2]).cache()
+    best = {0: 1, 1: 2, 2: 3}
+    every = {r["SK_ID_CURR"]: r["scores"][r["fold"]] for r in score(binned, nodes, best).collect()}
+    own = {r["SK_ID_CURR"]: r["scores"] for r in score_held_out(binned, nodes, best).collect()}
+    assert len(own) == 120 and own == {k: [v] for k, v in every.items()}
+
+
+def test_learner_rows_keep_other_columns_and_mark_missing_values(spark):
+    rows = spark.sql("select 1L as SK_ID_CURR, 0 as TARGET, 3 as fold, explode(array(1.5D, null, double('nan'), double('inf'), double('-inf'))) as a")
+    found = learner_rows(rows, ["a"], [], ["fold as own"]).collect()
+    assert [r["own"] for r in found] == [3] * 5
+    assert found[0]["features"] == [1.5] and all(r["features"][0] != r["features"][0] for r in found[1:])
