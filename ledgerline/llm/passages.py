@@ -1,58 +1,86 @@
 """Removal of repeated passages at byte level with a run-length index.
 
 A byte goes if it lies in a string of LENGTH bytes that also starts in a
-document with a smaller id.  Work is confined to places that can repeat:
+document with a smaller id.  Texts stay in the partition they are read in;
+only what may repeat is exchanged:
 
+* A copy of an earlier text goes whole, and takes no part in the search.
 * Every window of LENGTH bytes has an anchor, the shorter string inside it
   with the smallest hash.  Equal windows have equal anchors, so only anchors
   seen in several documents matter.  Neighbouring windows mostly share an
   anchor and travel together as one segment.
-* Segments with one anchor meet, each distinct one once with the smallest id
-  that has it.  They are indexed by a run-compressed Burrows-Wheeler transform
-  with sampled run ends, and all segments stream through that index: their
-  matching statistics tell which windows it holds and with which smallest id.
+* Segments with one anchor meet, each distinct one once per chunk of documents
+  with the smallest id that has it.  If they differ, they are indexed by a
+  run-compressed Burrows-Wheeler transform with sampled run ends, and all
+  segments stream through that index: their matching statistics tell which
+  windows it holds and with which smallest id.
 * An anchor with many different surroundings is cut into slices, and a task
   indexes one slice and streams another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from ledgerline.llm.tables import save, text_tag
+from ledgerline.llm.tables import broadcast_if_small, in_place, save
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 NO_ID = 2**63 - 1
 # Odd factor of the rolling hash, which works modulo 2 ** 64.
 STEP = 0x9E3779B97F4A7C15
+# Bytes of text whose anchors are compared in one group.
+BUCKET_BYTES = 16_000_000
+# Bytes of text that a task works on at a time.
+CHUNK_BYTES = 2_000_000
 # Segments with different anchors share an index until it has this many bytes.
-INDEX_BYTES = 2_000_000
-# Different segments of one anchor in one index.
+INDEX_BYTES = 1_000_000
+# Segments of one anchor in one index.
 SLICE = 20_000
 
 
-def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and anchor hash of each run of windows with one anchor."""
+@cache
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of STEP from 1 on, and of its inverse from 0 on."""
+    back = np.full(size, pow(STEP, -1, 2**64), np.uint64)
+    return np.cumprod(np.full(size, STEP, np.uint64)), np.cumprod(back)
+
+
+def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, anchor hash and own hash of each run of windows with one anchor."""
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 3
-    powers = np.cumprod(np.full(len(data), STEP, np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * powers)))
-    count = len(data) - ANCHOR + 1
-    # Dividing by the power at its start makes a hash independent of the place.
-    hashes = (sums[ANCHOR:] - sums[:-ANCHOR]) * np.cumprod(np.full(count, pow(STEP, -1, 2**64), np.uint64))
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(32)
-    width = length - ANCHOR + 1
-    smallest = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(axis=1) + np.arange(count - width + 1)
-    first = np.flatnonzero(np.concatenate(([True], smallest[1:] != smallest[:-1])))
-    return first, np.append(first[1:], len(smallest)) + length - 1, hashes[smallest[first]].view(np.int64)
+        return (np.empty(0, np.int64),) * 4
+    ahead, back = powers(1 << len(data).bit_length())
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * ahead[:len(data)])))
+
+    def hashes(total: np.ndarray, at: np.ndarray) -> np.ndarray:
+        # Dividing by the power at its start makes a hash independent of the place.
+        total = total * at
+        total = (total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        return total ^ (total >> np.uint64(32))
+
+    size = min(ANCHOR, length)
+    least, width = hashes(sums[size:] - sums[:-size], back[:len(data) - size + 1]), length - size + 1
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    runs = np.diff(np.append(first, len(least)))
+    if runs.max() > width:
+        # Periodic text has one anchor throughout.
+        first = np.flatnonzero((np.arange(len(least)) - np.repeat(first, runs)) % width == 0)
+    end = np.append(first[1:], len(least)) + length - 1
+    return first, end, least[first].view(np.int64), hashes(sums[end] - sums[first], back[first]).view(np.int64)
 
 
 class RunLengthIndex:
@@ -154,88 +182,194 @@ class RunLengthIndex:
         return found, offsets
 
 
-def shared_segments(rows: DataFrame, length: int) -> DataFrame:
-    """``id, tag, start, anchor, segment`` of every segment whose anchor may stand in another row too.
+def found_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which ``values`` stand in the ascending array ``ordered``."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
-    ``rows`` has ``id, tag, data``.  Anchors are sorted over all tasks, by id
-    within each, so one that stands in most documents is spread over many.
-    """
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, data in zip(batch["id"].to_pylist(), batch["data"].to_pylist()):
-                anchor = np.unique(segments(data, length)[2])
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(np.full(len(anchor), i))], names=["anchor", "id"])
+def earlier_copies(answers: list[Row]) -> dict[bytes, int]:
+    """Smallest id of each text that stands in several documents, by its digest."""
+    return {bytes(a.digest): a.first for a in answers if a.digest is not None}
+
+
+def digest_of(data: bytes) -> bytes:
+    return md5(data, usedforsecurity=False).digest()
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows next to one with the same anchor, and both ends of the task, whose neighbours are elsewhere."""
-        anchor, ids, opened = np.empty(0, np.int64), np.empty(0, np.int64), True
-        for batch in batches:
-            anchor, ids = (np.concatenate((old, new.to_numpy())) for old, new in ((anchor, batch["anchor"]), (ids, batch["id"])))
-            alike = anchor[1:] == anchor[:-1]
-            kept = np.concatenate(([opened], alike))[:-1] | alike
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[:-1][kept]), pa.array(ids[:-1][kept])], names=["anchor", "id"])
-            # The last row waits for its neighbour, and knows whether it had one before.
-            opened = bool(alike[-1]) if len(alike) else opened
-            anchor, ids = anchor[-1:], ids[-1:]
-        yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids)], names=["anchor", "id"])
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, tag, data, wanted in zip(*[c.to_pylist() for c in batch.columns]):
-                start, end, anchor = segments(data, length)
-                at = np.flatnonzero(np.isin(anchor, np.array(wanted, np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), i)), pa.array(np.full(len(at), tag)), pa.array(start[at].astype(np.int32)), pa.array(anchor[at]),
-                     pa.array([data[start[k]:end[k]] for k in at], pa.binary())], names=["id", "tag", "start", "anchor", "segment"])
 
-    wanted = (rows.select("id", "data").mapInArrow(anchors, "anchor long, id long")
-              .repartitionByRange("anchor", "id").sortWithinPartitions("anchor", "id").mapInArrow(repeated, "anchor long, id long")
-              .groupBy("id").agg(F.collect_set("anchor").alias("wanted")))
-    return (rows.join(wanted, "id").select("id", "tag", "data", "wanted")
-            .mapInArrow(pick, "id long, tag long, start int, anchor long, segment binary"))
+def chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Documents with their texts unpacked, about CHUNK_BYTES at a time."""
+    chunk, size = [], 0
+    for doc_id, i, length, packed in rows:
+        chunk.append((doc_id, i, pa.decompress(packed, length, "lz4", asbytes=True) if length else b""))
+        size += length
+        if size >= CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
-def first_holders(distinct: DataFrame, length: int) -> DataFrame:
-    """``anchor, hash, firsts``: the smallest id for each window of each segment in ``anchor, segment, first``.
+def searched(rows: list[tuple], copies: dict[bytes, int], length: int) -> Iterator[tuple[int, bytes]]:
+    """Id and text of the documents that are long enough and no copies of earlier ones."""
+    for _, i, data in rows:
+        if len(data) >= length and copies.get(digest_of(data), i) >= i:
+            yield i, data
 
-    A segment is named by its 64-bit hash within its anchor.  One whose
-    anchor needs several slices has a row for each.
+
+def copied_texts(rows: RDD, length: int) -> DataFrame:
+    """``part, digest, first`` of the texts that stand under several ids."""
+
+    def digests(part: int, own: Iterable[tuple], _: list[Row]) -> Iterator[tuple]:
+        ids: dict[bytes, tuple[int, int]] = {}
+        for chunk in chunks(own):
+            for _, i, data in chunk:
+                if len(data) >= length:
+                    least, most = ids.get(key := digest_of(data), (i, i))
+                    ids[key] = min(least, i), max(most, i)
+        yield from ((part, key, least, most) for key, (least, most) in ids.items())
+
+    texts = save(in_place(rows, digests, "part int, digest binary, least long, most long"), "text-digests")
+    several = texts.groupBy("digest").agg(F.min("least").alias("first"), F.max("most").alias("last")).where("first < last")
+    return save(texts.join(several, "digest").select("part", "digest", "first"), "copied-texts")
+
+
+def shared_segments(rows: RDD, copies: DataFrame, size: int, length: int) -> DataFrame:
+    """``part, anchor, name, segment, least, most``: segments whose anchor may stand in another document too.
+
+    Each distinct one stands once per chunk of a partition, with the smallest and the
+    greatest id that has it there.  Anchors are compared by their bucket and
+    32 more bits, so a few that stand in one document only come along.
     """
-    slices = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / SLICE).alias("slices")).where("slices > 1")
-    own = F.pmod(F.xxhash64("segment"), F.coalesce("slices", F.lit(1)))
+    buckets = size // BUCKET_BYTES + 1
+
+    def key(anchor: np.ndarray) -> np.ndarray:
+        bits = anchor.view(np.uint64)
+        return (bits >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | bits & np.uint64(0xFFFFFFFF)
+
+    def anchors(part: int, own: Iterable[tuple], answers: list[Row]) -> Iterator[tuple]:
+        copies = earlier_copies(answers)
+        for chunk in chunks(own):
+            keys = [np.unique(key(segments(data, length)[2])) for _, data in searched(chunk, copies, length)]
+            if not keys:
+                continue
+            keys, n = np.unique(np.concatenate(keys), return_counts=True)
+            # Twice is as good as often.
+            keys = np.repeat(keys, np.minimum(n, 2))
+            bucket, at = np.unique(keys >> np.uint64(32), return_index=True)
+            yield from ((part, b, k.astype(np.uint32).tobytes()) for b, k in zip(bucket.tolist(), np.split(keys, at[1:])))
+
+    def repeated(group: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(k, np.uint32) for k in group["keys"].to_pylist()]
+        every = np.sort(np.concatenate(lists))
+        several = np.unique(every[1:][every[1:] == every[:-1]])
+        kept = [np.unique(k[found_in(k, several)]).tobytes() for k in lists]
+        return group.set_column(group.schema.get_field_index("keys"), "keys", pa.array(kept, pa.binary()))
+
+    def pick(part: int, own: Iterable[tuple], answers: list[Row]) -> Iterator[tuple]:
+        wanted = [np.frombuffer(a["keys"], np.uint32).astype(np.uint64) | np.uint64(a.bucket << 32) for a in answers if a["keys"] is not None]
+        wanted, copies = np.unique(np.concatenate([np.empty(0, np.uint64), *wanted])), earlier_copies(answers)
+        for chunk in chunks(own):
+            texts, found = [], [np.empty((6, 0), np.int64)]
+            for i, data in searched(chunk, copies, length):
+                start, end, anchor, name = segments(data, length)
+                at = np.flatnonzero(found_in(key(anchor), wanted))
+                found.append(np.stack((name[at], np.full(len(at), i), anchor[at], np.full(len(at), len(texts)), start[at], end[at])))
+                texts.append(data)
+            found = np.concatenate(found, axis=1)
+            if not found.size:
+                continue
+            found = found[:, np.lexsort(found[1::-1])]
+            new = np.flatnonzero(np.concatenate(([True], found[0, 1:] != found[0, :-1])))
+            name, least, anchor, text, start, end = found[:, new]
+            most = found[1, np.append(new[1:], found.shape[1]) - 1]
+            for a, n, t, begin, stop, low, high in zip(*[c.tolist() for c in (anchor, name, text, start, end, least, most)]):
+                yield part, a, n, texts[t][begin:stop], low, high
+
+    asked = in_place(rows, anchors, "part int, bucket long, keys binary", copies)
+    wanted = asked.groupBy("bucket").applyInArrow(repeated, "part int, bucket long, keys binary")
+    return in_place(rows, pick, "part int, anchor long, name long, segment binary, least long, most long", copies.unionByName(wanted, allowMissingColumns=True))
+
+
+def first_holders(found: DataFrame, length: int) -> DataFrame:
+    """Which windows of the segments in ``found`` stand under a smaller id, by ``part``.
+
+    Four lists of equal length, as bytes: the segment's ``names``, the place
+    of the first window in it (``offsets``), how many windows follow each
+    other (``counts``), and the smallest id that has them (``firsts``).
+    """
+    slices = save(found.groupBy("anchor").agg(F.ceil(F.count("*") / SLICE).alias("slices")).where("slices > 1"), "slices")
+    own = F.pmod("name", F.coalesce("slices", F.lit(1)))
     # A task indexes slice i and streams slice j.
     meetings = F.expr("""array_union(transform(sequence(0L, coalesce(slices, 1L) - 1), k -> struct(own as i, k as j)),
         transform(sequence(0L, coalesce(slices, 1L) - 1), k -> struct(k as i, own as j)))""")
-    rows = (distinct.join(slices, "anchor", "left").withColumn("own", own)
-            .select("anchor", "segment", "first", "own", F.inline(meetings)))
+    rows = (found.join(broadcast_if_small(slices), "anchor", "left").withColumn("own", own)
+            .select("anchor", "name", "segment", "part", "least", "most", "own", F.inline(meetings)))
+
+    def solve(group: pa.Table) -> np.ndarray:
+        """Part, name, offset, count and first id of each stretch of windows."""
+        anchor, name, part, least, most, own, i, j = (group[c].to_numpy() for c in ("anchor", "name", "part", "least", "most", "own", "i", "j"))
+        held, asked = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        held = held[np.lexsort((least[held], name[held]))]
+        held = held[np.unique(name[held], return_index=True)[1]]
+        queries, query = np.unique(name[asked], return_index=True)
+        query = asked[query]
+        # A segment that is the only one of its anchor has no other windows to be compared with.
+        kinds, n = np.unique(anchor[held], return_counts=True)
+        several = kinds[n > 1]
+        alone = (i[query] == j[query]) & ~found_in(anchor[query], several)
+        windows = np.array([len(s) for s in group["segment"].take(pa.array(query)).to_pylist()], np.int64) - length + 1
+        stretches = [np.stack((np.flatnonzero(alone), np.zeros(alone.sum(), np.int64), windows[alone],
+                               least[held][np.searchsorted(name[held], queries[alone])]))]
+        met = np.flatnonzero(~alone)
+        indexed = held[found_in(anchor[held], several) | (i[held] != j[held])] if len(met) else held[:0]
+        if len(indexed):
+            text = lambda at: group["segment"].take(pa.array(at)).to_pylist()
+            firsts, offsets = RunLengthIndex(text(indexed), least[indexed], length).smallest_ids(text(query[met]))
+            new = firsts[1:] != firsts[:-1]
+            new[offsets[1:-1] - 1] = True
+            start = np.flatnonzero(np.concatenate(([True], new)))
+            of = np.searchsorted(offsets, start, "right") - 1
+            stretches.append(np.stack((met[of], start - offsets[of], np.diff(np.append(start, len(firsts))), firsts[start])))
+        stretches = np.concatenate(stretches, axis=1)
+        stretches = stretches[:, np.argsort(stretches[0], kind="stable")]
+        # Every partition that has the segment gets its stretches, unless all ids there are smaller.
+        of = np.searchsorted(queries, name[asked])
+        begin, end = (np.searchsorted(stretches[0], of, side) for side in ("left", "right"))
+        row = np.repeat(np.arange(len(asked)), end - begin)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin) + begin[row]
+        out = np.stack((part[asked][row], name[asked][row], *stretches[1:, at]))
+        return out[:, out[4] < most[asked][row]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solve(group: list[tuple]) -> pa.RecordBatch:
-            held, asked = [g for g in group if g[3] == g[4]], [g for g in group if g[3] == g[5]]
-            if not held or not asked:
-                return pa.RecordBatch.from_arrays([pa.array([], t) for t in (pa.int64(), pa.binary(), pa.list_(pa.int64()))], names=names)
-            index = RunLengthIndex([g[1] for g in held], np.array([g[2] for g in held], np.int64), length)
-            least, starts = index.smallest_ids([g[1] for g in asked])
-            return pa.RecordBatch.from_arrays(
-                [pa.array([g[0] for g in asked]), pa.array([g[1] for g in asked], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(least))], names=names)
-
-        names = ["anchor", "segment", "firsts"]
-        group, size = [], 0
+        waiting, size, out = [], 0, [np.empty((5, 0), np.int64)]
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if size >= INDEX_BYTES and (row[0], *row[4:]) != (group[-1][0], *group[-1][4:]):
-                    yield solve(group)
-                    group, size = [], 0
-                group.append(row)
-                size += len(row[1])
-        if group:
-            yield solve(group)
+            waiting.append(batch)
+            size += batch["segment"].nbytes
+            if size < INDEX_BYTES:
+                continue
+            table = pa.Table.from_batches(waiting)
+            keys = [table[c].to_numpy() for c in ("anchor", "i", "j")]
+            ends = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+            sizes = np.cumsum([len(s) for s in table["segment"].to_pylist()])
+            done = 0
+            while len(at := ends[(ends > done) & (sizes[ends - 1] - (sizes[done - 1] if done else 0) >= INDEX_BYTES)]):
+                out.append(solve(table.slice(done, at[0] - done)))
+                done = int(at[0])
+            waiting = table.slice(done).combine_chunks().to_batches()
+            size = int(sizes[-1] - (sizes[done - 1] if done else 0))
+        if waiting:
+            out.append(solve(pa.Table.from_batches(waiting)))
+        out = np.concatenate(out, axis=1)
+        out = out[:, np.lexsort((out[1], out[0]))]
+        part, at = np.unique(out[0], return_index=True)
+        lists = {n: pa.array([v.astype(t).tobytes() for v in np.split(out[k], at[1:])][:len(part)], pa.binary())
+                 for k, (n, t) in enumerate((("names", np.int64), ("offsets", np.int32), ("counts", np.int32), ("firsts", np.int64)), 1)}
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *lists.values()], names=["part", *lists])
 
     return (rows.repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j")
-            .mapInArrow(search, "anchor long, segment binary, firsts array<long>")
-            .select("anchor", F.xxhash64("segment").alias("hash"), "firsts"))
+            .mapInArrow(search, "part int, names binary, offsets binary, counts binary, firsts binary"))
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -245,29 +379,41 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     reach across documents.  A null text is empty.  Rows without an id come
     after all others; rows with equal ids do not affect each other.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("id"), text_tag(text).alias("tag"),
-                       F.coalesce(text, F.lit("")).cast("binary").alias("data"))
-    found = save(shared_segments(rows, length), "segments")
-    distinct = save(found.groupBy("anchor", "segment").agg(F.min("id").alias("first")), "distinct-segments")
-    marks = (found.select("id", "tag", "start", "anchor", F.xxhash64("segment").alias("hash"))
-             .join(first_holders(distinct, length), ["anchor", "hash"])
-             .select("id", "tag", F.expr("transform(filter(transform(firsts, (f, i) -> if(f < id, start + i, -1)), x -> x >= 0), x -> int(x))").alias("starts"))
-             .where("size(starts) > 0").groupBy("id", "tag").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("id"),
+                        F.coalesce(text, F.lit("")).cast("binary").alias("data"))
+    size = keyed.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    rows = keyed.rdd.map(lambda r: (r[0], r[1], len(r[2]), pa.compress(bytes(r[2]), "lz4", asbytes=True)))
+    copies = copied_texts(rows, length)
+    found = save(shared_segments(rows, copies, size, length), "segments")
+    marks = save(first_holders(found, length), "repeated-windows")
     schema = StructType([StructField("doc_id", docs.schema[doc_id].dataType), *[StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")],
                          StructField("kept", BinaryType())])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for data, starts in zip(batch["data"].to_pylist(), batch["starts"].to_pylist()):
+    def cut(_: int, own: Iterable[tuple], answers: list[Row]) -> Iterator[tuple]:
+        copies = earlier_copies(answers)
+        lists = [[np.frombuffer(a[n], t) for a in answers if a.names is not None]
+                 for n, t in (("names", np.int64), ("offsets", np.int32), ("counts", np.int32), ("firsts", np.int64))]
+        names, offsets, counts, firsts = (np.concatenate([np.empty(0, np.int64), *arrays]) for arrays in lists)
+        order = np.argsort(names)
+        names, offsets, counts, firsts = names[order], offsets[order], counts[order], firsts[order]
+        for chunk in chunks(own):
+            for doc_id, i, data in chunk:
+                if len(data) >= length and copies.get(digest_of(data), i) < i:
+                    yield doc_id, len(data), len(data), 1, b""
+                    continue
+                start, _, _, name = segments(data, length)
+                begin, end = (np.searchsorted(names, name, side) for side in ("left", "right"))
+                n = end - begin
+                at = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+                start, at = np.repeat(start, n)[firsts[at] < i], at[firsts[at] < i]
+                if not len(at):
+                    yield doc_id, len(data), 0, 0, data
+                    continue
                 change = np.zeros(len(data) + 1, np.int64)
-                at = np.unique(np.array(starts or [], np.int64))
-                np.add.at(change, at, 1)
-                np.add.at(change, at + length, -1)
+                np.add.at(change, start + offsets[at], 1)
+                np.add.at(change, start + offsets[at] + counts[at] + length - 1, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 spans = np.count_nonzero(gone & ~np.concatenate(([False], gone[:-1])))
-                out.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array([o[k] for o in out], t) for k, t in enumerate([pa.int64()] * 3 + [pa.binary()])]],
-                                             names=schema.names)
+                yield doc_id, len(data), int(gone.sum()), int(spans), np.frombuffer(data, np.uint8)[~gone].tobytes()
 
-    return rows.join(marks, ["id", "tag"], "left").select("doc_id", "data", "starts").mapInArrow(cut, schema)
+    return in_place(rows, cut, schema, copies.unionByName(marks, allowMissingColumns=True))

@@ -98,6 +98,21 @@ def test_passages_do_not_depend_on_slices(docs, monkeypatch):
     same(passages.remove_repeated_passages(docs).select(columns).collect(), whole)
 
 
+def test_copies_go_whole_without_a_search(spark, monkeypatch):
+    saved, keep = {}, passages.save
+
+    def spy(df, name):
+        saved[name] = keep(df, name)
+        return saved[name]
+
+    monkeypatch.setattr(passages, "save", spy)
+    text = prose(random.Random(8), 400)
+    table = spark.createDataFrame([(i, text) for i in (3, 1, 2)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in passages.remove_repeated_passages(table).collect()}
+    assert found == {1: (0, 0), 2: (len(text), 1), 3: (len(text), 1)}
+    assert saved["segments"].count() == 0
+
+
 @pytest.mark.parametrize("length", [2, sentences.RUN])
 def test_sentence_runs_match_brute_force(docs, empty, rows, length):
     seen: dict[tuple, tuple] = {}
